@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorlens.plans import attrition, extract
+from donorlens.operators import stats
+from donorlens.plans import attrition, extract, modelling, prospects
 from donorlens.sources.storage import replace_table, run_folder
 from donorlens.sources.tables import CrmTables
 
@@ -89,3 +90,114 @@ def annual_attrition(spark: SparkSession, base: str) -> DataFrame:
 def household_death_marks(spark: SparkSession, base: str) -> DataFrame:
     t = CrmTables(spark, base)
     return attrition.household_death_marks(t.profiles, t.account_flags)
+
+
+# ---------------------------------------------------------------- modelling table and prospects
+
+
+def _modelling_inputs(t: CrmTables) -> dict[str, DataFrame]:
+    return dict(
+        profiles=t.profiles,
+        addresses=t.postal_addresses,
+        regions=t.region_lookup,
+        summaries=t.gift_summaries,
+        receipts=t.receipts,
+        batches=t.receipt_batches,
+        sources=t.campaign_sources,
+        flags=t.account_flags,
+    )
+
+
+def build_modelling_table(spark: SparkSession, base: str) -> DataFrame:
+    """The modelling table as a lazy plan over the CRM tables."""
+    return modelling.modelling_table(**_modelling_inputs(CrmTables(spark, base)))
+
+
+def stored_modelling_table(spark: SparkSession, base: str, job: str = "modelling_table") -> DataFrame:
+    """Write the modelling table to a run folder and return it read back.
+
+    Downstream model jobs read the stored copy: it cuts the lineage of the
+    extract joins and survives executor loss between model fits.
+    """
+    return replace_table(build_modelling_table(spark, base), f"{run_folder(spark, job)}/modelling_table")
+
+
+def modelling_table(spark: SparkSession, base: str) -> DataFrame:
+    return stored_modelling_table(spark, base)
+
+
+def cohort_counts(spark: SparkSession, base: str) -> DataFrame:
+    return modelling.cohort_counts(build_modelling_table(spark, base))
+
+
+def household_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return modelling.household_sizes(CrmTables(spark, base).profiles)
+
+
+def _predicted(spark: SparkSession, base: str) -> DataFrame:
+    accepted, _ = prospects.parse_prospect_upload(CrmTables(spark, base).prospect_uploads)
+    return accepted
+
+
+def parse_prospect_upload(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted ids, with rejected lines written to a quarantine table."""
+    accepted, rejected = prospects.parse_prospect_upload(CrmTables(spark, base).prospect_uploads)
+    replace_table(rejected, f"{run_folder(spark, 'parse_prospect_upload')}/quarantine")
+    return accepted
+
+
+def observed_recall(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.observed_recall(build_modelling_table(spark, base), _predicted(spark, base))
+
+
+def found_living_bequestors(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.found_living_bequestors(build_modelling_table(spark, base), _predicted(spark, base))
+
+
+def mark_future_bequestors(spark: SparkSession, base: str) -> DataFrame:
+    marked = prospects.mark_predicted(build_modelling_table(spark, base), _predicted(spark, base))
+    return marked.select("family_id", "future_bequestor")
+
+
+def prospect_list(spark: SparkSession, base: str) -> DataFrame:
+    """The prospect list, exported as CSV with a header; returns the exported rows."""
+    from donorlens.sources.csv_io import write_csv
+
+    rows = replace_table(
+        prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base)),
+        f"{run_folder(spark, 'prospect_list')}/prospects",
+    )
+    write_csv(rows, f"{run_folder(spark, 'prospect_list')}/export")
+    return rows
+
+
+def _prospects(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base))
+
+
+def prospect_summary_stats(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.prospect_summary_stats(_prospects(spark, base))
+
+
+def prospect_region_counts(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.prospect_region_counts(_prospects(spark, base))
+
+
+def null_rates(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.predicted_null_rates(build_modelling_table(spark, base), _predicted(spark, base))
+
+
+def _predicted_ages(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.predicted_ages(build_modelling_table(spark, base), _predicted(spark, base))
+
+
+def age_audit(spark: SparkSession, base: str) -> DataFrame:
+    return prospects.age_audit(_predicted_ages(spark, base))
+
+
+def age_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return stats.histogram(_predicted_ages(spark, base), "age", bins=20)
+
+
+def density_curve(spark: SparkSession, base: str) -> DataFrame:
+    return stats.density_curve(_predicted_ages(spark, base), "age", points=200, bins=20)
