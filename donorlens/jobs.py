@@ -8,9 +8,10 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donorlens.operators import stats
-from donorlens.plans import attrition, extract, modelling, prospects
+from donorlens.plans import attrition, extract, flags, modelling, prospects, receipts
 from donorlens.sources.storage import replace_table, run_folder
 from donorlens.sources.tables import CrmTables
 
@@ -163,11 +164,11 @@ def prospect_list(spark: SparkSession, base: str) -> DataFrame:
     """The prospect list, exported as CSV with a header; returns the exported rows."""
     from donorlens.sources.csv_io import write_csv
 
+    folder = run_folder(spark, "prospect_list")
     rows = replace_table(
-        prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base)),
-        f"{run_folder(spark, 'prospect_list')}/prospects",
+        prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base)), f"{folder}/prospects"
     )
-    write_csv(rows, f"{run_folder(spark, 'prospect_list')}/export")
+    write_csv(rows, f"{folder}/export")
     return rows
 
 
@@ -201,3 +202,190 @@ def age_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def density_curve(spark: SparkSession, base: str) -> DataFrame:
     return stats.density_curve(_predicted_ages(spark, base), "age", points=200, bins=20)
+
+
+# ---------------------------------------------------------------- flags
+
+
+def open_flag_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return flags.open_flag_rollup(CrmTables(spark, base).account_flags)
+
+
+def engagement_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return flags.engagement_flags(t.profiles, t.postal_addresses, t.account_flags, _predicted(spark, base))
+
+
+def engagement_flags_keep_unflagged(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return flags.engagement_flags(
+        t.profiles, t.postal_addresses, t.account_flags, _predicted(spark, base), keep_unflagged=True
+    )
+
+
+def flag_concurrence(spark: SparkSession, base: str) -> DataFrame:
+    return flags.flag_concurrence(engagement_flags(spark, base))
+
+
+def clean_flag_labels(spark: SparkSession, base: str) -> DataFrame:
+    return flags.clean_flag_labels(engagement_flags(spark, base))
+
+
+# ---------------------------------------------------------------- receipts
+
+# Receipts loaded before this moment form the stored table of the incremental jobs.
+INCREMENT_CUTOFF_UTC = "2020-01-01T00:00:00"
+
+
+def receipt_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Write the deduplicated receipts and return them read back."""
+    rows = receipts.dedup_receipts(CrmTables(spark, base).receipts)
+    return replace_table(rows, f"{run_folder(spark, 'receipt_dedup')}/receipts")
+
+
+def receipt_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Validate receipts; write valid rows once each to a clean table and failures to a quarantine."""
+    t = CrmTables(spark, base)
+    folder = run_folder(spark, "receipt_validation")
+    verdicts = replace_table(
+        receipts.receipt_validation(t.receipts, t.profiles, t.receipt_batches, t.campaign_sources),
+        f"{folder}/verdicts",
+    )
+    rows = receipts.dedup_receipts(t.receipts).join(verdicts.select("txn_id", "reason"), "txn_id", "inner")
+    replace_table(rows.where(rows.reason.isNull()).drop("reason"), f"{folder}/clean")
+    replace_table(rows.where(rows.reason.isNotNull()), f"{folder}/quarantine")
+    return verdicts
+
+
+def household_summary_from_receipts(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.household_summary_from_receipts(t.receipts, t.receipt_batches)
+
+
+def first_last_gift_per_account(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.first_last_gift_per_account(t.receipts, t.receipt_batches)
+
+
+def gift_summary_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Load receipts posted before the cutoff, merge the rest, merge them again (a no-op)."""
+    from donorlens.functions.columns import utc_micros_literal
+    from donorlens.sources.storage import IncrementalState
+
+    t = CrmTables(spark, base)
+    target = IncrementalState(spark, f"{run_folder(spark, 'gift_summary_upsert')}/household_summary")
+    receipts.load_state(
+        target, t.receipts, utc_micros_literal(INCREMENT_CUTOFF_UTC), receipts.household_summary_state(t.receipt_batches)
+    )
+    receipts.upsert_household_summary(target, t.receipts, t.receipt_batches)
+    state = receipts.upsert_household_summary(target, t.receipts, t.receipt_batches)
+    return receipts.finish_household_summary(state)
+
+
+def bequest_history_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Load bequests posted before the cutoff, merge the rest, merge them again (a no-op)."""
+    from donorlens.functions.columns import utc_micros_literal
+    from donorlens.sources.storage import IncrementalState
+
+    t = CrmTables(spark, base)
+    target = IncrementalState(spark, f"{run_folder(spark, 'bequest_history_upsert')}/bequest_history")
+    build = receipts.bequest_history_state(t.receipt_batches, t.campaign_sources)
+    receipts.load_state(target, t.receipts, utc_micros_literal(INCREMENT_CUTOFF_UTC), build)
+    receipts.upsert_bequest_history(target, t.receipts, t.receipt_batches, t.campaign_sources)
+    state = receipts.upsert_bequest_history(target, t.receipts, t.receipt_batches, t.campaign_sources)
+    return receipts.finish_bequest(state)
+
+
+def yearly_giving_by_region(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.yearly_giving_by_region(t.receipts, t.receipt_batches, t.postal_addresses, t.region_lookup)
+
+
+def approx_distinct_donors_by_region(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.approx_distinct_donors_by_region(
+        t.receipts, t.receipt_batches, t.postal_addresses, t.region_lookup
+    )
+
+
+def approx_gift_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.approx_gift_quantiles(t.receipts, t.receipt_batches)
+
+
+def bequest_totals_by_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.bequest_totals_by_fiscal_year(t.receipts, t.receipt_batches, t.campaign_sources)
+
+
+def ledger_rollup(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.ledger_rollup(t.receipts, t.campaign_sources)
+
+
+def late_receipts(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return receipts.late_receipts(t.receipts, t.receipt_batches)
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    from functools import reduce
+
+    t = CrmTables(spark, base)
+    parts = [
+        receipts.orphan_count(t.table(table), column, t.table(parent), parent_column, name)
+        for name, table, column, parent, parent_column in receipts.ORPHAN_CHECKS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_shapes(spark: SparkSession, base: str) -> DataFrame:
+    from functools import reduce
+
+    from donorlens.sources.tables import CRM_TABLES
+
+    t = CrmTables(spark, base)
+    return reduce(DataFrame.unionByName, [stats.table_shape(t.table(name), name) for name in CRM_TABLES])
+
+
+# ---------------------------------------------------------------- exports and shards
+
+
+def csv_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Export postal addresses as CSV with a header and read them back with the table's schema."""
+    from donorlens.sources.csv_io import scan_csv, write_csv
+
+    addresses = CrmTables(spark, base).postal_addresses
+    path = write_csv(addresses, f"{run_folder(spark, 'csv_export_roundtrip')}/postal_addresses")
+    return scan_csv(spark, path, schema=addresses.schema)
+
+
+def extract_quartile_shards(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the extract once, partitioned by quartile, and report each shard read back.
+
+    Shards already complete in ``folder`` are kept; only missing ones are
+    written, so a rerun after a stop completes the set without duplicates.
+    """
+    from donorlens.sources.shards import write_missing_shards
+
+    t = CrmTables(spark, base)
+    folder = folder or f"{run_folder(spark, 'extract_quartile_shards')}/extract"
+    write_missing_shards(extract.donor_extract(**_extract_inputs(t)), folder, "quartile", range(1, 5))
+    shards = spark.read.parquet(folder)
+    return shards.groupBy("quartile").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("family_id").alias("min_family_id"),
+        F.max("family_id").alias("max_family_id"),
+    ).select(F.col("quartile").cast("int"), "row_count", "min_family_id", "max_family_id")
+
+
+def split_export_halves(spark: SparkSession, base: str) -> DataFrame:
+    """Split the modelling table, ordered by family, into two halves written as CSV with headers."""
+    from donorlens.operators.ordering import split_first_rest
+    from donorlens.sources.csv_io import write_csv
+
+    table = build_modelling_table(spark, base)
+    folder = run_folder(spark, "split_export_halves")
+    halves = replace_table(split_first_rest(table, [F.col("family_id")], "half"), f"{folder}/halves")
+    write_csv(halves, f"{folder}/export", partition_by=["half"])
+    return halves.select("family_id", "half")

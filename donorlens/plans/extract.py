@@ -401,7 +401,7 @@ WITH b AS (
 SELECT account_id, family_id,
        min(batch_date) AS first_bequest_date, max(batch_date) AS last_bequest_date,
        min(fiscal_year) AS first_bequest_fiscal_year, max(fiscal_year) AS last_bequest_fiscal_year,
-       arg_min(net_amount, (batch_date IS NULL, batch_date, txn_id)) AS first_bequest_net_amount,
-       arg_max(net_amount, (batch_date IS NULL, batch_date, txn_id)) AS last_bequest_net_amount
+       arg_min_null(net_amount, (batch_date IS NULL, batch_date, txn_id)) AS first_bequest_net_amount,
+       arg_max_null(net_amount, (batch_date IS NULL, batch_date, txn_id)) AS last_bequest_net_amount
 FROM b GROUP BY account_id, family_id
 """

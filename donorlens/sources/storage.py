@@ -71,6 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders)."""
+    fs, hpath = _filesystem(spark, path)
+    fs.create(hpath, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when absent)."""
     fs, hpath = _filesystem(spark, path)
@@ -114,3 +120,42 @@ class VersionedTable:
         path = f"{self.root}/v={nxt}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+class IncrementalState:
+    """A stored aggregation state plus the load watermark it covers.
+
+    Version ``v=<n>`` holds ``state/`` and ``watermark/`` (one row: receipts
+    posted before this many microseconds are included).  The watermark is
+    written last, so a version counts only once both parts are complete; a
+    stopped merge is simply redone, and a merge of receipts already covered
+    by the watermark changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def versions(self) -> list[int]:
+        found = []
+        for name in list_children(self.spark, self.root):
+            if name.startswith("v=") and name[2:].isdigit():
+                if path_exists(self.spark, f"{self.root}/{name}/watermark/_SUCCESS"):
+                    found.append(int(name[2:]))
+        return sorted(found)
+
+    def latest(self) -> tuple[DataFrame | None, int | None]:
+        versions = self.versions()
+        if not versions:
+            return None, None
+        folder = f"{self.root}/v={versions[-1]}"
+        through = self.spark.read.parquet(f"{folder}/watermark").first()["through_micros"]
+        return self.spark.read.parquet(f"{folder}/state"), int(through)
+
+    def commit(self, state: DataFrame, through_micros: int) -> DataFrame:
+        versions = self.versions()
+        folder = f"{self.root}/v={(versions[-1] + 1) if versions else 0}"
+        state.write.mode("overwrite").parquet(f"{folder}/state")
+        mark = self.spark.createDataFrame([(int(through_micros),)], "through_micros long")
+        mark.coalesce(1).write.mode("overwrite").parquet(f"{folder}/watermark")
+        return self.spark.read.parquet(f"{folder}/state")
