@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.operators import stats
-from donorlens.plans import attrition, extract, flags, modelling, prospects, receipts
+from donorlens.plans import attrition, extract, flags, model, modelling, prospects, receipts
 from donorlens.sources.storage import replace_table, run_folder
 from donorlens.sources.tables import CrmTables
 
@@ -389,3 +389,137 @@ def split_export_halves(spark: SparkSession, base: str) -> DataFrame:
     halves = replace_table(split_first_rest(table, [F.col("family_id")], "half"), f"{folder}/halves")
     write_csv(halves, f"{folder}/export", partition_by=["half"])
     return halves.select("family_id", "half")
+
+
+# ---------------------------------------------------------------- bequest model
+
+
+def _region_categories(spark: SparkSession, base: str) -> list[str]:
+    from donorlens.operators.encode import sorted_categories
+
+    return sorted_categories(CrmTables(spark, base).region_lookup, "region_code")
+
+
+def impute_birth_year_mean(spark: SparkSession, base: str) -> DataFrame:
+    filled = model.impute_birth_year(build_modelling_table(spark, base), "mean")
+    return filled.select("family_id", "birth_year")
+
+
+def impute_birth_year_median(spark: SparkSession, base: str) -> DataFrame:
+    filled = model.impute_birth_year(build_modelling_table(spark, base), "median")
+    return filled.select("family_id", "birth_year")
+
+
+def impute_birth_year_iterative(spark: SparkSession, base: str) -> DataFrame:
+    filled = model.impute_birth_year(stored_modelling_table(spark, base), "mice")
+    return filled.select("family_id", "birth_year")
+
+
+def impute_features_iterative(spark: SparkSession, base: str) -> DataFrame:
+    """Chained equations over the nine numeric modelling columns at once."""
+    from donorlens.operators.impute import impute_iterative
+    from donorlens.plans.modelling import NUMERIC_FEATURES
+
+    table = stored_modelling_table(spark, base, "impute_features_iterative")
+    filled = impute_iterative(table, list(NUMERIC_FEATURES))
+    return filled.select("family_id", *NUMERIC_FEATURES)
+
+
+def one_hot_regions(spark: SparkSession, base: str) -> DataFrame:
+    from donorlens.operators.encode import dummy_name, one_hot
+
+    categories = _region_categories(spark, base)
+    encoded = one_hot(build_modelling_table(spark, base), "region_code", categories)
+    return encoded.select("family_id", *[dummy_name("region_code", c) for c in categories[1:]])
+
+
+def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    table = build_modelling_table(spark, base)
+    return model.feature_vectors(model.impute_birth_year(table, "mean"), _region_categories(spark, base))
+
+
+def _deceased_vectors(spark: SparkSession, base: str, job: str) -> DataFrame:
+    table = stored_modelling_table(spark, base, job)
+    vectors = model.feature_vectors(model.impute_birth_year(table, "mean"), _region_categories(spark, base))
+    return vectors.where(F.col("death_flag") == 1)
+
+
+def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
+    from donorlens.operators.sampling import stratified_folds as folds
+
+    dead = build_modelling_table(spark, base).where(F.col("death_flag") == 1)
+    return folds(dead.select("family_id", "bequest_received"), "bequest_received", "family_id", 3, 42)
+
+
+def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
+    from donorlens.operators.sampling import smote
+
+    dead = _deceased_vectors(spark, base, "smote_oversample")
+    return smote(dead, "features", "bequest_received", "family_id", 5, 42, method="exact").select(
+        "family_id", "synthetic", "bequest_received", "features"
+    )
+
+
+def approx_smote_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    from donorlens.operators.sampling import smote
+
+    dead = _deceased_vectors(spark, base, "approx_smote_neighbours")
+    return smote(dead, "features", "bequest_received", "family_id", 5, 42, method="approximate").select(
+        "family_id", "synthetic", "bequest_received", "features"
+    )
+
+
+def run_bequest_model(spark: SparkSession, base: str, cross_validation: bool = True, refit: bool = True):
+    """Run the model experiment end to end and append its outputs to tables in one run folder.
+
+    Appends held-out predictions, scored living rows and one results row per
+    imputer (results need both parts).  Returns the runs and the folder.
+    """
+    from donorlens.sources.storage import append_table
+
+    table = stored_modelling_table(spark, base, "bequest_model")
+    runs = model.run_bequest_model(
+        table, _region_categories(spark, base), cross_validation=cross_validation, refit=refit
+    )
+    folder = run_folder(spark, "bequest_model")
+    out = {}
+    if cross_validation:
+        out["held_out"] = append_table(model.union_all([r.held_out for r in runs.values()]), f"{folder}/held_out")
+    if refit:
+        out["living"] = append_table(model.union_all([r.living for r in runs.values()]), f"{folder}/scored_living")
+        out["importances"] = model.union_all([r.importances for r in runs.values()])
+    if cross_validation and refit:
+        out["results"] = append_table(model.results_rows(out["held_out"], out["importances"]), f"{folder}/results")
+    return out
+
+
+def train_and_score(spark: SparkSession, base: str) -> DataFrame:
+    return run_bequest_model(spark, base)["held_out"]
+
+
+def score_living_donors(spark: SparkSession, base: str) -> DataFrame:
+    return run_bequest_model(spark, base, cross_validation=False)["living"]
+
+
+def fit_forest_importances(spark: SparkSession, base: str) -> DataFrame:
+    return run_bequest_model(spark, base, cross_validation=False)["importances"]
+
+
+def model_results(spark: SparkSession, base: str) -> DataFrame:
+    return run_bequest_model(spark, base)["results"]
+
+
+def flatten_feature_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return model.flatten_feature_ranking(model_results(spark, base))
+
+
+def predicted_id_export(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct living households predicted positive by any imputer, exported as CSV."""
+    from donorlens.sources.csv_io import write_csv
+
+    living = score_living_donors(spark, base)
+    ids = living.where(F.col("y_pred") == 1).select("family_id").distinct()
+    folder = run_folder(spark, "predicted_id_export")
+    stored = replace_table(ids, f"{folder}/predicted_ids")
+    write_csv(stored, f"{folder}/export")
+    return stored
