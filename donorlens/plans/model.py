@@ -59,11 +59,25 @@ def feature_vectors(filled: DataFrame, categories: list[str]) -> DataFrame:
 
 @dataclass
 class ForestSettings:
+    """Model parameters, and execution knobs that change speed but not the model.
+
+    ``max_memory_mb`` lets each pass split more nodes of the deep trees and
+    ``cache_node_ids`` keeps each row's node between passes (checkpointed
+    every ``checkpoint_interval`` passes), which shortens deep-tree fits
+    several times over.  ``partitions`` fixes the training layout (rows
+    hash-partitioned and sorted by id), because bootstrap samples depend on
+    it; ``None`` uses the session's default parallelism.
+    """
+
     trees: int = TREES
     max_depth: int = MAX_DEPTH
     max_bins: int = MAX_BINS
     feature_subset: str = FEATURE_SUBSET
     seed: int = SEED
+    max_memory_mb: int = 2048
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
+    partitions: int | None = None
 
     def classifier(self) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -74,19 +88,26 @@ class ForestSettings:
             maxBins=self.max_bins,
             featureSubsetStrategy=self.feature_subset,
             seed=self.seed,
+            maxMemoryInMB=self.max_memory_mb,
+            cacheNodeIds=self.cache_node_ids,
+            checkpointInterval=self.checkpoint_interval,
         )
 
 
-def _as_training(df: DataFrame) -> DataFrame:
-    return df.select(
+def training_frame(df: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Training rows in a fixed layout: hash-partitioned and sorted, then pinned."""
+    parts = settings.partitions or df.sparkSession.sparkContext.defaultParallelism
+    order = [c for c in ("family_id", "synthetic", "features") if c in df.columns]
+    laid_out = df.repartition(parts, "family_id").sortWithinPartitions(*order)
+    return laid_out.select(
         "*", array_to_vector("features").alias("_vec"), F.col(LABEL).cast("double").alias("_label")
-    )
+    ).checkpoint(eager=True)
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings | None = None):
     """Fit the forest on ``features``/``bequest_received`` rows."""
     settings = settings or ForestSettings()
-    return settings.classifier().fit(_as_training(train))
+    return settings.classifier().fit(training_frame(train, settings))
 
 
 def score_rows(model, rows: DataFrame) -> DataFrame:
@@ -125,6 +146,7 @@ def cross_validate(
     seed: int = SEED,
     neighbours: int = 5,
     smote_method: str = "exact",
+    parallelism: int = FOLDS,
 ) -> DataFrame:
     """Held-out predictions on the deceased cohort: one row per household.
 
@@ -135,13 +157,19 @@ def cross_validate(
     if dead.limit(1).count() == 0:
         raise ValueError("no deceased households to train on")
     assigned = sampling.stratified_folds(dead, LABEL, "family_id", folds, seed).checkpoint(eager=True)
-    parts = []
-    for fold in range(folds):
+
+    def one_fold(fold: int) -> DataFrame:
         train = assigned.where(F.col("fold") != fold).select("family_id", LABEL, "features")
         test = assigned.where(F.col("fold") == fold)
         balanced = sampling.smote(train, "features", LABEL, "family_id", neighbours, seed, smote_method)
-        model = fit_forest(balanced.checkpoint(eager=True), settings)
-        parts.append(score_rows(model, test.select("family_id", LABEL, "features")))
+        model = fit_forest(balanced, settings)
+        return score_rows(model, test.select("family_id", LABEL, "features"))
+
+    # Fold fits are independent Spark jobs; submit them together, as CrossValidator does.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one_fold, range(folds)))
     held = parts[0]
     for part in parts[1:]:
         held = held.unionByName(part)
@@ -246,29 +274,42 @@ def run_bequest_model(
     """
     names = feature_names(categories)
     fills = {s: birth_year_fill(table, s) for s in strategies}
-    done: dict[float | None, ImputerRun] = {}
-    runs: dict[str, ImputerRun] = {}
+    first_of: dict[float | None, str] = {}
     for strategy in strategies:
-        key = fills[strategy]
-        if key in done:
-            src = done[key]
-            runs[strategy] = ImputerRun(
-                strategy,
-                _relabel(src.held_out, strategy),
-                _relabel(src.living, strategy),
-                _relabel(src.importances, strategy),
-            )
-            continue
+        first_of.setdefault(fills[strategy], strategy)
+
+    def run_one(strategy: str) -> ImputerRun:
         vectors = feature_vectors(
-            imputers.fill_values(table, {"birth_year": key}), categories
+            imputers.fill_values(table, {"birth_year": fills[strategy]}), categories
         ).checkpoint(eager=True)
         run = ImputerRun(strategy)
         if cross_validation:
-            run.held_out = cross_validate(vectors, strategy, settings, smote_method=smote_method).checkpoint(eager=True)
+            run.held_out = cross_validate(vectors, strategy, settings, smote_method=smote_method).checkpoint(
+                eager=True
+            )
         if refit:
             imps, living = refit_and_score(vectors, strategy, names, settings, resample_final)
             run.importances, run.living = imps, living.checkpoint(eager=True)
-        runs[strategy] = done[key] = run
+        return run
+
+    # Distinct imputers are independent experiments; their Spark jobs run side by side.
+    from concurrent.futures import ThreadPoolExecutor
+
+    distinct = list(first_of.values())
+    with ThreadPoolExecutor(max_workers=max(1, len(distinct))) as pool:
+        computed = dict(zip(distinct, pool.map(run_one, distinct)))
+    runs: dict[str, ImputerRun] = {}
+    for strategy in strategies:
+        src = computed[first_of[fills[strategy]]]
+        if src.imputer == strategy:
+            runs[strategy] = src
+        else:
+            runs[strategy] = ImputerRun(
+                strategy,
+                _relabel(src.held_out, strategy),
+                _relabel(src.living, strategy),
+                _relabel(src.importances, strategy),
+            )
     return runs
 
 
