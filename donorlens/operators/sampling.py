@@ -48,12 +48,23 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 3, seed: i
     )
 
 
+def _neighbour_frame(qids, nids, dists, feats) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "qid": pd.Series(qids, dtype="int64"),
+            "nid": pd.Series(nids, dtype="int64"),
+            "dist": pd.Series(dists, dtype="float64"),
+            "nfeat": pd.Series(feats, dtype=object),
+        }
+    )
+
+
 def _block_topk(k: int):
     """Per (query block, candidate block): the k closest other candidates of each query."""
 
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
-            return pd.DataFrame({"qid": [], "nid": [], "dist": [], "nfeat": []})
+            return _neighbour_frame([], [], [], [])
         q = np.vstack(queries["feat"].to_numpy()).astype(float)
         c = np.vstack(candidates["cfeat"].to_numpy()).astype(float)
         qid = queries["id"].to_numpy()
@@ -75,7 +86,7 @@ def _block_topk(k: int):
                 out_n.extend(cid[idx].tolist())
                 out_d.extend(d[idx].tolist())
                 out_f.extend([c[j].tolist() for j in idx])
-        return pd.DataFrame({"qid": out_q, "nid": out_n, "dist": out_d, "nfeat": out_f})
+        return _neighbour_frame(out_q, out_n, out_d, out_f)
 
     return run
 
@@ -142,16 +153,16 @@ def approximate_neighbours(
     located = ranked.join(F.broadcast(starts), "l").withColumn(
         "w", F.floor((F.col("_r") - F.col("_start")) / F.lit(window)).cast("long")
     )
-    queries = located.select("l", F.col("w").alias("qw"), "id", "feat")
+    queries = located.select(F.col("l").alias("ql"), F.col("w").alias("qw"), "id", "feat")
     cands = located.select(
-        "l",
-        F.explode(F.array(F.col("w") - 1, F.col("w"), F.col("w") + 1)).alias("qw"),
+        F.col("l").alias("cl"),
+        F.explode(F.array(F.col("w") - 1, F.col("w"), F.col("w") + 1)).alias("cw"),
         F.col("id").alias("cid"),
         F.col("feat").alias("cfeat"),
     )
     found = (
-        queries.groupBy("l", "qw")
-        .cogroup(cands.groupBy("l", "qw"))
+        queries.groupBy("ql", "qw")
+        .cogroup(cands.groupBy("cl", "cw"))
         .applyInPandas(lambda a, b: _block_topk(k)(a, b), NEIGHBOUR_SCHEMA)
     )
     return _keep_k_best(found, k)
