@@ -1,0 +1,46 @@
+"""Joins to a dimension when a few keys of the fact side are hot.
+
+A sort-merge join sends every row of one key to one task, so a key that
+holds a third of the rows stalls the stage.  ``skew_safe_lookup`` finds the
+hot keys with one partial aggregation (keys above ``hot_fraction`` of the
+rows; at most ``1 / hot_fraction`` of them, so the list is bounded), spreads
+each hot key's fact rows over ``salts`` tasks, and replicates only the hot
+keys' dimension rows once per salt.  Other keys join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, hot_fraction: float = 0.001, min_rows: int = 100_000) -> list:
+    """Keys of ``df`` holding more than ``hot_fraction`` of its rows (and at least ``min_rows``)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(min_rows, int(total * hot_fraction))
+    return [r[0] for r in counts.where(F.col("_n") > threshold).select(key).collect()]
+
+
+def skew_safe_lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    spread_by: str | None = None,
+    salts: int | None = None,
+    hot_fraction: float = 0.001,
+    min_rows: int = 100_000,
+) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` with one row per key, with hot keys salted."""
+    hot = hot_keys(fact, key, hot_fraction, min_rows)
+    if not hot:
+        return fact.join(dim, key, how)
+    salts = salts or fact.sparkSession.sparkContext.defaultParallelism
+    is_hot = F.col(key).isin(*hot)
+    spread = F.xxhash64(F.col(spread_by)) if spread_by else F.rand(seed=17) * F.lit(1 << 30)
+    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(spread.cast("long"), F.lit(salts))).otherwise(0))
+    salted_dim = dim.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

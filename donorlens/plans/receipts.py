@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_date
+from donorlens.operators.joins import skew_safe_lookup
 from donorlens.plans.extract import GIFT_TYPES, bequest_rows, bequest_state, finish_bequest_state, gift_rows
 
 LATE_AFTER_DAYS = 30
@@ -228,8 +229,9 @@ def receipt_validation(
     known_accounts = profiles.select("account_id").distinct().withColumn("_acct", F.lit(True))
     known_batches = batches.select("batch_id").distinct().withColumn("_batch", F.lit(True))
     known_sources = sources.select("source_id").distinct().withColumn("_src", F.lit(True))
+    # The pooled account holds a large share of receipts: salt its rows across tasks.
     checked = (
-        per_txn.join(known_accounts, "account_id", "left")
+        skew_safe_lookup(per_txn, known_accounts, "account_id", "left", spread_by="txn_id")
         .join(known_batches, "batch_id", "left")
         .join(known_sources, "source_id", "left")
     )
