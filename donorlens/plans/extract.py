@@ -405,3 +405,42 @@ SELECT account_id, family_id,
        arg_max_null(net_amount, (batch_date IS NULL, batch_date, txn_id)) AS last_bequest_net_amount
 FROM b GROUP BY account_id, family_id
 """
+
+
+def _donor_extract_sql() -> str:
+    others = [c for c in EXTRACT_COLUMNS if c not in ("quartile", "family_id", "account_id")]
+    order = ", ".join(["family_id ASC NULLS LAST", "account_id ASC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in others])
+    select = ", ".join(c if c != "quartile" else f"CAST(ntile(4) OVER (ORDER BY {order}) AS INTEGER) AS quartile" for c in EXTRACT_COLUMNS)
+    return f"""
+WITH ap AS ({ACCOUNT_PROFILES_SQL}),
+m AS ({MAILABLE_ADDRESSES_SQL}),
+hg AS ({HOUSEHOLD_GIVING_SQL}),
+wr AS ({WEALTH_RATING_PIVOT_SQL}),
+bh AS ({BEQUEST_HISTORY_SQL}),
+rows_ AS (
+  SELECT ap.*, m.street, m.city, m.state, m.zipcode, m.address_type, m.primary_address, m.address_contact_status,
+         m.region_code, hg.total_transactions, hg.total_amount, hg.first_gift_amount, hg.first_gift_date, hg.mrc_date,
+         hg.mrc_amount, hg.hpc_date, hg.hpc_amount, wr.iwave_external_giving_velocity, wr.iwave_giving_capacity_5yr,
+         wr.iwave_giving_capacity_source, wr.iwave_planned_giving, wr.iwave_prospect_classification,
+         wr.iwave_suggested_cultivation, wr.iwave_suggested_engagement_lead, bh.first_bequest_date,
+         bh.last_bequest_date, bh.first_bequest_fiscal_year, bh.last_bequest_fiscal_year,
+         bh.first_bequest_net_amount, bh.last_bequest_net_amount
+  FROM ap JOIN m ON m.account_id = ap.account_id
+  LEFT JOIN hg ON hg.account_id = ap.account_id
+  LEFT JOIN wr ON wr.family_id = ap.family_id
+  LEFT JOIN bh ON bh.account_id = ap.account_id
+)
+SELECT {select} FROM rows_
+"""
+
+
+DONOR_EXTRACT_SQL = _donor_extract_sql()
+
+EXTRACT_QUARTILE_SHARDS_SQL = (
+    "WITH e AS ("
+    + DONOR_EXTRACT_SQL
+    + """)
+SELECT quartile, count(*) AS row_count, min(family_id) AS min_family_id, max(family_id) AS max_family_id
+FROM e GROUP BY quartile
+"""
+)

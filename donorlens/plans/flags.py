@@ -257,3 +257,13 @@ SELECT flag, value, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION
 FROM longv GROUP BY flag, value
 """
 )
+
+CLEAN_FLAG_LABELS_SQL = (
+    "WITH ef AS ("
+    + ENGAGEMENT_FLAGS_SQL
+    + """)
+SELECT DISTINCT superfund,
+       trim(replace(trim(replace(replace(superfund, 'Superfund', ''), ' Prospect', '')), ' FY24', '')) AS superfund_clean
+FROM ef WHERE superfund IS NOT NULL
+"""
+)

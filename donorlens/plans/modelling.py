@@ -225,3 +225,60 @@ SELECT p.family_id, count(*) AS members,
        EXISTS (SELECT 1 FROM profiles h WHERE h.account_id = p.family_id) AS head_present
 FROM profiles p GROUP BY p.family_id
 """
+
+SPLIT_EXPORT_HALVES_SQL = (
+    "WITH m AS ("
+    + MODELLING_TABLE_SQL
+    + """)
+SELECT family_id,
+       CAST(CASE WHEN row_number() OVER (ORDER BY family_id) <= (count(*) OVER ()) // 2 THEN 1 ELSE 2 END AS INTEGER)
+         AS half
+FROM m
+"""
+)
+
+IMPUTE_BIRTH_YEAR_MEAN_SQL = (
+    "WITH m AS ("
+    + MODELLING_TABLE_SQL
+    + ") SELECT family_id, coalesce(birth_year, (SELECT avg(birth_year) FROM m)) AS birth_year FROM m"
+)
+
+IMPUTE_BIRTH_YEAR_MEDIAN_SQL = (
+    "WITH m AS ("
+    + MODELLING_TABLE_SQL
+    + ") SELECT family_id, coalesce(birth_year, (SELECT median(birth_year) FROM m)) AS birth_year FROM m"
+)
+
+# Region dummies: every lookup region but the first in binary order, which is dropped.
+_DUMMY_REGIONS = (
+    "GREAT_LAKES",
+    "GULF_SOUTH",
+    "HEARTLAND",
+    "ISLANDS",
+    "MID_ATLANTIC",
+    "NORTHWEST",
+    "NORTH_ATLANTIC",
+    "PACIFIC",
+    "ROCKIES",
+    "SOUTHEAST",
+)
+
+ONE_HOT_REGIONS_SQL = (
+    "WITH m AS ("
+    + MODELLING_TABLE_SQL
+    + ") SELECT family_id, "
+    + ", ".join(
+        f"CAST(coalesce(region_code = '{r}', false) AS INTEGER) AS REGION_CODE_{r}" for r in _DUMMY_REGIONS
+    )
+    + " FROM m"
+)
+
+FEATURE_VECTORS_SQL = (
+    "WITH m AS ("
+    + MODELLING_TABLE_SQL
+    + "), f AS (SELECT *, coalesce(birth_year, (SELECT avg(birth_year) FROM m)) AS by_filled FROM m) "
+    + "SELECT family_id, [CAST(total_transactions AS DOUBLE), total_amount, first_gift_amount, mrc_amount, hpc_amount, "
+    + "years_since_first_gift, years_since_mrc_gift, years_since_hpc_gift, by_filled, "
+    + ", ".join(f"CAST(coalesce(region_code = '{r}', false) AS DOUBLE)" for r in _DUMMY_REGIONS)
+    + "] AS features, death_flag, bequest_received FROM f"
+)

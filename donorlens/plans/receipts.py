@@ -480,3 +480,18 @@ def _orphan_sql() -> str:
 
 
 ORPHAN_REFERENCES_SQL = _orphan_sql()
+
+
+def _table_shapes_sql() -> str:
+    from donorlens.sources.tables import CRM_TABLES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+        f"CAST((SELECT count(*) FROM duckdb_columns() WHERE table_name = '{t}') AS INTEGER) AS column_count"
+        for t in CRM_TABLES
+    )
+
+
+TABLE_SHAPES_SQL = _table_shapes_sql()
+
+CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM postal_addresses"

@@ -42,8 +42,13 @@ def _norm(value, digits: int):
         return ts.isoformat()
     if isinstance(value, dt.date):
         return pd.Timestamp(value).isoformat()
-    if hasattr(value, "item"):
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not hasattr(value, "item")):
+        seq = value.tolist() if hasattr(value, "tolist") else value
+        return tuple(_norm(v, digits) for v in seq)
+    if hasattr(value, "item") and getattr(value, "ndim", 0) == 0:
         return _norm(value.item(), digits)
+    if hasattr(value, "tolist"):
+        return tuple(_norm(v, digits) for v in value.tolist())
     return value
 
 
