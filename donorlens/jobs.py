@@ -469,27 +469,38 @@ def approx_smote_neighbours(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def run_bequest_model(spark: SparkSession, base: str, cross_validation: bool = True, refit: bool = True):
-    """Run the model experiment end to end and append its outputs to tables in one run folder.
+def run_bequest_model(
+    spark: SparkSession,
+    base: str,
+    cross_validation: bool = True,
+    refit: bool = True,
+    tables: str | None = None,
+):
+    """Run the model experiment end to end and append its outputs to the stored tables.
 
     Appends held-out predictions, scored living rows and one results row per
-    imputer (results need both parts).  Returns the runs and the folder.
+    imputer (results need both parts) to ``tables`` (by default a fixed
+    folder under the checkpoint root, so a rerun adds rows).  Returns this
+    run's rows.
     """
-    from donorlens.sources.storage import append_table
+    from donorlens.sources.storage import append_table, checkpoint_root
 
+    tables = tables or f"{checkpoint_root(spark)}/donorlens-tables/bequest_model"
     table = stored_modelling_table(spark, base, "bequest_model")
     runs = model.run_bequest_model(
         table, _region_categories(spark, base), cross_validation=cross_validation, refit=refit
     )
-    folder = run_folder(spark, "bequest_model")
     out = {}
     if cross_validation:
-        out["held_out"] = append_table(model.union_all([r.held_out for r in runs.values()]), f"{folder}/held_out")
+        out["held_out"] = model.union_all([r.held_out for r in runs.values()])
+        append_table(out["held_out"], f"{tables}/held_out")
     if refit:
-        out["living"] = append_table(model.union_all([r.living for r in runs.values()]), f"{folder}/scored_living")
+        out["living"] = model.union_all([r.living for r in runs.values()])
+        append_table(out["living"], f"{tables}/scored_living")
         out["importances"] = model.union_all([r.importances for r in runs.values()])
     if cross_validation and refit:
-        out["results"] = append_table(model.results_rows(out["held_out"], out["importances"]), f"{folder}/results")
+        out["results"] = model.results_rows(out["held_out"], out["importances"]).checkpoint(eager=True)
+        append_table(out["results"], f"{tables}/results")
     return out
 
 

@@ -15,6 +15,7 @@ a refit on all deceased rows without oversampling.  Pass
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -166,8 +167,6 @@ def cross_validate(
         return score_rows(model, test.select("family_id", LABEL, "features"))
 
     # Fold fits are independent Spark jobs; submit them together, as CrossValidator does.
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(one_fold, range(folds)))
     held = parts[0]
@@ -283,18 +282,23 @@ def run_bequest_model(
             imputers.fill_values(table, {"birth_year": fills[strategy]}), categories
         ).checkpoint(eager=True)
         run = ImputerRun(strategy)
-        if cross_validation:
+
+        def validate() -> None:
             run.held_out = cross_validate(vectors, strategy, settings, smote_method=smote_method).checkpoint(
                 eager=True
             )
-        if refit:
+
+        def final() -> None:
             imps, living = refit_and_score(vectors, strategy, names, settings, resample_final)
             run.importances, run.living = imps, living.checkpoint(eager=True)
+
+        steps = ([validate] if cross_validation else []) + ([final] if refit else [])
+        with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+            for done in [pool.submit(step) for step in steps]:
+                done.result()
         return run
 
     # Distinct imputers are independent experiments; their Spark jobs run side by side.
-    from concurrent.futures import ThreadPoolExecutor
-
     distinct = list(first_of.values())
     with ThreadPoolExecutor(max_workers=max(1, len(distinct))) as pool:
         computed = dict(zip(distinct, pool.map(run_one, distinct)))
