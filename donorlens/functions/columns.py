@@ -56,13 +56,6 @@ def strip_blanks(col: str | Column) -> Column:
     return F.regexp_replace(c, r"^[\s\p{Z}\x1c-\x1f]+|[\s\p{Z}\x1c-\x1f]+$", "")
 
 
-def null_last_key(date_col: str, *tie_breakers: str) -> list[Column]:
-    """Fields of an ordering struct where a NULL date sorts after every date."""
-    return [F.col(date_col).isNull().alias("_undated"), F.col(date_col).alias("_date")] + [
-        F.col(t).alias(f"_{t}") for t in tie_breakers
-    ]
-
-
 def row_hash_unit(seed: int, *parts: str | Column) -> Column:
     """A reproducible pseudo-random number in [0, 1) from ``seed`` and row values."""
     cols = [F.lit(seed)] + [F.col(p) if isinstance(p, str) else p for p in parts]

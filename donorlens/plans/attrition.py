@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorlens.functions.columns import rounded_percent
+from donorlens.functions.columns import fallback_year, rounded_percent
 
 DECEASED_CODE = "DECEASED"
 
@@ -26,7 +26,7 @@ def deaths_by_year(profiles: DataFrame, flags: DataFrame) -> DataFrame:
     """
     flag_years = (
         flags.where(F.col("flagstd_code") == DECEASED_CODE)
-        .groupBy("family_id", F.year(F.coalesce("effective_date", "last_change_date")).alias("flag_year"))
+        .groupBy("family_id", fallback_year("effective_date", "last_change_date").alias("flag_year"))
         .agg(F.count(F.lit(1)).alias("flags"))
     )
     flag_totals = flag_years.groupBy("family_id").agg(F.sum("flags").alias("all_flags"))

@@ -19,20 +19,9 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_date
 from donorlens.operators.joins import skew_safe_lookup
-from donorlens.plans.extract import GIFT_TYPES, bequest_rows, bequest_state, finish_bequest_state, gift_rows
+from donorlens.plans.extract import bequest_rows, bequest_state, finish_bequest_state, gift_rows
 
 LATE_AFTER_DAYS = 30
-SUMMARY_COLUMNS = (
-    "family_id",
-    "total_transactions",
-    "total_amount",
-    "first_gift_amount",
-    "first_gift_date",
-    "mrc_amount",
-    "mrc_date",
-    "hpc_amount",
-    "hpc_date",
-)
 
 
 def dedup_receipts(receipts: DataFrame) -> DataFrame:
