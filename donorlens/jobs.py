@@ -534,3 +534,15 @@ def predicted_id_export(spark: SparkSession, base: str) -> DataFrame:
     stored = replace_table(ids, f"{folder}/predicted_ids")
     write_csv(stored, f"{folder}/export")
     return stored
+
+
+def flatten_model_report(spark: SparkSession, base: str) -> DataFrame:
+    """The model results with the classification report spread into one column per metric.
+
+    Column names join the report's keys with dots and then have spaces
+    replaced by underscores (``macro_avg.recall``).
+    """
+    from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
+
+    results = model_results(spark, base).drop("feature_importance")
+    return normalize_columns(flatten_json(results, "classification_report", report_schema(["0", "1"])))

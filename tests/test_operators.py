@@ -352,3 +352,28 @@ def test_skew_safe_lookup_equals_a_plain_join(spark):
     assert hot_keys(fact, "k", hot_fraction=0.1, min_rows=10) == [1]
     got = skew_safe_lookup(fact, dim, "k", "left", spread_by="txn", salts=4, hot_fraction=0.1, min_rows=10)
     assert sorted(got.select("txn", "k", "v").collect()) == sorted(fact.join(dim, "k", "left").select("txn", "k", "v").collect())
+
+
+def test_flatten_json_normalize_and_sort_rows(spark):
+    import json
+
+    from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema, sort_rows
+
+    report = {
+        "0": {"precision": 0.9, "recall": 0.8, "f1-score": 0.85, "support": 10.0},
+        "1": {"precision": 0.5, "recall": 0.6, "f1-score": 0.55, "support": 5.0},
+        "accuracy": 0.8,
+        "macro avg": {"precision": 0.7, "recall": 0.7, "f1-score": 0.7, "support": 15.0},
+        "weighted avg": {"precision": 0.77, "recall": 0.73, "f1-score": 0.75, "support": 15.0},
+    }
+    df = spark.createDataFrame([("mean", json.dumps(report))], "imputer string, classification_report string")
+    flat = normalize_columns(flatten_json(df, "classification_report", report_schema(["0", "1"])))
+    row = flat.first().asDict()
+    assert row["macro_avg.recall"] == 0.7 and row["accuracy"] == 0.8 and row["1.f1-score"] == 0.55
+    assert "classification_report" not in flat.columns and len(flat.columns) == 1 + 4 * 4 + 1
+    # made-up malformed text: the flattening fails loudly
+    bad = spark.createDataFrame([("x", "{not json")], "imputer string, classification_report string")
+    with pytest.raises(Exception):
+        flatten_json(bad, "classification_report", report_schema(["0", "1"])).collect()
+    ordered = sort_rows(spark.createDataFrame([(3,), (1,), (2,)], "v int"), [F.col("v").desc()]).collect()
+    assert sorted((r["position"], r["v"]) for r in ordered) == [(1, 3), (2, 2), (3, 1)]
