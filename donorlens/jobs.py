@@ -544,5 +544,6 @@ def flatten_model_report(spark: SparkSession, base: str) -> DataFrame:
     """
     from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
 
-    results = model_results(spark, base).drop("feature_importance")
+    # The report carries the same pooled accuracy as the results row.
+    results = model_results(spark, base).drop("feature_importance", "accuracy")
     return normalize_columns(flatten_json(results, "classification_report", report_schema(["0", "1"])))
