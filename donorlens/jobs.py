@@ -34,32 +34,38 @@ def _extract_inputs(t: CrmTables) -> dict[str, DataFrame]:
 
 
 def mailable_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Primary addresses that can be mailed (status MAILABLE, state in the region lookup), with their region."""
     t = CrmTables(spark, base)
     return extract.mailable_addresses(t.postal_addresses, t.region_lookup)
 
 
 def household_giving(spark: SparkSession, base: str) -> DataFrame:
+    """Household giving summaries of families whose head has a mailable address (repeated summaries stay)."""
     t = CrmTables(spark, base)
     return extract.household_giving(t.gift_summaries, extract.mailable_addresses(t.postal_addresses, t.region_lookup))
 
 
 def wealth_rating_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """The seven screening ratings of each rated mailable (account, household), one column per rating type."""
     t = CrmTables(spark, base)
     return extract.wealth_rating_pivot(t.wealth_ratings, extract.mailable_addresses(t.postal_addresses, t.region_lookup))
 
 
 def published_name_fallback(spark: SparkSession, base: str) -> DataFrame:
+    """Per household head: published salutations and address line, else the profile's own."""
     t = CrmTables(spark, base)
     return extract.published_name_fallback(t.profiles, t.published_names)
 
 
 def account_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Mailable accounts of individual households with household names resolved."""
     t = CrmTables(spark, base)
     mailable = extract.mailable_addresses(t.postal_addresses, t.region_lookup)
     return extract.account_profiles(t.profiles, mailable, t.published_names)
 
 
 def bequest_history(spark: SparkSession, base: str) -> DataFrame:
+    """First and last bequest date, fiscal year and amount per (account, household)."""
     t = CrmTables(spark, base)
     return extract.bequest_history(t.receipts, t.receipt_batches, t.campaign_sources)
 
@@ -79,16 +85,19 @@ def donor_extract(spark: SparkSession, base: str, export_quartile: int = 1) -> D
 
 
 def deaths_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Deceased-flag rows (profile x flag of the same household) per year of death."""
     t = CrmTables(spark, base)
     return attrition.deaths_by_year(t.profiles, t.account_flags)
 
 
 def annual_attrition(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly death rate of accounts by account-creation year."""
     t = CrmTables(spark, base)
     return attrition.annual_attrition(t.profiles, attrition.deaths_by_year(t.profiles, t.account_flags))
 
 
 def household_death_marks(spark: SparkSession, base: str) -> DataFrame:
+    """1 for each household head whose household carries a deceased flag, else 0."""
     t = CrmTables(spark, base)
     return attrition.household_death_marks(t.profiles, t.account_flags)
 
@@ -124,14 +133,17 @@ def stored_modelling_table(spark: SparkSession, base: str, job: str = "modelling
 
 
 def modelling_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the household modelling table and return it read back."""
     return stored_modelling_table(spark, base)
 
 
 def cohort_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Sizes of the deceased (training) and living (scoring) cohorts and their bequestors."""
     return modelling.cohort_counts(build_modelling_table(spark, base))
 
 
 def household_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Members per household and whether the head's own profile exists."""
     return modelling.household_sizes(CrmTables(spark, base).profiles)
 
 
@@ -148,14 +160,17 @@ def parse_prospect_upload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def observed_recall(spark: SparkSession, base: str) -> DataFrame:
+    """How many living households already known as bequestors the uploaded predictions found."""
     return prospects.observed_recall(build_modelling_table(spark, base), _predicted(spark, base))
 
 
 def found_living_bequestors(spark: SparkSession, base: str) -> DataFrame:
+    """The living known bequestors that the uploaded predictions found."""
     return prospects.found_living_bequestors(build_modelling_table(spark, base), _predicted(spark, base))
 
 
 def mark_future_bequestors(spark: SparkSession, base: str) -> DataFrame:
+    """Every modelling row with a 0/1 mark for membership in the uploaded predictions."""
     marked = prospects.mark_predicted(build_modelling_table(spark, base), _predicted(spark, base))
     return marked.select("family_id", "future_bequestor")
 
@@ -177,14 +192,17 @@ def _prospects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prospect_summary_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, deviation, extremes and quartiles of nine prospect columns."""
     return prospects.prospect_summary_stats(_prospects(spark, base))
 
 
 def prospect_region_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Prospects per region."""
     return prospects.prospect_region_counts(_prospects(spark, base))
 
 
 def null_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Missing fraction of every modelling column among predicted households, before any filter."""
     return prospects.predicted_null_rates(build_modelling_table(spark, base), _predicted(spark, base))
 
 
@@ -193,14 +211,17 @@ def _predicted_ages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def age_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted households, those with a known age, and those aged 85 or more."""
     return prospects.age_audit(_predicted_ages(spark, base))
 
 
 def age_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty equal-width bins of predicted households' ages."""
     return stats.histogram(_predicted_ages(spark, base), "age", bins=20)
 
 
 def density_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Gaussian kernel density of predicted households' ages on the histogram's count scale."""
     return stats.density_curve(_predicted_ages(spark, base), "age", points=200, bins=20)
 
 
@@ -208,15 +229,18 @@ def density_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def open_flag_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Engagement and contact flag roll-up for every account in the flag universe."""
     return flags.open_flag_rollup(CrmTables(spark, base).account_flags)
 
 
 def engagement_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Flag roll-up per address of each flagged account of a predicted household."""
     t = CrmTables(spark, base)
     return flags.engagement_flags(t.profiles, t.postal_addresses, t.account_flags, _predicted(spark, base))
 
 
 def engagement_flags_keep_unflagged(spark: SparkSession, base: str) -> DataFrame:
+    """Flag roll-up per address of every account of a predicted household, flagged or not."""
     t = CrmTables(spark, base)
     return flags.engagement_flags(
         t.profiles, t.postal_addresses, t.account_flags, _predicted(spark, base), keep_unflagged=True
@@ -224,10 +248,12 @@ def engagement_flags_keep_unflagged(spark: SparkSession, base: str) -> DataFrame
 
 
 def flag_concurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of each value of eleven flag columns among predicted accounts."""
     return flags.flag_concurrence(engagement_flags(spark, base))
 
 
 def clean_flag_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Superfund labels of predicted accounts shortened to their tier text."""
     return flags.clean_flag_labels(engagement_flags(spark, base))
 
 
@@ -258,11 +284,13 @@ def receipt_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def household_summary_from_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Each household's giving summary computed directly from receipts."""
     t = CrmTables(spark, base)
     return receipts.household_summary_from_receipts(t.receipts, t.receipt_batches)
 
 
 def first_last_gift_per_account(spark: SparkSession, base: str) -> DataFrame:
+    """Gift count, first and latest gift of every donor account."""
     t = CrmTables(spark, base)
     return receipts.first_last_gift_per_account(t.receipts, t.receipt_batches)
 
@@ -297,11 +325,13 @@ def bequest_history_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yearly_giving_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Gifts, donors and amount per fiscal year and region."""
     t = CrmTables(spark, base)
     return receipts.yearly_giving_by_region(t.receipts, t.receipt_batches, t.postal_addresses, t.region_lookup)
 
 
 def approx_distinct_donors_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct donors per region (HyperLogLog)."""
     t = CrmTables(spark, base)
     return receipts.approx_distinct_donors_by_region(
         t.receipts, t.receipt_batches, t.postal_addresses, t.region_lookup
@@ -309,26 +339,31 @@ def approx_distinct_donors_by_region(spark: SparkSession, base: str) -> DataFram
 
 
 def approx_gift_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact gift counts and approximate quartiles and 90th percentile per fiscal year."""
     t = CrmTables(spark, base)
     return receipts.approx_gift_quantiles(t.receipts, t.receipt_batches)
 
 
 def bequest_totals_by_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
+    """Bequests, households and amount per fiscal year."""
     t = CrmTables(spark, base)
     return receipts.bequest_totals_by_fiscal_year(t.receipts, t.receipt_batches, t.campaign_sources)
 
 
 def ledger_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt counts and totals per ledger account and transaction type."""
     t = CrmTables(spark, base)
     return receipts.ledger_rollup(t.receipts, t.campaign_sources)
 
 
 def late_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts loaded more than 30 days after their batch date."""
     t = CrmTables(spark, base)
     return receipts.late_receipts(t.receipts, t.receipt_batches)
 
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose ids point to no parent row, per reference."""
     from functools import reduce
 
     t = CrmTables(spark, base)
@@ -340,6 +375,7 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, base: str) -> DataFrame:
+    """Row and column counts of every CRM table."""
     from functools import reduce
 
     from donorlens.sources.tables import CRM_TABLES
@@ -401,16 +437,19 @@ def _region_categories(spark: SparkSession, base: str) -> list[str]:
 
 
 def impute_birth_year_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Birth years with missing values filled by the mean over the modelling table."""
     filled = model.impute_birth_year(build_modelling_table(spark, base), "mean")
     return filled.select("family_id", "birth_year")
 
 
 def impute_birth_year_median(spark: SparkSession, base: str) -> DataFrame:
+    """Birth years with missing values filled by the exact median over the modelling table."""
     filled = model.impute_birth_year(build_modelling_table(spark, base), "median")
     return filled.select("family_id", "birth_year")
 
 
 def impute_birth_year_iterative(spark: SparkSession, base: str) -> DataFrame:
+    """Chained-equation imputation of the birth year alone (equal to the mean fill)."""
     filled = model.impute_birth_year(stored_modelling_table(spark, base), "mice")
     return filled.select("family_id", "birth_year")
 
@@ -426,6 +465,7 @@ def impute_features_iterative(spark: SparkSession, base: str) -> DataFrame:
 
 
 def one_hot_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Region dummy columns of the modelling table, the first lookup region dropped."""
     from donorlens.operators.encode import dummy_name, one_hot
 
     categories = _region_categories(spark, base)
@@ -434,6 +474,7 @@ def one_hot_regions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each household's 19 model features as one array, birth year mean-filled."""
     table = build_modelling_table(spark, base)
     return model.feature_vectors(model.impute_birth_year(table, "mean"), _region_categories(spark, base))
 
@@ -445,6 +486,7 @@ def _deceased_vectors(spark: SparkSession, base: str, job: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
+    """The deceased cohort dealt into three shuffled folds, stratified by bequest label."""
     from donorlens.operators.sampling import stratified_folds as folds
 
     dead = build_modelling_table(spark, base).where(F.col("death_flag") == 1)
@@ -452,6 +494,7 @@ def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
+    """The deceased cohort's feature vectors oversampled with exact-neighbour SMOTE."""
     from donorlens.operators.sampling import smote
 
     dead = _deceased_vectors(spark, base, "smote_oversample")
@@ -461,6 +504,7 @@ def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_smote_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """SMOTE oversampling with neighbours from approximate (random-projection) search."""
     from donorlens.operators.sampling import smote
 
     dead = _deceased_vectors(spark, base, "approx_smote_neighbours")
@@ -505,22 +549,27 @@ def run_bequest_model(
 
 
 def train_and_score(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out predictions of the cross-validated bequest model, per imputer."""
     return run_bequest_model(spark, base)["held_out"]
 
 
 def score_living_donors(spark: SparkSession, base: str) -> DataFrame:
+    """Living households scored by the forest refitted on all deceased households, per imputer."""
     return run_bequest_model(spark, base, cross_validation=False)["living"]
 
 
 def fit_forest_importances(spark: SparkSession, base: str) -> DataFrame:
+    """Impurity importances of the refitted forest, ranked per imputer."""
     return run_bequest_model(spark, base, cross_validation=False)["importances"]
 
 
 def model_results(spark: SparkSession, base: str) -> DataFrame:
+    """One results row per imputer: accuracy, PR area, classification report and importances."""
     return run_bequest_model(spark, base)["results"]
 
 
 def flatten_feature_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Each results row's importance list as ranked feature and score columns."""
     return model.flatten_feature_ranking(model_results(spark, base))
 
 
