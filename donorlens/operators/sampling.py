@@ -97,13 +97,13 @@ def _keep_k_best(cands: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("j") < k).select("qid", "j", "nid", "dist", "nfeat")
 
 
-def exact_neighbours(points: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+def exact_neighbours(points: DataFrame, k: int, block_rows: int = 2048, n: int | None = None) -> DataFrame:
     """``(qid, j, nid, dist, nfeat)``: the k nearest other points of each point (Euclidean).
 
-    ``points`` has ``id`` (unique) and ``feat`` (array<double>).  Ties in
-    distance go to the smaller id.
+    ``points`` has ``id`` (unique) and ``feat`` (array<double>); ``n`` is its
+    row count when already known.  Ties in distance go to the smaller id.
     """
-    n = points.count()
+    n = points.count() if n is None else n
     blocks = max(1, -(-n // block_rows))
     keyed = points.withColumn("_b", F.pmod(F.xxhash64(F.col("id")), F.lit(blocks)).cast("int"))
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
@@ -204,11 +204,13 @@ def smote(
     k_eff = min(k, m - 1)
     points = base.where(F.col("y") == minority).select("id", "feat").checkpoint(eager=True)
     if method == "exact":
-        neighbours = exact_neighbours(points, k_eff, block_rows)
+        neighbours = exact_neighbours(points, k_eff, block_rows, n=m)
     elif method == "approximate":
         neighbours = approximate_neighbours(points, k_eff, window=window, seed=seed)
     else:
         raise ValueError(f"unknown neighbour method {method!r}")
+    # Read twice below (neighbour counts and the pairing): computed once.
+    neighbours = neighbours.checkpoint(eager=True)
     per_row, extra = divmod(deficit, m)
     order, _ = global_rank(
         points.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id"))), [F.col("_h"), F.col("id")], "_r"
