@@ -76,7 +76,9 @@ def donor_extract(spark: SparkSession, base: str, export_quartile: int = 1) -> D
 
     t = CrmTables(spark, base)
     folder = run_folder(spark, "donor_extract")
-    stored = replace_table(extract.donor_extract(**_extract_inputs(t)), f"{folder}/extract")
+    # Stored partitioned by quartile, so exporting one quartile reads only that partition.
+    stored = replace_table(extract.donor_extract(**_extract_inputs(t)), f"{folder}/extract", partition_by=["quartile"])
+    stored = stored.select(*extract.EXTRACT_COLUMNS)
     write_csv(stored.where(stored.quartile == export_quartile), f"{folder}/export_quartile_{export_quartile}")
     return stored
 

@@ -39,7 +39,9 @@ def skew_safe_lookup(
     salts = salts or fact.sparkSession.sparkContext.defaultParallelism
     is_hot = F.col(key).isin(*hot)
     spread = F.xxhash64(F.col(spread_by)) if spread_by else F.rand(seed=17) * F.lit(1 << 30)
-    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(spread.cast("long"), F.lit(salts))).otherwise(0))
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.pmod(spread.cast("long"), F.lit(salts)).cast("int")).otherwise(F.lit(0))
+    )
     salted_dim = dim.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
     )
