@@ -85,6 +85,17 @@ def read_household_totals(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select("family_id", F.col("r.gifts").cast("long").alias("gifts"), "r.total_amount", "r.last_posted_ts")
 
 
+def compact_household_totals(spark: SparkSession, sink: str, table_root: str) -> DataFrame:
+    """Fold the epoch log into the next version of a current-totals table and return it.
+
+    The log stays append-only for the running stream; compaction can run at
+    any time and a rerun simply writes the same rows as a newer version.
+    """
+    from donorlens.sources.storage import VersionedTable
+
+    return VersionedTable(spark, table_root).commit(read_household_totals(spark, sink))
+
+
 # ---------------------------------------------------------------- first-bequest alerts
 
 ALERT_SCHEMA = "family_id long, txn_id long, account_id long, net_amount decimal(18,2), posted_ts timestamp"
