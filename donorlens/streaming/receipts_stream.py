@@ -140,14 +140,20 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 def _daily_writer(counted: str, dropped: str, cutoff_days: int):
     def write(batch: DataFrame, epoch_id: int) -> None:
+        # One pass over the micro-batch: per (day, late) totals, a table bounded by the calendar.
         lateness = F.datediff(utc_date("posted_ts"), F.col("gift_date"))
-        flagged = batch.withColumn("_late", lateness > cutoff_days)
-        flagged.where(~F.col("_late")).groupBy("gift_date").agg(
-            F.count(F.lit(1)).alias("gifts"), F.sum("net_amount").alias("total_amount")
-        ).write.mode("overwrite").parquet(f"{counted}/epoch={epoch_id}")
-        flagged.where(F.col("_late")).agg(F.count(F.lit(1)).alias("late_rows")).write.mode("overwrite").parquet(
-            f"{dropped}/epoch={epoch_id}"
+        per_day = (
+            batch.groupBy("gift_date", (lateness > cutoff_days).alias("_late"))
+            .agg(F.count(F.lit(1)).alias("gifts"), F.sum("net_amount").alias("total_amount"))
+            .persist()
         )
+        try:
+            per_day.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{counted}/epoch={epoch_id}")
+            per_day.where(F.col("_late")).agg(F.coalesce(F.sum("gifts"), F.lit(0)).alias("late_rows")).write.mode(
+                "overwrite"
+            ).parquet(f"{dropped}/epoch={epoch_id}")
+        finally:
+            per_day.unpersist()
 
     return write
 
