@@ -195,7 +195,8 @@ def _prospects(spark: SparkSession, base: str) -> DataFrame:
 
 def prospect_summary_stats(spark: SparkSession, base: str) -> DataFrame:
     """Mean, deviation, extremes and quartiles of nine prospect columns."""
-    return prospects.prospect_summary_stats(_prospects(spark, base))
+    # Read twice (moments, then ranks): pin the prospects instead of re-running their plan.
+    return prospects.prospect_summary_stats(_prospects(spark, base).checkpoint(eager=True))
 
 
 def prospect_region_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -219,12 +220,14 @@ def age_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Twenty equal-width bins of predicted households' ages."""
-    return stats.histogram(_predicted_ages(spark, base), "age", bins=20)
+    # Read twice (bounds, then counts): pin the ages instead of re-running their plan.
+    return stats.histogram(_predicted_ages(spark, base).checkpoint(eager=True), "age", bins=20)
 
 
 def density_curve(spark: SparkSession, base: str) -> DataFrame:
     """Gaussian kernel density of predicted households' ages on the histogram's count scale."""
-    return stats.density_curve(_predicted_ages(spark, base), "age", points=200, bins=20)
+    # Read twice (moments, then terms): pin the ages instead of re-running their plan.
+    return stats.density_curve(_predicted_ages(spark, base).checkpoint(eager=True), "age", points=200, bins=20)
 
 
 # ---------------------------------------------------------------- flags
