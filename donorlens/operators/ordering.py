@@ -38,7 +38,10 @@ def global_rank(
     """
     checkpoint_root(df.sparkSession)
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *ordered).sortWithinPartitions(*ordered)
+    # Without an explicit count, adaptive execution may merge adjacent (small) range
+    # partitions; merged neighbours are still ranges, so the global order holds.
+    ranged = (df.repartitionByRange(*ordered) if partitions is None else df.repartitionByRange(partitions, *ordered))
+    ranged = ranged.sortWithinPartitions(*ordered)
     pinned = ranged.checkpoint(eager=True)
     tagged = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)
