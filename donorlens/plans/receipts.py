@@ -164,7 +164,8 @@ def _posted_micros() -> F.Column:
 def _apply_increment(target, receipts: DataFrame, build_state, merge_state) -> DataFrame:
     """Merge receipts posted since the stored watermark into ``target``; a repeat is a no-op."""
     stored, through = target.latest()
-    fresh = receipts if through is None else receipts.where(_posted_micros() >= F.lit(through))
+    # Column against a folded literal: the scan can skip row groups posted before the watermark.
+    fresh = receipts if through is None else receipts.where(F.col("posted_ts") >= F.timestamp_micros(F.lit(through)))
     top = fresh.agg(F.max(_posted_micros()).alias("m")).first()["m"]
     if top is None:
         return stored
@@ -175,7 +176,8 @@ def _apply_increment(target, receipts: DataFrame, build_state, merge_state) -> D
 
 def load_state(target, receipts: DataFrame, before_micros: int, build_state) -> DataFrame:
     """Initial load: the state of receipts posted before ``before_micros``."""
-    return target.commit(build_state(receipts.where(_posted_micros() < F.lit(before_micros))), before_micros)
+    before = F.timestamp_micros(F.lit(before_micros))
+    return target.commit(build_state(receipts.where(F.col("posted_ts") < before)), before_micros)
 
 
 def household_summary_state(batches: DataFrame):
