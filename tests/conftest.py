@@ -13,7 +13,7 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="donorlens-tests-")
-    session = build_session(master="local[4]", shuffle_partitions=8, checkpoint_dir=f"{scratch}/checkpoints")
+    session = build_session(master="local[*]", shuffle_partitions=8, checkpoint_dir=f"{scratch}/checkpoints")
     yield session
     session.stop()
 
