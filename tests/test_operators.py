@@ -377,3 +377,19 @@ def test_flatten_json_normalize_and_sort_rows(spark):
         flatten_json(bad, "classification_report", report_schema(["0", "1"])).collect()
     ordered = sort_rows(spark.createDataFrame([(3,), (1,), (2,)], "v int"), [F.col("v").desc()]).collect()
     assert sorted((r["position"], r["v"]) for r in ordered) == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_rounded_percent_matches_decimal_half_up_on_many_pairs(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(19)
+    pairs = [(rnd.randint(-10**6, 10**6), rnd.choice([1, 3, 7, 8, 16, 4096, rnd.randint(1, 10**7)])) for _ in range(400)]
+    pairs += [(1, 800), (3, 800), (-1, 800), (5, 0)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = {(r["n"], r["d"]): r["p"] for r in df.select("n", "d", rounded_percent("n", "d").alias("p")).collect()}
+    for n, d in pairs:
+        if d == 0:
+            assert got[(n, d)] is None
+            continue
+        exact = (Decimal(100) * Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got[(n, d)] == exact, (n, d, got[(n, d)], exact)
