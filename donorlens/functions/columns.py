@@ -53,7 +53,7 @@ def rounded_percent(numerator: str | Column, denominator: str | Column, scale: i
 def strip_blanks(col: str | Column) -> Column:
     """Remove leading and trailing white space (any Unicode white space)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\s\p{Z}\x1c-\x1f]+|[\s\p{Z}\x1c-\x1f]+$", "")
+    return F.regexp_replace(c, r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$", "")
 
 
 def row_hash_unit(seed: int, *parts: str | Column) -> Column:

@@ -280,3 +280,23 @@ def test_no_deceased_rows_is_an_error(spark, small_table):
 def test_path_helpers(spark):
     folder = _scratch()
     assert not path_exists(spark, f"{folder}/nothing")
+
+
+def test_upload_parsing_matches_a_plain_reference_on_random_lines(spark):
+    import random
+    import re
+
+    # made-up upload lines drawn from digits, dots, letters and assorted white space
+    rnd = random.Random(23)
+    alphabet = ["0", "0", "1", "7", "9", ".", ".0", " ", "\t", " ", "\x85", "a", "N", "-", ","]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(600)]
+    lines += ["9223372036854775807", "9223372036854775808", " 12.000 ", "12.", ".0"]
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(lines)], "upload_id long, line_no int, family_ref string")
+    got = {r["line_no"]: r["family_id"] for r in prospects.classify_upload_lines(df).collect()}
+    for i, line in enumerate(lines):
+        text = line.strip()
+        expected = None
+        if re.fullmatch(r"[0-9]+(\.0+)?", text, flags=re.ASCII):
+            value = int(text.split(".")[0])
+            expected = value if value < 2**63 else None
+        assert got[i] == expected, (line, got[i], expected)
