@@ -7,13 +7,23 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.operators import stats
+from donorlens.functions.columns import utc_micros_literal
+from donorlens.operators import sampling, stats
+from donorlens.operators.encode import dummy_name, one_hot, sorted_categories
+from donorlens.operators.impute import impute_iterative
+from donorlens.operators.ordering import split_first_rest
+from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
 from donorlens.plans import attrition, extract, flags, model, modelling, prospects, receipts
-from donorlens.sources.storage import replace_table, run_folder
-from donorlens.sources.tables import CrmTables
+from donorlens.plans.modelling import NUMERIC_FEATURES
+from donorlens.sources.csv_io import scan_csv, write_csv
+from donorlens.sources.shards import write_missing_shards
+from donorlens.sources.storage import IncrementalState, append_table, checkpoint_root, replace_table, run_folder
+from donorlens.sources.tables import CRM_TABLES, CrmTables
 
 
 def _extract_inputs(t: CrmTables) -> dict[str, DataFrame]:
@@ -72,8 +82,6 @@ def bequest_history(spark: SparkSession, base: str) -> DataFrame:
 
 def donor_extract(spark: SparkSession, base: str, export_quartile: int = 1) -> DataFrame:
     """Replace the stored extract table, export one quartile as CSV, return the stored table."""
-    from donorlens.sources.csv_io import write_csv
-
     t = CrmTables(spark, base)
     folder = run_folder(spark, "donor_extract")
     # Stored partitioned by quartile, so exporting one quartile reads only that partition.
@@ -179,8 +187,6 @@ def mark_future_bequestors(spark: SparkSession, base: str) -> DataFrame:
 
 def prospect_list(spark: SparkSession, base: str) -> DataFrame:
     """The prospect list, exported as CSV with a header; returns the exported rows."""
-    from donorlens.sources.csv_io import write_csv
-
     folder = run_folder(spark, "prospect_list")
     rows = replace_table(
         prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base)), f"{folder}/prospects"
@@ -302,9 +308,6 @@ def first_last_gift_per_account(spark: SparkSession, base: str) -> DataFrame:
 
 def gift_summary_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Load receipts posted before the cutoff, merge the rest, merge them again (a no-op)."""
-    from donorlens.functions.columns import utc_micros_literal
-    from donorlens.sources.storage import IncrementalState
-
     t = CrmTables(spark, base)
     target = IncrementalState(spark, f"{run_folder(spark, 'gift_summary_upsert')}/household_summary")
     receipts.load_state(
@@ -317,9 +320,6 @@ def gift_summary_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def bequest_history_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Load bequests posted before the cutoff, merge the rest, merge them again (a no-op)."""
-    from donorlens.functions.columns import utc_micros_literal
-    from donorlens.sources.storage import IncrementalState
-
     t = CrmTables(spark, base)
     target = IncrementalState(spark, f"{run_folder(spark, 'bequest_history_upsert')}/bequest_history")
     build = receipts.bequest_history_state(t.receipt_batches, t.campaign_sources)
@@ -369,8 +369,6 @@ def late_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose ids point to no parent row, per reference."""
-    from functools import reduce
-
     t = CrmTables(spark, base)
     parts = [
         receipts.orphan_count(t.table(table), column, t.table(parent), parent_column, name)
@@ -381,10 +379,6 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, base: str) -> DataFrame:
     """Row and column counts of every CRM table."""
-    from functools import reduce
-
-    from donorlens.sources.tables import CRM_TABLES
-
     t = CrmTables(spark, base)
     return reduce(DataFrame.unionByName, [stats.table_shape(t.table(name), name) for name in CRM_TABLES])
 
@@ -394,8 +388,6 @@ def table_shapes(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Export postal addresses as CSV with a header and read them back with the table's schema."""
-    from donorlens.sources.csv_io import scan_csv, write_csv
-
     addresses = CrmTables(spark, base).postal_addresses
     path = write_csv(addresses, f"{run_folder(spark, 'csv_export_roundtrip')}/postal_addresses")
     return scan_csv(spark, path, schema=addresses.schema)
@@ -407,8 +399,6 @@ def extract_quartile_shards(spark: SparkSession, base: str, folder: str | None =
     Shards already complete in ``folder`` are kept; only missing ones are
     written, so a rerun after a stop completes the set without duplicates.
     """
-    from donorlens.sources.shards import write_missing_shards
-
     t = CrmTables(spark, base)
     folder = folder or f"{run_folder(spark, 'extract_quartile_shards')}/extract"
     write_missing_shards(extract.donor_extract(**_extract_inputs(t)), folder, "quartile", range(1, 5))
@@ -422,9 +412,6 @@ def extract_quartile_shards(spark: SparkSession, base: str, folder: str | None =
 
 def split_export_halves(spark: SparkSession, base: str) -> DataFrame:
     """Split the modelling table, ordered by family, into two halves written as CSV with headers."""
-    from donorlens.operators.ordering import split_first_rest
-    from donorlens.sources.csv_io import write_csv
-
     table = build_modelling_table(spark, base)
     folder = run_folder(spark, "split_export_halves")
     halves = replace_table(split_first_rest(table, [F.col("family_id")], "half"), f"{folder}/halves")
@@ -436,8 +423,6 @@ def split_export_halves(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _region_categories(spark: SparkSession, base: str) -> list[str]:
-    from donorlens.operators.encode import sorted_categories
-
     return sorted_categories(CrmTables(spark, base).region_lookup, "region_code")
 
 
@@ -461,9 +446,6 @@ def impute_birth_year_iterative(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_features_iterative(spark: SparkSession, base: str) -> DataFrame:
     """Chained equations over the nine numeric modelling columns at once."""
-    from donorlens.operators.impute import impute_iterative
-    from donorlens.plans.modelling import NUMERIC_FEATURES
-
     table = stored_modelling_table(spark, base, "impute_features_iterative")
     filled = impute_iterative(table, list(NUMERIC_FEATURES))
     return filled.select("family_id", *NUMERIC_FEATURES)
@@ -471,8 +453,6 @@ def impute_features_iterative(spark: SparkSession, base: str) -> DataFrame:
 
 def one_hot_regions(spark: SparkSession, base: str) -> DataFrame:
     """Region dummy columns of the modelling table, the first lookup region dropped."""
-    from donorlens.operators.encode import dummy_name, one_hot
-
     categories = _region_categories(spark, base)
     encoded = one_hot(build_modelling_table(spark, base), "region_code", categories)
     return encoded.select("family_id", *[dummy_name("region_code", c) for c in categories[1:]])
@@ -492,28 +472,22 @@ def _deceased_vectors(spark: SparkSession, base: str, job: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """The deceased cohort dealt into three shuffled folds, stratified by bequest label."""
-    from donorlens.operators.sampling import stratified_folds as folds
-
     dead = build_modelling_table(spark, base).where(F.col("death_flag") == 1)
-    return folds(dead.select("family_id", "bequest_received"), "bequest_received", "family_id", 3, 42)
+    return sampling.stratified_folds(dead.select("family_id", "bequest_received"), "bequest_received", "family_id", 3, 42)
 
 
 def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
     """The deceased cohort's feature vectors oversampled with exact-neighbour SMOTE."""
-    from donorlens.operators.sampling import smote
-
     dead = _deceased_vectors(spark, base, "smote_oversample")
-    return smote(dead, "features", "bequest_received", "family_id", 5, 42, method="exact").select(
+    return sampling.smote(dead, "features", "bequest_received", "family_id", 5, 42, method="exact").select(
         "family_id", "synthetic", "bequest_received", "features"
     )
 
 
 def approx_smote_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """SMOTE oversampling with neighbours from approximate (random-projection) search."""
-    from donorlens.operators.sampling import smote
-
     dead = _deceased_vectors(spark, base, "approx_smote_neighbours")
-    return smote(dead, "features", "bequest_received", "family_id", 5, 42, method="approximate").select(
+    return sampling.smote(dead, "features", "bequest_received", "family_id", 5, 42, method="approximate").select(
         "family_id", "synthetic", "bequest_received", "features"
     )
 
@@ -532,8 +506,6 @@ def run_bequest_model(
     folder under the checkpoint root, so a rerun adds rows).  Returns this
     run's rows.
     """
-    from donorlens.sources.storage import append_table, checkpoint_root
-
     tables = tables or f"{checkpoint_root(spark)}/donorlens-tables/bequest_model"
     table = stored_modelling_table(spark, base, "bequest_model")
     runs = model.run_bequest_model(
@@ -580,8 +552,6 @@ def flatten_feature_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def predicted_id_export(spark: SparkSession, base: str) -> DataFrame:
     """Distinct living households predicted positive by any imputer, exported as CSV."""
-    from donorlens.sources.csv_io import write_csv
-
     living = score_living_donors(spark, base)
     ids = living.where(F.col("y_pred") == 1).select("family_id").distinct()
     folder = run_folder(spark, "predicted_id_export")
@@ -596,8 +566,6 @@ def flatten_model_report(spark: SparkSession, base: str) -> DataFrame:
     Column names join the report's keys with dots and then have spaces
     replaced by underscores (``macro_avg.recall``).
     """
-    from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
-
     # The report carries the same pooled accuracy as the results row.
     results = model_results(spark, base).drop("feature_importance", "accuracy")
     return normalize_columns(flatten_json(results, "classification_report", report_schema(["0", "1"])))
