@@ -300,3 +300,22 @@ def test_upload_parsing_matches_a_plain_reference_on_random_lines(spark):
             value = int(text.split(".")[0])
             expected = value if value < 2**63 else None
         assert got[i] == expected, (line, got[i], expected)
+
+
+def test_interrupted_versions_are_ignored(spark):
+    from donorlens.sources.storage import VersionedTable
+
+    root = f"{_scratch()}/table"
+    table = VersionedTable(spark, root)
+    table.commit(spark.range(3))
+    # a stopped write: files of version 1 without the commit marker
+    spark.range(100).write.parquet(f"{root}/v=1")
+    os.remove(os.path.join(root, "v=1", "_SUCCESS"))
+    assert table.versions() == [0] and table.read().count() == 3
+    assert table.commit(spark.range(5)).count() == 5 and table.versions() == [0, 1]
+
+    state = IncrementalState(spark, f"{_scratch()}/state")
+    state.commit(spark.range(2), 10)
+    spark.range(7).write.parquet(f"{state.root}/v=1/state")  # state written, watermark never committed
+    stored, through = state.latest()
+    assert stored.count() == 2 and through == 10
