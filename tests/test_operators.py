@@ -393,3 +393,18 @@ def test_rounded_percent_matches_decimal_half_up_on_many_pairs(spark):
             continue
         exact = (Decimal(100) * Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[(n, d)] == exact, (n, d, got[(n, d)], exact)
+
+
+def test_neighbour_search_with_a_third_of_points_identical(spark):
+    rnd = np.random.default_rng(9)
+    data = rnd.normal(size=(90, 3)).round(3)
+    data[:30] = data[0]  # a hot point: a third of all rows share one feature vector
+    pts = spark.createDataFrame([(i, data[i].tolist()) for i in range(90)], "id long, feat array<double>")
+    expected = _brute_knn(data, 5)
+    exact = exact_neighbours(pts, 5, block_rows=16).toPandas()
+    for qid, grp in exact.groupby("qid"):
+        assert grp.sort_values("j")["nid"].tolist() == expected[qid]
+    approx = approximate_neighbours(pts, 5, projections=3, window=8).toPandas()
+    assert approx.groupby("qid").size().eq(5).all() and approx["qid"].nunique() == 90
+    hot = approx[approx["qid"] < 30]
+    assert (hot["dist"] == 0).all()
