@@ -319,3 +319,33 @@ def test_interrupted_versions_are_ignored(spark):
     spark.range(7).write.parquet(f"{state.root}/v=1/state")  # state written, watermark never committed
     stored, through = state.latest()
     assert stored.count() == 2 and through == 10
+
+
+def test_receipt_validation_reasons_in_order(spark):
+    from decimal import Decimal
+
+    profiles = spark.createDataFrame([(1,), (2,)], "account_id long")
+    batches = spark.createDataFrame([(10,)], "batch_id long")
+    sources = spark.createDataFrame([(5,)], "source_id long")
+    posted = datetime(2020, 1, 1, tzinfo=UTC)
+    rows = [
+        (100, 1, 1, 10, 5, "PAYMENT", Decimal("1.00"), None, date(2020, 1, 1), posted, None),  # valid
+        (100, 1, 1, 10, 5, "PAYMENT", Decimal("1.00"), None, date(2020, 1, 1), posted, None),  # repeated delivery
+        (101, None, None, 99, 99, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+        (102, 7, None, 99, 99, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+        (103, 2, None, 99, 99, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+        (104, 2, 2, 99, 99, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+        (105, 2, 2, 10, 99, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+        (106, 2, 2, 10, 5, "PAYMENT", Decimal("1.00"), None, None, posted, None),
+    ]
+    df = spark.createDataFrame(rows, RECEIPT_SCHEMA)
+    got = {r["txn_id"]: (r["copies"], r["reason"]) for r in receipts.receipt_validation(df, profiles, batches, sources).collect()}
+    assert got == {
+        100: (2, None),
+        101: (1, "no_account"),
+        102: (1, "unknown_account"),
+        103: (1, "no_family"),
+        104: (1, "unknown_batch"),
+        105: (1, "unknown_source"),
+        106: (1, "no_gift_date"),
+    }
