@@ -349,3 +349,22 @@ def test_receipt_validation_reasons_in_order(spark):
         105: (1, "unknown_source"),
         106: (1, "no_gift_date"),
     }
+
+
+def test_annual_attrition_golden(spark):
+    from donorlens.plans import attrition
+
+    added = [date(2000, 3, 1), date(2000, 5, 1), date(2002, 1, 1), None, date(2003, 1, 1)]
+    profiles = spark.createDataFrame([(i, d) for i, d in enumerate(added)], "account_id long, account_added_date date")
+    deaths = spark.createDataFrame(
+        [(2000, 1), (2001, 1), (2003, 4), (None, 9)], "year_deceased int, deceased_count long"
+    )
+    got = {r["year_created"]: r for r in attrition.annual_attrition(profiles, deaths).collect()}
+    assert set(got) == {2000, 2002, 2003, None}
+    r = got[2000]
+    assert (r["active_count"], r["deceased_count"], r["cumulative_deceased_count"], float(r["percentage"])) == (2, 1, 1, 50.0)
+    assert got[2002]["active_count"] is None and got[2002]["percentage"] is None
+    assert got[None]["deceased_count"] is None
+    # 2003: 4 dated accounts so far (the undated one does not count), 6 deaths so far, 4 this year
+    r = got[2003]
+    assert (r["active_count"], r["cumulative_deceased_count"], float(r["percentage"])) == (2, 6, 200.0)
