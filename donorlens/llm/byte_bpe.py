@@ -26,7 +26,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Entries of each cache, about 150 bytes apiece.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 250_000
 
 
 def read_ranks(lines: list[bytes]) -> list[bytes]:
