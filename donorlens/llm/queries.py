@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import byte_bpe, language_id, source_mix, warc
+from donorlens.llm import byte_bpe, jaccard_join, language_id, repeated_text, source_mix, warc
 from donorlens.sources.storage import run_folder
 
 
@@ -59,3 +59,18 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("payload").isNull(), F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         "record_type", "refers_to", "url",
     )
+
+
+def document_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: each document's group by its smallest id."""
+    return jaccard_join.link_documents(_table(spark, base_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeats(_table(spark, base_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id", (F.length("kept").cast("long") + length).alias("n_bytes"), length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
