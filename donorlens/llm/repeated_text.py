@@ -90,23 +90,40 @@ def _first_of_each(rank: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np
     return first
 
 
-_RANKED = "core long, rank long, id long, start long, end long"
+_RANKED = "core long, rank long, id long, start int, end int"
 
 
-def _ranked(core, rank, owner, start, end) -> pa.RecordBatch:
-    """Rows to be sorted by Spark; those that repeat an earlier row here have no rank any more."""
+def _ranked(rank, owner, start, end, core=None) -> pa.RecordBatch:
+    """Rows to be sorted by Spark.
+
+    Rows that repeat an earlier one in the same batch need no sorting; they
+    are joined to spans without a rank, each with a core of its own.  Without
+    ``core`` the rank is in that column.
+    """
     first = _first_of_each(rank, owner, start)
     s, e, o = merge_spans(start[~first], end[~first], owner[~first])
     own = mix(o.astype(np.uint64) << np.uint64(24) ^ s.astype(np.uint64))
+    known = np.arange(first.sum() + len(s)) >= first.sum()
+    ranks = np.zeros(len(known), np.int64)
+    if core is not None:
+        ranks[~known] = rank[first].view(np.int64)
     columns = [
-        pa.array(np.concatenate((core[first], own)).view(np.int64)),
-        pa.array(np.concatenate((rank[first], own)).view(np.int64), mask=np.arange(first.sum() + len(s)) >= first.sum()),
-        pa.array(np.concatenate((owner[first], o))), pa.array(np.concatenate((start[first], s))),
-        pa.array(np.concatenate((end[first], e))),
+        pa.array(np.concatenate(((rank if core is None else core)[first], own)).view(np.int64)),
+        pa.array(ranks, mask=known), pa.array(np.concatenate((owner[first], o))),
+        pa.array(np.concatenate((start[first], s)), pa.int32()), pa.array(np.concatenate((end[first], e)), pa.int32()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["core", "rank", "id", "start", "end"])
 
 
+def _span_arrays(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and ends of each row's spans (null: none)."""
+    column = column.fill_null([])
+    ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+    start, end = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in column.flatten().flatten())
+    for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
+        yield start[a:b], end[a:b]
+
+
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, owners = [], []
@@ -116,20 +133,20 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if found:
             core, rank, start, end = (np.concatenate(c) for c in zip(*found, strict=True))
             # Ranks are kept to 40 bits for the core; a chance meeting only costs a comparison.
-            yield _ranked(core >> np.uint64(24), rank, np.concatenate(owners), start, end)
+            yield _ranked(rank, np.concatenate(owners), start, end, core >> np.uint64(24))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ranks, owners, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-            running = RunningHash(text.as_py())
-            for span in spans.as_py():
-                ranks.append(running.windows(LENGTH, span["start"], span["end"] - LENGTH + 1))
-                starts.append(np.arange(span["start"], span["end"] - LENGTH + 1))
-            owners.append(np.full(sum(map(len, ranks)) - sum(map(len, owners)), key, np.int64))
-        rank, start = np.concatenate(ranks), np.concatenate(starts)
-        yield _ranked(rank, rank, np.concatenate(owners), start, start + LENGTH)
+        for key, text, (start, end) in zip(batch.column(0).to_pylist(), batch.column(1), _span_arrays(batch.column(2)), strict=True):
+            counts = end - start - LENGTH + 1
+            at = np.arange(counts.sum()) + np.repeat(start - np.cumsum(counts) + counts, counts)
+            ranks.append(RunningHash(text.as_py()).spans(at, at + LENGTH))
+            starts.append(at)
+            owners.append(np.full(len(at), key, np.int64))
+        start = np.concatenate(starts)
+        yield _ranked(np.concatenate(ranks), np.concatenate(owners), start, start + LENGTH)
 
 
 def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -144,14 +161,12 @@ def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
 def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+        for text, (start, end) in zip(batch.column(1), _span_arrays(batch.column(2)), strict=True):
             data, at, parts = text.as_py() or b"", 0, []
-            found = spans.as_py() or []
-            if whole_characters:
-                for span in found:
-                    span["start"], span["end"] = _whole_characters(data, span["start"], span["end"])
-            start, end, _ = merge_spans(*(np.array([s[k] for s in found], np.int64) for k in ("start", "end")))
+            start, end, _ = merge_spans(start, end)
             pairs = list(zip(start.tolist(), end.tolist(), strict=True))
+            if whole_characters:
+                pairs = [_whole_characters(data, s, e) for s, e in pairs]
             for s, e in pairs:
                 parts.append(data[at:s])
                 at = e
@@ -190,7 +205,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
         .where("repeat or several").select("id", "start", "end", "repeat").checkpoint()
     )
     left_over = rows.join(_by_document(ranked.where("not repeat")), "id").mapInArrow(_windows, _RANKED)
-    by_rank = Window.partitionBy("rank", "core").orderBy("id", "start")
+    by_rank = Window.partitionBy("core").orderBy("id", "start")
     windows = left_over.withColumn("place", F.row_number().over(by_rank)).where("rank is null or place > 1")
     repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end"))
     return (

@@ -55,7 +55,8 @@ def test_kept_bytes_equal_brute_force(spark, texts):
 
 def test_whole_characters(spark):
     """Two made-up texts that share bytes from the middle of a character on."""
-    rows = [(1, "é" + "x" * 120 + "é"), (2, "\u0169" + "x" * 120 + "\u00e8")]
+    body = " ".join(map(str, range(60)))
+    rows = [(1, "é" + body + "é"), (2, "\u0169" + body + "\u00e8")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeats(df, whole_characters=True).collect()}
     assert kept == {1: rows[0][1].encode(), 2: b""}
