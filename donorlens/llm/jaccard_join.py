@@ -147,7 +147,18 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     members = buckets.select("id").distinct()
     sets = rows.join(members, "id", "left_semi").mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
 
-    links = same.checkpoint()
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that link, each compared once."""
+        with_src = pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
+        with_both = with_src.join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
+        return with_both.select("src", "dst", "a", "b").mapInArrow(_similar, "src long, dst long").checkpoint()
+
+    # Most members of a group link with the smallest id that they share a signature with.
+    smallest = F.min("id").over(Window.partitionBy("sign"))
+    first_pairs = (
+        buckets.withColumn("src", smallest).groupBy(F.col("id").alias("dst")).agg(F.min("src").alias("src")).where("src < dst")
+    )
+    links = same.unionByName(linked(first_pairs))
     hubs = FIRST_HUBS
     while True:
         parts = connected_components(links, "src", "dst")
@@ -167,12 +178,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             open_.join(hub, "sign").where("part != hub_part and place > hub_place")
             .select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
         )
-        compared = (
-            pairs.join(sets.withColumnRenamed("id", "src").withColumnRenamed("shingles", "a"), "src")
-            .join(sets.withColumnRenamed("id", "dst").withColumnRenamed("shingles", "b"), "dst")
-            .select("src", "dst", "a", "b").mapInArrow(_similar, "src long, dst long").checkpoint()
-        )
-        links = links.unionByName(compared)
+        links = links.unionByName(linked(pairs))
         # Hubs have now met every other member of their buckets.
         buckets = open_.where(F.col("place") > hubs).select("sign", "id")
         hubs *= 4
