@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import byte_bpe, jaccard_join, language_id, repeated_text, source_mix, warc
+from donorlens.llm import (
+    byte_bpe,
+    digests,
+    importance_sampling,
+    jaccard_join,
+    language_id,
+    repeated_text,
+    source_mix,
+    warc,
+)
 from donorlens.sources.storage import run_folder
 
 
@@ -74,3 +83,26 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", (F.length("kept").cast("long") + length).alias("n_bytes"), length.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance weight of every document and whether the sample takes it.
+
+    Labelled good documents are the target, but for a quarter that is held
+    out.  The sample is as large a share of all documents as good ones are of
+    the labelled.
+    """
+    labels = _table(spark, base_dir, "labels").select("doc_id", F.col("quality") == 1)
+    labels = labels.toDF("doc_id", "good")
+    held_out = _bucket(F.col("doc_id"), 4) == 2
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text")
+    marked = documents.join(labels.where("good").distinct(), "doc_id", "left").withColumn("target", F.col("good") & ~held_out)
+    ratios = importance_sampling.fit(marked, "target")
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
+    return importance_sampling.resample(documents, ratios, share).withColumn("held_out", held_out)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    documents = _table(spark, base_dir, "documents")
+    return digests.compare_with_edits(documents, digests.fit_rarity(documents))
