@@ -15,6 +15,7 @@ from donorlens.llm import (
     language_id,
     repeated_text,
     source_mix,
+    topk_search,
     warc,
 )
 from donorlens.sources.storage import run_folder
@@ -106,3 +107,12 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     documents = _table(spark, base_dir, "documents")
     return digests.compare_with_edits(documents, digests.fit_rarity(documents))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, by inner product of scaled components."""
+    embeddings = _table(spark, base_dir, "embeddings").where(topk_search.usable(F.col("embedding")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return topk_search.search(
+        embeddings.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, 5
+    )
