@@ -13,6 +13,7 @@ from donorlens.llm import (
     importance_sampling,
     jaccard_join,
     language_id,
+    neural_lm,
     repeated_text,
     source_mix,
     topk_search,
@@ -116,3 +117,11 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return topk_search.search(
         embeddings.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, 5
     )
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document by the language model and by word counts."""
+    held_out = _bucket(F.col("doc_id"), 10) == 0
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scored = neural_lm.score(documents, "training")
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
