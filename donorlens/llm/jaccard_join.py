@@ -5,7 +5,8 @@ size.  In each band the shingle domain is split into partitions by hash, and
 a signature is the content of one partition.  Two sets that are similar enough
 differ in fewer partitions than either fills, so they share a signature, and
 the smallest few signatures of each set are enough to find one.  Candidates
-are then compared exactly.
+whose shingles are spread too differently over a few buckets can't be similar;
+the others are compared exactly.
 
 Groups of near copies share most signatures.  Comparing all members with each
 other is avoided by comparing them with a few members first and joining those
@@ -73,18 +74,42 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _spread(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of a power of two of buckets, two to four on average."""
+    buckets = 1 << max(0, len(shingles).bit_length() - 2)
+    return np.minimum(np.bincount((shingles % np.uint64(buckets)).astype(int), minlength=buckets), 255).astype(np.uint8)
+
+
+def _may_be_similar(a: bytes, size_a: int, b: bytes, size_b: int) -> bool:
+    """False if the spreads alone show that the sets differ too much."""
+    x, y = (np.frombuffer(v, np.uint8).astype(np.int64) for v in (a, b))
+    buckets = min(len(x), len(y))
+    differ = np.abs(x.reshape(-1, buckets).sum(0) - y.reshape(-1, buckets).sum(0)).sum()
+    # Counts stop at 255; a set with so full a bucket is always compared.
+    return max(x.max(), y.max()) == 255 or (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (size_a + size_b)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, spreads = [], [], []
         for text in batch.column(1):
             shingles = word_shingles(text.as_py(), SHINGLE_WORDS)
             sizes.append(len(shingles))
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+            spreads.append(_spread(shingles).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())], ["id", "n_shingles", "set_key"]
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(spreads, pa.binary())],
+            ["id", "n_shingles", "set_key", "spread"],
         )
 
 
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = [_may_be_similar(*pair) for pair in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
+        mask = pa.array(keep, pa.bool_())
+        yield pa.RecordBatch.from_arrays([c.filter(mask) for c in batch.columns[:2]], ["src", "dst"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Signatures of each set that the task has not seen before."""
     seen: set[bytes] = set()
@@ -133,7 +158,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spark = df.sparkSession
     checkpoint_root(spark)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    described = rows.mapInArrow(_describe, "id long, n_shingles long, set_key binary").checkpoint()
+    described = rows.mapInArrow(_describe, "id long, n_shingles long, set_key binary, spread binary").checkpoint()
     copies = (
         described.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
@@ -144,14 +169,20 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     buckets = (
         rows.mapInArrow(_sign, "sign long, id long").withColumn("shared", shared).where("shared").drop("shared").checkpoint()
     )
-    members = buckets.select("id").distinct()
-    sets = rows.join(members, "id", "left_semi").mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
+
+    def with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
+        for end in ("src", "dst"):
+            columns = [F.col(name).alias(f"{name}_{end}") for name in names]
+            pairs = pairs.join(table.select(F.col("id").alias(end), *columns), end)
+        return pairs.select("src", "dst", *(f"{name}_{end}" for end in ("src", "dst") for name in names))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that link, each compared once."""
-        with_src = pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
-        with_both = with_src.join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
-        return with_both.select("src", "dst", "a", "b").mapInArrow(_similar, "src long, dst long").checkpoint()
+        spreads = with_both(pairs, described, "spread", "n_shingles")
+        left = spreads.mapInArrow(_plausible, "src long, dst long").checkpoint()
+        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        sets = rows.join(ids, "id", "left_semi").mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
+        return with_both(left, sets, "shingles").mapInArrow(_similar, "src long, dst long").checkpoint()
 
     # Most members of a group link with the smallest id that they share a signature with.
     smallest = F.min("id").over(Window.partitionBy("sign"))
@@ -183,6 +214,6 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         buckets = open_.where(F.col("place") > hubs).select("sign", "id")
         hubs *= 4
     return (
-        described.join(parts, "id", "left")
+        described.drop("set_key", "spread").join(parts, "id", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("part", "id").alias("component_id"))
     )

@@ -68,7 +68,10 @@ def test_similar_sets_share_a_signature():
         left = int(rng.integers(0, union - common + 1))
         items = rng.integers(0, 2**63, union).astype(np.uint64)
         a, b = items[: common + left], np.concatenate((items[:common], items[common + left :]))
-        assert np.intersect1d(jaccard_join.signatures(np.unique(a)), jaccard_join.signatures(np.unique(b))).size
+        a, b = np.unique(a), np.unique(b)
+        assert np.intersect1d(jaccard_join.signatures(a), jaccard_join.signatures(b)).size
+        spreads = [x for s in (a, b) for x in (jaccard_join._spread(s).tobytes(), len(s))]
+        assert jaccard_join._may_be_similar(*spreads)
 
 
 def test_empty_table(spark):
