@@ -21,8 +21,8 @@ from donorlens.operators.reshape import flatten_json, normalize_columns, report_
 from donorlens.plans import attrition, extract, flags, model, modelling, prospects, receipts
 from donorlens.plans.modelling import NUMERIC_FEATURES
 from donorlens.sources.csv_io import scan_csv, write_csv
-from donorlens.sources.shards import write_missing_shards
-from donorlens.sources.storage import IncrementalState, append_table, checkpoint_root, replace_table, run_folder
+from donorlens.sources.shards import complete_shards, write_missing_shards
+from donorlens.sources.storage import VersionedTable, append_table, list_children, replace_table, run_folder, table_folder
 from donorlens.sources.tables import CRM_TABLES, CrmTables
 
 
@@ -83,7 +83,7 @@ def bequest_history(spark: SparkSession, base: str) -> DataFrame:
 def donor_extract(spark: SparkSession, base: str, export_quartile: int = 1) -> DataFrame:
     """Replace the stored extract table, export one quartile as CSV, return the stored table."""
     t = CrmTables(spark, base)
-    folder = run_folder(spark, "donor_extract")
+    folder = table_folder(spark, base, "donor_extract")
     # Stored partitioned by quartile, so exporting one quartile reads only that partition.
     stored = replace_table(extract.donor_extract(**_extract_inputs(t)), f"{folder}/extract", partition_by=["quartile"])
     stored = stored.select(*extract.EXTRACT_COLUMNS)
@@ -224,6 +224,21 @@ def age_audit(spark: SparkSession, base: str) -> DataFrame:
     return prospects.age_audit(_predicted_ages(spark, base))
 
 
+def prospect_age_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted households aged up to 85 and 85 or more, as shares of all predicted ones."""
+    return prospects.age_groups(_predicted_ages(spark, base))
+
+
+def prospect_distributions(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram and density of prospects' age and years since their first and latest gift."""
+    return prospects.distributions(_prospects(spark, base).checkpoint())
+
+
+def prospect_list_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each uploaded prediction list added, dropped and kept against the one before."""
+    return prospects.list_changes(CrmTables(spark, base).prospect_uploads)
+
+
 def age_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Twenty equal-width bins of predicted households' ages."""
     # Read twice (bounds, then counts): pin the ages instead of re-running their plan.
@@ -268,6 +283,11 @@ def clean_flag_labels(spark: SparkSession, base: str) -> DataFrame:
     return flags.clean_flag_labels(engagement_flags(spark, base))
 
 
+def flag_concurrence_all_predicted(spark: SparkSession, base: str) -> DataFrame:
+    """``flag_concurrence`` with shares of all predicted accounts, flagged or not."""
+    return flags.flag_concurrence(engagement_flags_keep_unflagged(spark, base))
+
+
 # ---------------------------------------------------------------- receipts
 
 # Receipts loaded before this moment form the stored table of the incremental jobs.
@@ -284,14 +304,12 @@ def receipt_validation(spark: SparkSession, base: str) -> DataFrame:
     """Validate receipts; write valid rows once each to a clean table and failures to a quarantine."""
     t = CrmTables(spark, base)
     folder = run_folder(spark, "receipt_validation")
-    verdicts = replace_table(
-        receipts.receipt_validation(t.receipts, t.profiles, t.receipt_batches, t.campaign_sources),
-        f"{folder}/verdicts",
+    checked = replace_table(
+        receipts.checked_receipts(t.receipts, t.profiles, t.receipt_batches, t.campaign_sources), f"{folder}/checked"
     )
-    rows = receipts.dedup_receipts(t.receipts).join(verdicts.select("txn_id", "reason"), "txn_id", "inner")
-    replace_table(rows.where(rows.reason.isNull()).drop("reason"), f"{folder}/clean")
-    replace_table(rows.where(rows.reason.isNotNull()), f"{folder}/quarantine")
-    return verdicts
+    replace_table(checked.where("reason is null").drop("copies", "reason"), f"{folder}/clean")
+    replace_table(checked.where("reason is not null").drop("copies"), f"{folder}/quarantine")
+    return checked.select("txn_id", "copies", "reason")
 
 
 def household_summary_from_receipts(spark: SparkSession, base: str) -> DataFrame:
@@ -306,26 +324,31 @@ def first_last_gift_per_account(spark: SparkSession, base: str) -> DataFrame:
     return receipts.first_last_gift_per_account(t.receipts, t.receipt_batches)
 
 
+def _split_arrivals(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Receipts of the first load and those that arrived later."""
+    later = F.col("posted_ts") >= F.timestamp_micros(F.lit(utc_micros_literal(INCREMENT_CUTOFF_UTC)))
+    return rows.where(~later), rows.where(later)
+
+
 def gift_summary_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Load receipts posted before the cutoff, merge the rest, merge them again (a no-op)."""
     t = CrmTables(spark, base)
-    target = IncrementalState(spark, f"{run_folder(spark, 'gift_summary_upsert')}/household_summary")
-    receipts.load_state(
-        target, t.receipts, utc_micros_literal(INCREMENT_CUTOFF_UTC), receipts.household_summary_state(t.receipt_batches)
-    )
-    receipts.upsert_household_summary(target, t.receipts, t.receipt_batches)
-    state = receipts.upsert_household_summary(target, t.receipts, t.receipt_batches)
+    target = VersionedTable(spark, f"{run_folder(spark, 'gift_summary_upsert')}/household_summary")
+    loaded, arrived = _split_arrivals(t.receipts)
+    target.commit(receipts.household_summary_state(t.receipt_batches)(loaded))
+    receipts.upsert_household_summary(target, arrived, t.receipts, t.receipt_batches)
+    state = receipts.upsert_household_summary(target, arrived, t.receipts, t.receipt_batches)
     return receipts.finish_household_summary(state)
 
 
 def bequest_history_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Load bequests posted before the cutoff, merge the rest, merge them again (a no-op)."""
     t = CrmTables(spark, base)
-    target = IncrementalState(spark, f"{run_folder(spark, 'bequest_history_upsert')}/bequest_history")
-    build = receipts.bequest_history_state(t.receipt_batches, t.campaign_sources)
-    receipts.load_state(target, t.receipts, utc_micros_literal(INCREMENT_CUTOFF_UTC), build)
-    receipts.upsert_bequest_history(target, t.receipts, t.receipt_batches, t.campaign_sources)
-    state = receipts.upsert_bequest_history(target, t.receipts, t.receipt_batches, t.campaign_sources)
+    target = VersionedTable(spark, f"{run_folder(spark, 'bequest_history_upsert')}/bequest_history")
+    loaded, arrived = _split_arrivals(t.receipts)
+    target.commit(receipts.bequest_history_state(t.receipt_batches, t.campaign_sources)(loaded))
+    receipts.upsert_bequest_history(target, arrived, t.receipts, t.receipt_batches, t.campaign_sources)
+    state = receipts.upsert_bequest_history(target, arrived, t.receipts, t.receipt_batches, t.campaign_sources)
     return receipts.finish_bequest(state)
 
 
@@ -393,6 +416,14 @@ def csv_export_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return scan_csv(spark, path, schema=addresses.schema)
 
 
+def _open_shard_set(spark: SparkSession, root: str) -> str:
+    """The shard set that a stopped run left unfinished, else a new one."""
+    sets = sorted(int(name[4:]) for name in list_children(spark, root) if name.startswith("set-"))
+    if sets and len(complete_shards(spark, f"{root}/set-{sets[-1]}", "quartile", range(1, 5))) < 4:
+        return f"{root}/set-{sets[-1]}"
+    return f"{root}/set-{sets[-1] + 1 if sets else 1}"
+
+
 def extract_quartile_shards(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the extract once, partitioned by quartile, and report each shard read back.
 
@@ -400,7 +431,7 @@ def extract_quartile_shards(spark: SparkSession, base: str, folder: str | None =
     written, so a rerun after a stop completes the set without duplicates.
     """
     t = CrmTables(spark, base)
-    folder = folder or f"{run_folder(spark, 'extract_quartile_shards')}/extract"
+    folder = folder or _open_shard_set(spark, table_folder(spark, base, "extract_quartile_shards"))
     write_missing_shards(extract.donor_extract(**_extract_inputs(t)), folder, "quartile", range(1, 5))
     shards = spark.read.parquet(folder)
     return shards.groupBy("quartile").agg(
@@ -503,10 +534,10 @@ def run_bequest_model(
 
     Appends held-out predictions, scored living rows and one results row per
     imputer (results need both parts) to ``tables`` (by default a fixed
-    folder under the checkpoint root, so a rerun adds rows).  Returns this
+    folder for the database, so a rerun adds rows).  Returns this
     run's rows.
     """
-    tables = tables or f"{checkpoint_root(spark)}/donorlens-tables/bequest_model"
+    tables = tables or table_folder(spark, base, "bequest_model")
     table = stored_modelling_table(spark, base, "bequest_model")
     runs = model.run_bequest_model(
         table, _region_categories(spark, base), cross_validation=cross_validation, refit=refit
@@ -569,3 +600,22 @@ def flatten_model_report(spark: SparkSession, base: str) -> DataFrame:
     # The report carries the same pooled accuracy as the results row.
     results = model_results(spark, base).drop("feature_importance", "accuracy")
     return normalize_columns(flatten_json(results, "classification_report", report_schema(["0", "1"])))
+
+
+def imputer_metric_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Five quality metrics of each imputer's model, one per row."""
+    return model.compare_metrics(model_results(spark, base))
+
+
+def mailing_gain(spark: SparkSession, base: str) -> DataFrame:
+    """Bequestors reached when only the best-scored tenths of households are mailed."""
+    return model.mailing_gain(train_and_score(spark, base))
+
+
+def all_prospect_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Every household put forward by an uploaded list or by the present model, once each."""
+    uploaded = _predicted(spark, base).select("family_id", F.lit(True).alias("uploaded"), F.lit(False).alias("modelled"))
+    modelled = predicted_id_export(spark, base).select("family_id", F.lit(False).alias("uploaded"), F.lit(True).alias("modelled"))
+    return uploaded.unionByName(modelled).groupBy("family_id").agg(
+        F.bool_or("uploaded").alias("uploaded"), F.bool_or("modelled").alias("modelled")
+    )

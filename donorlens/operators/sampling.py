@@ -178,8 +178,12 @@ def smote(
     method: str = "exact",
     block_rows: int = 2048,
     window: int = 256,
+    minority: int = 1,
 ) -> DataFrame:
-    """Oversample the minority class with synthetic rows until both classes are equal.
+    """Oversample class ``minority`` with synthetic rows until both classes are equal.
+
+    Fewer than two rows of that class are an error; a class that is not the
+    smaller one stays as it is.
 
     Returns every input row (``synthetic`` false) plus synthetic minority rows
     ``x + u * (z - x)``, with ``z`` one of x's ``k`` nearest minority
@@ -192,15 +196,12 @@ def smote(
     originals = df.select(
         F.col(id_col), F.lit(False).alias("synthetic"), F.col(label), F.col(features)
     )
-    if len(counts) < 2:
-        return originals
-    minority = min(counts, key=lambda y: (counts[y], y))
-    majority = max(counts, key=lambda y: (counts[y], -y))
-    m, deficit = counts[minority], counts[majority] - counts[minority]
-    if deficit <= 0:
-        return originals
+    m = counts.get(minority, 0)
     if m < 2:
         raise ValueError("SMOTE needs at least two minority rows")
+    deficit = max((n for y, n in counts.items() if y != minority), default=0) - m
+    if deficit <= 0:
+        return originals
     k_eff = min(k, m - 1)
     points = base.where(F.col("y") == minority).select("id", "feat").checkpoint(eager=True)
     if method == "exact":

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from donorlens.operators.ordering import global_rank
+from donorlens.operators.ordering import running_sums
 
 DESCRIBE_STATS = ("mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -36,32 +36,28 @@ def exact_quantiles(
 
     Returns ``(group, p, quantile)``; groups without values are absent.
     """
-    values = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(group_col, value_col)
-    ranked, _ = global_rank(values, [F.col(group_col), F.col(value_col)], "_rank")
-    starts = ranked.groupBy(group_col).agg(F.min("_rank").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    prob_rows = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = starts.select(group_col, "_start", "_n", F.explode(prob_rows).alias("p")).select(
-        group_col,
-        "p",
-        "_start",
-        ((F.col("_n") - 1) * F.col("p")).alias("_pos"),
-    )
-    wanted = wanted.select(
-        group_col,
-        "p",
-        (F.col("_start") + F.floor("_pos")).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil("_pos")).cast("long").alias("_hi"),
-        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-    )
-    picks = ranked.select(F.col("_rank"), F.col(value_col).alias("_v"))
-    lo = picks.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picks.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
-    # ``wanted`` has two positions per (group, probability): bounded by the request, not the data.
-    joined = F.broadcast(wanted).join(lo, "_lo").join(hi, "_hi")
-    return joined.select(
-        group_col,
-        "p",
-        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
+    # Equal values are counted first, so a common one is a single row from here on.
+    values = (
+        long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col))
+        .groupBy(F.col(group_col).alias("_group"), F.col(value_col).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    summed = running_sums(values, [F.col("_group"), F.col("_value")], ["_n"], "_through").checkpoint()
+    summed = summed.withColumnRenamed("_through_n", "_through")
+    groups = summed.groupBy(F.col("_group").alias(group_col)).agg(
+        F.min(F.col("_through") - F.col("_n")).alias("_start"), F.sum("_n").alias("_total")
+    )
+    wanted = groups.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumn(
+        "_place", (F.col("_total") - 1) * F.col("p")
+    )
+    # ``wanted`` has one row per group and probability: bounded by the request, not the data.
+    place = F.col("_start") + F.floor("_place")
+    near = (F.col("_through") > place) & (F.col("_through") - F.col("_n") <= F.col("_start") + F.ceil("_place"))
+    return (
+        summed.join(F.broadcast(wanted), (F.col("_group") == F.col(group_col)) & near)
+        .groupBy(group_col, "p")
+        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.first(F.col("_place") - F.floor("_place")).alias("_part"))
+        .select(group_col, "p", (F.col("_low") + F.col("_part") * (F.col("_high") - F.col("_low"))).alias("quantile"))
     )
 
 
@@ -175,15 +171,15 @@ def histogram(df: DataFrame, value_col: str, bins: int = 20) -> DataFrame:
     lo, hi = float(stats_row["lo"]), float(stats_row["hi"])
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
     v = F.col(value_col).cast("double")
-    index = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    # Multiplied before dividing, so that whole numbers on an edge fall into the upper bin.
+    index = F.least(F.floor((v - F.lit(lo)) * bins / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
     counts = df.where(v.isNotNull()).groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(
         "bin",
-        (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(hi - lo) / bins).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(hi - lo) / bins).alias("upper"),
         F.coalesce("_c", F.lit(0)).cast("long").alias("count"),
     )
 

@@ -170,9 +170,7 @@ def account_profiles(profiles: DataFrame, mailable: DataFrame, published: DataFr
     drop out with the inner join to the heads.
     """
     members = profiles.join(mailable.select("account_id"), "account_id", "left_semi")
-    heads = profiles.where(
-        (F.col("account_id") == F.col("family_id")) & (F.col("account_class_code") == INDIVIDUAL_CLASS)
-    ).select(
+    heads = profiles.where(F.col("account_class_code") == INDIVIDUAL_CLASS).select(
         F.col("account_id").alias("family_id"),
         F.col("organization").alias("head_organization"),
         F.col("account_class_code").alias("head_class"),
@@ -224,11 +222,7 @@ def _order_key(*value_cols: str) -> F.Column:
 
 
 def bequest_state(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mergeable per-key bequest state: min/max dates and years, earliest and latest rows.
-
-    Every field merges with ``least``/``greatest``, so the incremental job
-    combines a stored state with the state of new receipts.
-    """
+    """Per-key bequest state: min/max dates and years, earliest and latest rows."""
     key = _order_key("net_amount")
     return rows.groupBy(*keys).agg(
         F.min("batch_date").alias("first_bequest_date"),
@@ -382,7 +376,7 @@ SELECT m.account_id, m.family_id, m.name_first AS first_name, m.name_middle AS m
        coalesce(pub.p_addr, h.household_address_line) AS household_address_line,
        m.do_not_contact
 FROM profiles m
-JOIN profiles h ON h.account_id = m.family_id AND h.account_id = h.family_id
+JOIN profiles h ON h.account_id = m.family_id
                 AND h.account_class_code = 'INDIVIDUAL'
 LEFT JOIN pub ON pub.family_id = m.family_id
 WHERE EXISTS (SELECT 1 FROM mailable a WHERE a.account_id = m.account_id)

@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from donorlens.operators import impute as imputers
 from donorlens.operators import metrics, sampling
 from donorlens.operators.encode import assemble_array, dummy_name, one_hot
+from donorlens.operators.ordering import ntile
 from donorlens.plans.modelling import NUMERIC_FEATURES
 
 LABEL = "bequest_received"
@@ -355,3 +356,35 @@ def flatten_feature_ranking(results: DataFrame, width: int = RANKED_WIDTH) -> Da
         cols.append(F.when(ok, F.col("fi.Feature")[i - 1]).alias(f"feature_{i}"))
         cols.append(F.when(ok, F.col("fi.Importance")[i - 1]).cast("double").alias(f"feature_{i}_score"))
     return parsed.select("imputer", *cols)
+
+
+REPORTED = ("precision", "recall", "f1-score")
+
+
+def compare_metrics(results: DataFrame) -> DataFrame:
+    """``(imputer, metric, value)``: accuracy, precision-recall area and class 1's report figures."""
+    figures = [F.get_json_object("classification_report", f"$['1']['{m}']").cast("double").alias(f"1.{m}") for m in REPORTED]
+    wide = results.select("imputer", "accuracy", "auc_pr", *figures)
+    return wide.unpivot(["imputer"], [F.col(f"`{name}`") for name in wide.columns[1:]], "metric", "value")
+
+
+def mailing_gain(held_out: DataFrame, groups: int = 10) -> DataFrame:
+    """Per imputer, households cut into ``groups`` by score, and the bequestors that each adds."""
+    cut = [
+        ntile(held_out.where(F.col("imputer") == r["imputer"]), [F.desc("probability"), F.col("family_id")], groups, "decile")
+        for r in held_out.select("imputer").distinct().collect()
+    ]
+    counted = union_all(cut).groupBy("imputer", "decile").agg(
+        F.count(F.lit(1)).alias("households"), F.sum("y_true").cast("long").alias("bequestors")
+    )
+    # At most ``groups`` rows per imputer from here on.
+    whole = Window.partitionBy("imputer")
+    so_far = whole.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    all_households, all_bequestors = F.sum("households").over(whole), F.sum("bequestors").over(whole)
+    return counted.select(
+        "imputer", "decile", "households", "bequestors",
+        F.try_divide(F.sum("bequestors").over(so_far).cast("double"), all_bequestors).alias("cumulative_recall"),
+        F.try_divide(
+            F.col("bequestors") / F.col("households"), all_bequestors / all_households
+        ).alias("lift"),
+    )

@@ -7,7 +7,9 @@ is applied with semi or mark joins; it never becomes a driver-side list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import strip_blanks
@@ -124,6 +126,48 @@ def age_audit(ages: DataFrame, min_age: int = MAX_AGE) -> DataFrame:
     )
 
 
+def age_groups(ages: DataFrame, edge: int = MAX_AGE) -> DataFrame:
+    """Households aged up to ``edge`` and from it on; that age itself counts in both."""
+    counted = ages.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("age") <= edge, 1)).alias(f"up_to_{edge}"),
+        F.count(F.when(F.col("age") >= edge, 1)).alias(f"{edge}_or_more"),
+    )
+    return counted.unpivot(["n"], [f"up_to_{edge}", f"{edge}_or_more"], "age_group", "households").select(
+        "age_group", "households", F.try_divide(F.col("households").cast("double"), F.col("n").cast("double")).alias("share")
+    )
+
+
+def distributions(
+    prospect_rows: DataFrame, measures=("age", "years_since_first_gift", "years_since_mrc_gift")
+) -> DataFrame:
+    """Histogram and density of each measure in one table, told apart by ``series``."""
+    parts = []
+    for measure in measures:
+        bins = stats.histogram(prospect_rows, measure).select(
+            F.lit("histogram").alias("series"), F.col("bin").alias("point"), "lower", "upper", F.col("count").cast("double").alias("value")
+        )
+        curve = stats.density_curve(prospect_rows, measure).select(
+            F.lit("density").alias("series"), "point", F.col("x").alias("lower"), F.col("x").alias("upper"), F.col("density").alias("value")
+        )
+        parts.append(bins.unionByName(curve).select(F.lit(measure).alias("measure"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def list_changes(uploads: DataFrame) -> DataFrame:
+    """Each upload's ids against those of the upload before it: added, dropped or kept."""
+    # One row per upload, however many lines they have.
+    order = uploads.select("upload_id").distinct().withColumn("next_upload", F.lead("upload_id").over(Window.orderBy("upload_id")))
+    accepted = classify_upload_lines(uploads).where(F.col("family_id").isNotNull()).select("upload_id", "family_id").distinct()
+    now = accepted.select("upload_id", "family_id", F.lit(1).alias("now"), F.lit(0).alias("before"))
+    before = accepted.join(order, "upload_id").where(F.col("next_upload").isNotNull()).select(
+        F.col("next_upload").alias("upload_id"), "family_id", F.lit(0).alias("now"), F.lit(1).alias("before")
+    )
+    both = now.unionByName(before).groupBy("upload_id", "family_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    change = F.when(F.col("before") == 0, "added").when(F.col("now") == 0, "dropped").otherwise("kept")
+    return both.select("upload_id", "family_id", change.alias("change"))
+
+
 _PREDICTED_CTE = r"""
 predicted AS (
   SELECT DISTINCT CAST(regexp_extract(regexp_replace(family_ref, '^\s+|\s+$', '', 'g'), '^([0-9]+)', 1) AS BIGINT)
@@ -256,7 +300,7 @@ AGE_HISTOGRAM_SQL = _with_model(
 bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 21) t(i))
 SELECT bins.bin, b.lo + (bins.bin - 1) * (b.hi - b.lo) / 20 AS lower, b.lo + bins.bin * (b.hi - b.lo) / 20 AS upper,
        (SELECT count(*) FROM ages a WHERE a.age IS NOT NULL
-          AND least(CAST(floor((a.age - b.lo) / ((b.hi - b.lo) / 20)) AS INTEGER) + 1, 20) = bins.bin) AS count
+          AND least(CAST(floor((a.age - b.lo) * 20 / (b.hi - b.lo)) AS INTEGER) + 1, 20) = bins.bin) AS count
 FROM bins CROSS JOIN b
 """
 )

@@ -7,18 +7,18 @@ account or family key (the partial aggregate collapses the hot key on the
 map side), and deduplicates by ``txn_id`` first, a key that is never hot.
 
 First, latest and largest gifts are kept as ordering structs
-(``undated``, date, txn id, amount) reduced with ``min``/``max``: the same
-state merges with ``least``/``greatest``, which makes the incremental jobs
-exact without re-reading old receipts.
+(``undated``, date, txn id, amount) reduced with ``min``/``max``.  Incremental
+merges compute the touched households or accounts anew from all receipts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_date
-from donorlens.operators.joins import skew_safe_lookup
 from donorlens.plans.extract import bequest_rows, bequest_state, finish_bequest_state, gift_rows
 
 LATE_AFTER_DAYS = 30
@@ -56,7 +56,7 @@ def _largest_key() -> F.Column:
 
 
 def gift_state(gifts: DataFrame, key: str) -> DataFrame:
-    """Mergeable giving state per ``key``: count, total, earliest, latest and largest gift."""
+    """Giving state per ``key``: count, total, earliest, latest and largest gift."""
     return gifts.groupBy(key).agg(
         F.count(F.lit(1)).alias("gifts"),
         F.sum("net_amount").cast("decimal(38,2)").alias("total"),
@@ -66,20 +66,6 @@ def gift_state(gifts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_gift_state(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
-    """Combine two giving states for the same key space (full outer join, exact)."""
-    s, i = stored.alias("s"), increment.alias("i")
-    joined = s.join(i, F.col(f"s.{key}") == F.col(f"i.{key}"), "full")
-    return joined.select(
-        F.coalesce(F.col(f"s.{key}"), F.col(f"i.{key}")).alias(key),
-        (F.coalesce(F.col("s.gifts"), F.lit(0)) + F.coalesce(F.col("i.gifts"), F.lit(0))).alias("gifts"),
-        (F.coalesce(F.col("s.total"), F.lit(0)) + F.coalesce(F.col("i.total"), F.lit(0))).cast("decimal(38,2)").alias("total"),
-        F.least(F.col("s.first_row"), F.col("i.first_row")).alias("first_row"),
-        F.greatest(F.col("s.last_row"), F.col("i.last_row")).alias("last_row"),
-        F.greatest(F.col("s.largest_row"), F.col("i.largest_row")).alias("largest_row"),
-    )
-
-
 def finish_household_summary(state: DataFrame) -> DataFrame:
     return state.select(
         F.col("family_id"),
@@ -117,87 +103,47 @@ def first_last_gift_per_account(receipts: DataFrame, batches: DataFrame) -> Data
     )
 
 
-def merge_bequest_state(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """Combine two bequest states keyed by (account, family), NULL matching NULL.
-
-    Both states carry a ``_present`` marker so that a NULL key on one side is
-    told apart from a missing row.
-    """
-    s, i = stored.alias("s"), increment.alias("i")
-    cond = F.col("s.account_id").eqNullSafe(F.col("i.account_id")) & F.col("s.family_id").eqNullSafe(
-        F.col("i.family_id")
-    )
-    in_stored = F.col("s._present").isNotNull()
-
-    def pick(name: str) -> F.Column:
-        return F.when(in_stored, F.col(f"s.{name}")).otherwise(F.col(f"i.{name}")).alias(name)
-
-    def both(fn, name: str) -> F.Column:
-        return fn(F.col(f"s.{name}"), F.col(f"i.{name}")).alias(name)
-
-    return s.join(i, cond, "full").select(
-        pick("account_id"),
-        pick("family_id"),
-        both(F.least, "first_bequest_date"),
-        both(F.greatest, "last_bequest_date"),
-        both(F.least, "first_bequest_fiscal_year"),
-        both(F.greatest, "last_bequest_fiscal_year"),
-        both(F.least, "first_row"),
-        both(F.greatest, "last_row"),
-        F.lit(True).alias("_present"),
-    )
-
-
-def bequest_state_with_marker(rows: DataFrame) -> DataFrame:
-    keys = ["account_id", "family_id"]
-    return bequest_state(rows, keys).withColumn("_present", F.lit(True))
+BEQUEST_KEYS = ["account_id", "family_id"]
 
 
 def finish_bequest(state: DataFrame) -> DataFrame:
-    return finish_bequest_state(state, ["account_id", "family_id"])
-
+    return finish_bequest_state(state, BEQUEST_KEYS)
 
-def _posted_micros() -> F.Column:
-    return F.unix_micros(F.col("posted_ts"))
 
+def _recompute_touched(target, arrived: DataFrame, receipts: DataFrame, keys: list[str], build_state) -> DataFrame:
+    """Replace the stored rows of every key that ``arrived`` mentions.
 
-def _apply_increment(target, receipts: DataFrame, build_state, merge_state) -> DataFrame:
-    """Merge receipts posted since the stored watermark into ``target``; a repeat is a no-op."""
-    stored, through = target.latest()
-    # Column against a folded literal: the scan can skip row groups posted before the watermark.
-    fresh = receipts if through is None else receipts.where(F.col("posted_ts") >= F.timestamp_micros(F.lit(through)))
-    top = fresh.agg(F.max(_posted_micros()).alias("m")).first()["m"]
-    if top is None:
-        return stored
-    increment = build_state(fresh)
-    merged = increment if stored is None else merge_state(stored, increment)
-    return target.commit(merged, int(top) + 1)
-
-
-def load_state(target, receipts: DataFrame, before_micros: int, build_state) -> DataFrame:
-    """Initial load: the state of receipts posted before ``before_micros``."""
-    before = F.timestamp_micros(F.lit(before_micros))
-    return target.commit(build_state(receipts.where(F.col("posted_ts") < before)), before_micros)
+    They are computed anew from all ``receipts``, so neither late nor repeated
+    deliveries can be lost or counted twice, and merging the same rows again
+    changes nothing.
+    """
+    stored = target.read()
+    if stored is None:
+        return target.commit(build_state(receipts))
+    touched = arrived.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    fresh = build_state(receipts.join(touched, same, "left_semi"))
+    return target.commit(stored.join(touched, same, "left_anti").unionByName(fresh))
 
 
 def household_summary_state(batches: DataFrame):
     return lambda rows: gift_state(household_gifts(rows, batches), "family_id")
 
 
-def upsert_household_summary(target, receipts: DataFrame, batches: DataFrame) -> DataFrame:
-    """Merge newly posted receipts into a stored household summary state (exact, idempotent)."""
-    return _apply_increment(
-        target, receipts, household_summary_state(batches), lambda s, i: merge_gift_state(s, i, "family_id")
-    )
+def upsert_household_summary(target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame) -> DataFrame:
+    """Merge newly arrived receipts into a stored household summary (``receipts`` has them too)."""
+    return _recompute_touched(target, arrived, receipts, ["family_id"], household_summary_state(batches))
 
 
 def bequest_history_state(batches: DataFrame, sources: DataFrame):
-    return lambda rows: bequest_state_with_marker(bequest_rows(rows, batches, sources))
+    return lambda rows: bequest_state(bequest_rows(rows, batches, sources), BEQUEST_KEYS)
 
 
-def upsert_bequest_history(target, receipts: DataFrame, batches: DataFrame, sources: DataFrame) -> DataFrame:
-    """Merge newly posted bequest receipts into a stored bequest state by (account, family)."""
-    return _apply_increment(target, receipts, bequest_history_state(batches, sources), merge_bequest_state)
+def upsert_bequest_history(
+    target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame, sources: DataFrame
+) -> DataFrame:
+    """Merge newly arrived receipts into a stored bequest history by (account, family), NULL matching NULL."""
+    return _recompute_touched(target, arrived, receipts, BEQUEST_KEYS, bequest_history_state(batches, sources))
 
 
 def receipt_validation(
@@ -209,20 +155,23 @@ def receipt_validation(
     unknown_source, no_gift_date.  Existence checks join the distinct txn
     rows to one-row-per-key parent sets.
     """
+    checked = checked_receipts(receipts, profiles, batches, sources)
+    return checked.select("txn_id", "copies", "reason")
+
+
+def checked_receipts(
+    receipts: DataFrame, profiles: DataFrame, batches: DataFrame, sources: DataFrame
+) -> DataFrame:
+    """Every receipt once, with its number of ``copies`` and the ``reason`` why it fails (NULL: valid)."""
+    columns = [c for c in receipts.columns if c != "txn_id"]
     per_txn = receipts.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("account_id").alias("account_id"),
-        F.first("family_id").alias("family_id"),
-        F.first("batch_id").alias("batch_id"),
-        F.first("source_id").alias("source_id"),
-        F.first("gift_date").alias("gift_date"),
-    )
+        F.count(F.lit(1)).cast("long").alias("copies"), F.first(F.struct(*columns)).alias("row")
+    ).select("txn_id", "copies", "row.*")
     known_accounts = profiles.select("account_id").distinct().withColumn("_acct", F.lit(True))
     known_batches = batches.select("batch_id").distinct().withColumn("_batch", F.lit(True))
     known_sources = sources.select("source_id").distinct().withColumn("_src", F.lit(True))
-    # The pooled account holds a large share of receipts: salt its rows across tasks.
     checked = (
-        skew_safe_lookup(per_txn, known_accounts, "account_id", "left", spread_by="txn_id")
+        per_txn.join(known_accounts, "account_id", "left")
         .join(known_batches, "batch_id", "left")
         .join(known_sources, "source_id", "left")
     )
@@ -234,7 +183,7 @@ def receipt_validation(
         .when(F.col("_src").isNull(), "unknown_source")
         .when(F.col("gift_date").isNull(), "no_gift_date")
     )
-    return checked.select("txn_id", F.col("copies").cast("long"), reason.alias("reason"))
+    return checked.select(*receipts.columns, "copies", reason.alias("reason"))
 
 
 def yearly_giving_by_region(

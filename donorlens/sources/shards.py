@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.sources.storage import path_exists, touch
@@ -20,15 +20,14 @@ from donorlens.sources.storage import path_exists, touch
 MARKER = "_COMPLETE"
 
 
-def complete_shards(df: DataFrame, folder: str, col: str, values: Iterable) -> list:
-    spark = df.sparkSession
+def complete_shards(spark: SparkSession, folder: str, col: str, values: Iterable) -> list:
     return [v for v in values if path_exists(spark, f"{folder}/{col}={v}/{MARKER}")]
 
 
 def write_missing_shards(df: DataFrame, folder: str, col: str, values: Iterable) -> list:
     """Write every shard of ``df`` by ``col`` that is not yet complete; return those written."""
     values = list(values)
-    done = set(complete_shards(df, folder, col, values))
+    done = set(complete_shards(df.sparkSession, folder, col, values))
     todo = [v for v in values if v not in done]
     if not todo:
         return []

@@ -9,6 +9,7 @@ gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,13 +43,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/donorlens-runs/{job}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, base: str, name: str) -> str:
+    """The lasting home of stored table ``name`` over the database in ``base``.
+
+    It lies under ``spark.donorlens.output.dir``, or else under the folder
+    that ``spark.checkpoint.dir`` names, and is the same in every session.
+    """
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.donorlens.output.dir", None) or conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    database = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/donorlens-tables/{database}/{name}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Drop and recreate the parquet table at ``path`` from ``df``; return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
@@ -120,42 +133,3 @@ class VersionedTable:
         path = f"{self.root}/v={nxt}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
-
-
-class IncrementalState:
-    """A stored aggregation state plus the load watermark it covers.
-
-    Version ``v=<n>`` holds ``state/`` and ``watermark/`` (one row: receipts
-    posted before this many microseconds are included).  The watermark is
-    written last, so a version counts only once both parts are complete; a
-    stopped merge is simply redone, and a merge of receipts already covered
-    by the watermark changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/watermark/_SUCCESS"):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def latest(self) -> tuple[DataFrame | None, int | None]:
-        versions = self.versions()
-        if not versions:
-            return None, None
-        folder = f"{self.root}/v={versions[-1]}"
-        through = self.spark.read.parquet(f"{folder}/watermark").first()["through_micros"]
-        return self.spark.read.parquet(f"{folder}/state"), int(through)
-
-    def commit(self, state: DataFrame, through_micros: int) -> DataFrame:
-        versions = self.versions()
-        folder = f"{self.root}/v={(versions[-1] + 1) if versions else 0}"
-        state.write.mode("overwrite").parquet(f"{folder}/state")
-        mark = self.spark.createDataFrame([(int(through_micros),)], "through_micros long")
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{folder}/watermark")
-        return self.spark.read.parquet(f"{folder}/state")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -31,7 +32,7 @@ def _decode(raw: bytes, encoding: str | None) -> str:
     if encoding:
         return raw.decode(encoding)
     try:
-        return raw.decode("utf-8")
+        return raw.decode("utf-8-sig")  # spreadsheets put a byte-order mark first
     except UnicodeDecodeError:
         return raw.decode(FALLBACK_ENCODING)
 
@@ -62,19 +63,22 @@ def _members(content: bytes) -> Iterator[tuple[str, bytes]]:
 
 
 def _parse(text: str, schema: T.StructType) -> pd.DataFrame:
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
     header = next(reader, None)
     if header is None:
         return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
     position = {name: i for i, name in enumerate(header)}
+    if missing := [f.name for f in schema.fields if f.name not in position]:
+        raise ValueError(f"columns missing from a member's header: {', '.join(missing)}")
     convert = {f.name: _converter(f.dataType) for f in schema.fields}
     columns = {f.name: [] for f in schema.fields}
     for record in reader:
         if not record:
             continue
         for f in schema.fields:
-            i = position.get(f.name)
-            value = record[i] if i is not None and i < len(record) else None
+            i = position[f.name]
+            value = record[i] if i < len(record) else None
             columns[f.name].append(None if value is None else convert[f.name](value))
     return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
 

@@ -139,21 +139,12 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _daily_writer(counted: str, dropped: str, cutoff_days: int):
+    late = F.datediff(utc_date("posted_ts"), F.col("gift_date")) > cutoff_days
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # One pass over the micro-batch: per (day, late) totals, a table bounded by the calendar.
-        lateness = F.datediff(utc_date("posted_ts"), F.col("gift_date"))
-        per_day = (
-            batch.groupBy("gift_date", (lateness > cutoff_days).alias("_late"))
-            .agg(F.count(F.lit(1)).alias("gifts"), F.sum("net_amount").alias("total_amount"))
-            .persist()
-        )
-        try:
-            per_day.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{counted}/epoch={epoch_id}")
-            per_day.where(F.col("_late")).agg(F.coalesce(F.sum("gifts"), F.lit(0)).alias("late_rows")).write.mode(
-                "overwrite"
-            ).parquet(f"{dropped}/epoch={epoch_id}")
-        finally:
-            per_day.unpersist()
+        gifts = batch.select("txn_id", "gift_date", "net_amount", late.alias("late"))
+        for folder, rows in ((counted, gifts.where("not late")), (dropped, gifts.where("late"))):
+            rows.drop("late").write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
 
     return write
 
@@ -166,22 +157,25 @@ def start_daily_totals(
     cutoff_days: int = LATE_CUTOFF_DAYS,
     available_now: bool = True,
 ):
-    """Per epoch: partial daily totals of gifts posted within ``cutoff_days`` of their gift date,
-    and, as a side output, the number of gifts dropped as late."""
-    gifts = _distinct_txns(_gifts(stream).where(F.col("gift_date").isNotNull()))
+    """Log gifts posted within ``cutoff_days`` of their gift date and, as a side output, the others.
+
+    Receipts may arrive in any order: that rule is the only cutoff, and no
+    state is kept.  Repeated deliveries are removed when the logs are read.
+    """
+    gifts = _gifts(stream).where(F.col("gift_date").isNotNull())
     writer = gifts.writeStream.outputMode("append").foreachBatch(_daily_writer(counted, dropped, cutoff_days))
     return _run(writer, checkpoint, available_now)
 
 
 def read_daily_totals(spark: SparkSession, counted: str) -> DataFrame:
-    parts = spark.read.parquet(counted)
-    return parts.groupBy("gift_date").agg(
-        F.sum("gifts").cast("long").alias("gifts"), F.sum("total_amount").cast("decimal(38,2)").alias("total_amount")
+    gifts = spark.read.parquet(counted).dropDuplicates(["txn_id"])
+    return gifts.groupBy("gift_date").agg(
+        F.count(F.lit(1)).alias("gifts"), F.sum("net_amount").cast("decimal(38,2)").alias("total_amount")
     )
 
 
 def read_late_count(spark: SparkSession, dropped: str) -> int:
-    return spark.read.parquet(dropped).agg(F.coalesce(F.sum("late_rows"), F.lit(0))).first()[0]
+    return spark.read.parquet(dropped).select("txn_id").distinct().count()
 
 
 # ---------------------------------------------------------------- the same computations at rest

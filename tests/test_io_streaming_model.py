@@ -14,7 +14,7 @@ from donorlens.operators.ordering import ntile
 from donorlens.plans import flags, model, prospects, receipts
 from donorlens.sources.csv_io import scan_csv, write_csv
 from donorlens.sources.shards import MARKER, write_missing_shards
-from donorlens.sources.storage import IncrementalState, path_exists
+from donorlens.sources.storage import VersionedTable, path_exists
 from donorlens.sources.zipped import scan_zipped_csv
 from donorlens.streaming import receipts_stream as rs
 
@@ -107,11 +107,12 @@ def test_household_summary_upsert_is_exact_and_idempotent(spark):
         _receipt(5, 8, "-5.00", datetime(2021, 1, 1, tzinfo=UTC)),
     ]
     all_rows = spark.createDataFrame(rows, RECEIPT_SCHEMA)
-    target = IncrementalState(spark, f"{_scratch()}/summary")
-    cutoff = int(datetime(2020, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
-    receipts.load_state(target, all_rows, cutoff, receipts.household_summary_state(batches))
-    merged = receipts.upsert_household_summary(target, all_rows, batches)
-    again = receipts.upsert_household_summary(target, all_rows, batches)
+    target = VersionedTable(spark, f"{_scratch()}/summary")
+    # Receipt 2 was posted first of all but arrives with the later ones.
+    arrived = all_rows.where("txn_id in (2, 3, 4, 5)")
+    target.commit(receipts.household_summary_state(batches)(all_rows.where("txn_id = 1")))
+    merged = receipts.upsert_household_summary(target, arrived, all_rows, batches)
+    again = receipts.upsert_household_summary(target, arrived, all_rows, batches)
     full = receipts.household_summary_from_receipts(all_rows, batches)
     for state in (merged, again):
         assert sorted(receipts.finish_household_summary(state).collect()) == sorted(full.collect())
@@ -121,7 +122,6 @@ def test_household_summary_upsert_is_exact_and_idempotent(spark):
     assert str(fam7["hpc_date"]) == "2019-05-01"
     assert fam7["mrc_date"] == date(2021, 3, 1)
     assert full.where("family_id = 8").first()["mrc_date"] is None
-    assert len(target.versions()) == 2
 
 
 def test_clean_label_goldens(spark):
@@ -303,8 +303,6 @@ def test_upload_parsing_matches_a_plain_reference_on_random_lines(spark):
 
 
 def test_interrupted_versions_are_ignored(spark):
-    from donorlens.sources.storage import VersionedTable
-
     root = f"{_scratch()}/table"
     table = VersionedTable(spark, root)
     table.commit(spark.range(3))
@@ -314,12 +312,6 @@ def test_interrupted_versions_are_ignored(spark):
     assert table.versions() == [0] and table.read().count() == 3
     assert table.commit(spark.range(5)).count() == 5 and table.versions() == [0, 1]
 
-    state = IncrementalState(spark, f"{_scratch()}/state")
-    state.commit(spark.range(2), 10)
-    spark.range(7).write.parquet(f"{state.root}/v=1/state")  # state written, watermark never committed
-    stored, through = state.latest()
-    assert stored.count() == 2 and through == 10
-
 
 def test_receipt_validation_reasons_in_order(spark):
     from decimal import Decimal

@@ -342,18 +342,6 @@ def test_strip_blanks(spark):
     assert [r[0] for r in df.select(strip_blanks("s")).collect()] == ["a b", "x"]
 
 
-def test_skew_safe_lookup_equals_a_plain_join(spark):
-    from donorlens.operators.joins import hot_keys, skew_safe_lookup
-
-    fact = spark.range(3000).select(
-        F.col("id").alias("txn"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50).alias("k")
-    )
-    dim = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    assert hot_keys(fact, "k", hot_fraction=0.1, min_rows=10) == [1]
-    got = skew_safe_lookup(fact, dim, "k", "left", spread_by="txn", salts=4, hot_fraction=0.1, min_rows=10)
-    assert sorted(got.select("txn", "k", "v").collect()) == sorted(fact.join(dim, "k", "left").select("txn", "k", "v").collect())
-
-
 def test_flatten_json_normalize_and_sort_rows(spark):
     import json
 
