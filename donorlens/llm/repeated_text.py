@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.llm.hashing import RunningHash, mix
+from donorlens.llm.joins import join_texts
 from donorlens.sources.storage import checkpoint_root
 
 LENGTH = 100
@@ -204,12 +205,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
         .withColumn("repeat", F.col("rank").isNull() | F.coalesce(F.lag("rank").over(in_order) == F.col("rank"), F.lit(False)))
         .where("repeat or several").select("id", "start", "end", "repeat").checkpoint()
     )
-    left_over = rows.join(_by_document(ranked.where("not repeat")), "id").mapInArrow(_windows, _RANKED)
+    unsure = ranked.where("not repeat")
+    left_over = join_texts(rows, _by_document(unsure), "id", "inner", unsure.count()).mapInArrow(_windows, _RANKED)
     by_rank = Window.partitionBy("core").orderBy("id", "start")
     windows = left_over.withColumn("place", F.row_number().over(by_rank)).where("rank is null or place > 1")
-    repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end"))
+    repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end")).checkpoint()
     return (
-        rows.join(_by_document(repeats), "id", "left")
+        join_texts(rows, _by_document(repeats), "id", "left", repeats.count())
         .mapInArrow(partial(_remove, whole_characters=whole_characters), "id long, kept binary, removed array<struct<start: long, end: long>>")
         .withColumnRenamed("id", key)
     )
