@@ -26,14 +26,15 @@ from pyspark.sql.window import Window
 
 from donorlens.llm.components import connected_components
 from donorlens.llm.hashing import mix, word_shingles
+from donorlens.llm.joins import join_texts
 from donorlens.sources.storage import checkpoint_root
 
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * |intersection| >= SIMILARITY * |union|.
 SIMILARITY = 75
 #: Members of a bucket that the others are compared with in the first pass;
-#: each further pass takes four times as many.
-FIRST_HUBS = 2
+#: each further pass takes eight times as many.
+FIRST_HUBS = 8
 
 
 def _largest_difference(n: int, most: int) -> int:
@@ -180,8 +181,8 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         """The pairs that link, each compared once."""
         spreads = with_both(pairs, described, "spread", "n_shingles")
         left = spreads.mapInArrow(_plausible, "src long, dst long").checkpoint()
-        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        sets = rows.join(ids, "id", "left_semi").mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
+        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().checkpoint()
+        sets = join_texts(rows, ids, "id", "left_semi", ids.count()).mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
         return with_both(left, sets, "shingles").mapInArrow(_similar, "src long, dst long").checkpoint()
 
     # Most members of a group link with the smallest id that they share a signature with.
@@ -190,9 +191,9 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         buckets.withColumn("src", smallest).groupBy(F.col("id").alias("dst")).agg(F.min("src").alias("src")).where("src < dst")
     )
     links = same.unionByName(linked(first_pairs))
+    parts = connected_components(links, "src", "dst")
     hubs = FIRST_HUBS
     while True:
-        parts = connected_components(links, "src", "dst")
         # What matters in a bucket are documents of different components.
         open_ = (
             buckets.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
@@ -209,10 +210,13 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             open_.join(hub, "sign").where("part != hub_part and place > hub_place")
             .select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
         )
-        links = links.unionByName(linked(pairs))
+        found = linked(pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            parts = connected_components(links, "src", "dst")
         # Hubs have now met every other member of their buckets.
         buckets = open_.where(F.col("place") > hubs).select("sign", "id")
-        hubs *= 4
+        hubs *= 8
     return (
         described.drop("set_key", "spread").join(parts, "id", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("part", "id").alias("component_id"))

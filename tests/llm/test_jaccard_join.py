@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from donorlens.llm import jaccard_join
+from donorlens.llm import jaccard_join, joins
 from donorlens.llm.components import connected_components
 
 
@@ -53,7 +53,9 @@ def texts():
     return found
 
 
-def test_components_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_components_equal_brute_force(spark, texts, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_documents(df).collect()}
     assert found == brute_force(texts)
