@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,6 +37,7 @@ SIMILARITY = 75
 #: Members of a bucket that the others are compared with in the first pass;
 #: each further pass takes eight times as many.
 FIRST_HUBS = 8
+SAMPLE_TEXTS, MOST_COMMON = 16_384, 1_000_000
 
 
 def _largest_difference(n: int, most: int) -> int:
@@ -43,9 +46,18 @@ def _largest_difference(n: int, most: int) -> int:
     return (100 - SIMILARITY) * (n + other) // (100 + SIMILARITY)
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
+def _last_if(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that come after all others where ``common`` holds."""
+    return hashes >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63)
+
+
+def signatures(shingles: np.ndarray, common: np.ndarray = np.empty(0, np.uint64)) -> np.ndarray:
     """PartEnum signatures of a set, given as sorted distinct hashes.
 
+    Partitions that hold nothing but ``common`` shingles (sorted) are used
+    last, so that passages shared by many texts bring few of them together.
+    Any list serves, if all sets use the same.
+
     Bands hold sizes from 2**b up to, not including, 2**(b + 1).  A set that
     has similar ones in the next band gives signatures for that one too.
     """
@@ -53,6 +65,9 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     if not n:
         return shingles
     band = n.bit_length()
+    is_common = np.zeros(n, bool)
+    if len(common):
+        is_common = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
     found = []
     for b in (band, band + 1):
         most = (1 << b) - 1
@@ -65,13 +80,14 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         first = np.flatnonzero(np.diff(place[order], prepend=partitions))
         # The content of each partition that holds anything, as one number.
         content = mix(np.add.reduceat(mix(shingles[order] + np.uint64(b)), first) ^ place[order][first])
+        content = _last_if(np.logical_and.reduceat(is_common[order], first), content)
         if len(content) > differ:
             found.append(np.partition(content, differ)[: differ + 1])
         else:
             # Too few partitions hold anything to be sure of a common one with a
             # set like this one: add single shingles, of which similar sets share more.
             apart = n - -(-SIMILARITY * n // 100) + 1
-            found += [content, np.partition(mix(shingles ^ np.uint64(b)), apart - 1)[:apart]]
+            found += [content, np.partition(_last_if(is_common, mix(shingles ^ np.uint64(b))), apart - 1)[:apart]]
     return np.concatenate(found)
 
 
@@ -111,7 +127,25 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(mask) for c in batch.columns[:2]], ["src", "dst"])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [word_shingles(text.as_py(), SHINGLE_WORDS) for text in batch.column(1)]
+        found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+
+def common_shingles(rows: DataFrame, total: int) -> np.ndarray:
+    """Shingles of several texts in a sample of about SAMPLE_TEXTS, at most MOST_COMMON.
+
+    They only decide which signatures are used first, not what is found.
+    """
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total // SAMPLE_TEXTS))) == 0)
+    counts = sample.mapInArrow(_count_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    frequent = counts.where("n > 3").orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()
+    return np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _sign(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
     """Signatures of each set that the task has not seen before."""
     seen: set[bytes] = set()
     for batch in batches:
@@ -121,7 +155,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
             if name not in seen:
                 seen.add(name)
-                signs.append(signatures(shingles))
+                signs.append(signatures(shingles, common.value))
                 ids.append(np.full(len(signs[-1]), key, np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(ids))], ["sign", "id"]
@@ -166,9 +200,10 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     )
     same = described.join(copies, "set_key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst"))
 
+    common = spark.sparkContext.broadcast(common_shingles(rows, described.count()))
     shared = F.min("id").over(Window.partitionBy("sign")) < F.max("id").over(Window.partitionBy("sign"))
     buckets = (
-        rows.mapInArrow(_sign, "sign long, id long").withColumn("shared", shared).where("shared").drop("shared").checkpoint()
+        rows.mapInArrow(partial(_sign, common=common), "sign long, id long").withColumn("shared", shared).where("shared").drop("shared").checkpoint()
     )
 
     def with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:

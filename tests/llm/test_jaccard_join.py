@@ -71,7 +71,8 @@ def test_similar_sets_share_a_signature():
         items = rng.integers(0, 2**63, union).astype(np.uint64)
         a, b = items[: common + left], np.concatenate((items[:common], items[common + left :]))
         a, b = np.unique(a), np.unique(b)
-        assert np.intersect1d(jaccard_join.signatures(a), jaccard_join.signatures(b)).size
+        for common in (np.empty(0, np.uint64), np.sort(items[::3]), np.sort(items)):
+            assert np.intersect1d(jaccard_join.signatures(a, common), jaccard_join.signatures(b, common)).size
         spreads = [x for s in (a, b) for x in (jaccard_join._spread(s).tobytes(), len(s))]
         assert jaccard_join._may_be_similar(*spreads)
 
