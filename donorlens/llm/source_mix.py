@@ -82,6 +82,7 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
+    # Tables with one row per source are broadcast: the driver has held them already.
     # The extra repetitions go to the first documents in seeded order.  Sums by
     # slice find where they end; only that slice's documents are then summed.
     so_far = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
@@ -97,7 +98,7 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     )
     in_order = Window.partitionBy("source").orderBy("_order")
     ends = (
-        slim.join(last_slice, F.col("source").eqNullSafe(F.col("last_source")) & (F.col("slice") == F.col("last_slice")))
+        slim.join(F.broadcast(last_slice), F.col("source").eqNullSafe(F.col("last_source")) & (F.col("slice") == F.col("last_slice")))
         .withColumn("middle", F.sum("size").over(in_order) - F.col("size") / 2)
         .groupBy("source")
         .agg(F.max(F.when(F.col("middle") <= F.col("wanted"), F.col("_order"))).alias("end"),
@@ -109,7 +110,7 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
         F.col("source").alias("_source"), "source_size", "target", "whole", "end"
     )
     return (
-        sized.join(decided, F.col(source).eqNullSafe(F.col("_source")))
+        sized.join(F.broadcast(decided), F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("repeats", (F.col("whole") + F.coalesce(F.col("_order") <= F.col("end"), F.lit(False)).cast("int")).cast("int"))
         .select(*work.columns, "size", "source_size", "target", "repeats")
     )
