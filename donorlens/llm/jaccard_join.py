@@ -4,9 +4,10 @@ Candidates come from PartEnum signatures.  Sets are put into bands of similar
 size.  In each band the shingle domain is split into partitions by hash, and
 a signature is the content of one partition.  Two sets that are similar enough
 differ in fewer partitions than either fills, so they share a signature, and
-the smallest few signatures of each set are enough to find one.  Candidates
-whose shingles are spread too differently over a few buckets can't be similar;
-the others are compared exactly.
+the smallest few signatures of each set are enough to find one.  Each set also
+has a bitmap that says which buckets hold an odd number of its shingles.  Two
+bitmaps differ in no more bits than the sets do in shingles, which rules out
+most candidates; the others are compared exactly.
 
 Groups of near copies share most signatures.  Comparing all members with each
 other is avoided by comparing them with a few members first and joining those
@@ -34,9 +35,11 @@ from donorlens.sources.storage import checkpoint_root
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * |intersection| >= SIMILARITY * |union|.
 SIMILARITY = 75
-#: Members of a bucket that the others are compared with in the first pass;
-#: each further pass takes eight times as many.
-FIRST_HUBS = 8
+#: Members of a bucket that the others are compared with in the first pass,
+#: and how many times as many each further pass takes.
+FIRST_HUBS, MORE_HUBS = 8, 32
+#: 64-bit words of the short bitmap by which pairs are ruled out as they are formed.
+SKETCH_WORDS = 8
 SAMPLE_TEXTS, MOST_COMMON = 16_384, 1_000_000
 
 
@@ -91,32 +94,43 @@ def signatures(shingles: np.ndarray, common: np.ndarray = np.empty(0, np.uint64)
     return np.concatenate(found)
 
 
-def _spread(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each of a power of two of buckets, two to four on average."""
-    buckets = 1 << max(0, len(shingles).bit_length() - 2)
-    return np.minimum(np.bincount((shingles % np.uint64(buckets)).astype(int), minlength=buckets), 255).astype(np.uint8)
+def odd_buckets(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of the buckets that hold an odd number of shingles, as 64-bit words.
+
+    There are two to four buckets for each shingle, a power of two.
+    """
+    bits = max(64 * SKETCH_WORDS, 2 << len(shingles).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap for fewer buckets."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, words), axis=0)
 
 
 def _may_be_similar(a: bytes, size_a: int, b: bytes, size_b: int) -> bool:
-    """False if the spreads alone show that the sets differ too much."""
-    x, y = (np.frombuffer(v, np.uint8).astype(np.int64) for v in (a, b))
-    buckets = min(len(x), len(y))
-    differ = np.abs(x.reshape(-1, buckets).sum(0) - y.reshape(-1, buckets).sum(0)).sum()
-    # Counts stop at 255; a set with so full a bucket is always compared.
-    return max(x.max(), y.max()) == 255 or (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (size_a + size_b)
+    """False if the bitmaps alone show that the sets differ too much."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    words = min(len(x), len(y))
+    differ = int(np.bitwise_count(_folded(x, words) ^ _folded(y, words)).sum())
+    return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (size_a + size_b)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, spreads = [], [], []
+        sizes, keys, bitmaps, sketches = [], [], [], []
         for text in batch.column(1):
             shingles = word_shingles(text.as_py(), SHINGLE_WORDS)
             sizes.append(len(shingles))
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            spreads.append(_spread(shingles).tobytes())
+            bitmap = odd_buckets(shingles)
+            bitmaps.append(bitmap.tobytes())
+            sketches.append(_folded(bitmap, SKETCH_WORDS).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(spreads, pa.binary())],
-            ["id", "n_shingles", "set_key", "spread"],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bitmaps, pa.binary()),
+             pa.array(sketches, pa.list_(pa.int64()))],
+            ["id", "n_shingles", "set_key", "bitmap", "sketch"],
         )
 
 
@@ -193,7 +207,9 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spark = df.sparkSession
     checkpoint_root(spark)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    described = rows.mapInArrow(_describe, "id long, n_shingles long, set_key binary, spread binary").checkpoint()
+    described = rows.mapInArrow(
+        _describe, "id long, n_shingles long, set_key binary, bitmap binary, sketch array<long>"
+    ).checkpoint()
     copies = (
         described.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
@@ -214,8 +230,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that link, each compared once."""
-        spreads = with_both(pairs, described, "spread", "n_shingles")
-        left = spreads.mapInArrow(_plausible, "src long, dst long").checkpoint()
+        left = with_both(pairs, described, "bitmap", "n_shingles").mapInArrow(_plausible, "src long, dst long").checkpoint()
         ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().checkpoint()
         sets = join_texts(rows, ids, "id", "left_semi", ids.count()).mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
         return with_both(left, sets, "shingles").mapInArrow(_similar, "src long, dst long").checkpoint()
@@ -227,6 +242,9 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     )
     links = same.unionByName(linked(first_pairs))
     parts = connected_components(links, "src", "dst")
+    sketches = described.select("id", F.col("n_shingles").alias("n"), *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
+    differ = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"hub_s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    may_link = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col("n") + F.col("hub_n"))
     hubs = FIRST_HUBS
     while True:
         # What matters in a bucket are documents of different components.
@@ -238,12 +256,11 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         ).checkpoint()
         if open_.isEmpty():
             break
-        hub = open_.where(F.col("place") <= hubs).select(
-            "sign", F.col("id").alias("hub"), F.col("part").alias("hub_part"), F.col("place").alias("hub_place")
-        )
+        members = open_.join(sketches, "id")
+        hub = members.where(F.col("place") <= hubs).select("sign", *(F.col(c).alias(f"hub_{c}") for c in members.columns if c != "sign"))
         pairs = (
-            open_.join(hub, "sign").where("part != hub_part and place > hub_place")
-            .select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
+            members.join(hub, "sign").where("part != hub_part and place > hub_place").where(may_link)
+            .select(F.col("hub_id").alias("src"), F.col("id").alias("dst")).distinct()
         )
         found = linked(pairs)
         if not found.isEmpty():
@@ -251,8 +268,8 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             parts = connected_components(links, "src", "dst")
         # Hubs have now met every other member of their buckets.
         buckets = open_.where(F.col("place") > hubs).select("sign", "id")
-        hubs *= 8
+        hubs *= MORE_HUBS
     return (
-        described.drop("set_key", "spread").join(parts, "id", "left")
+        described.select("id", "n_shingles").join(parts, "id", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("part", "id").alias("component_id"))
     )

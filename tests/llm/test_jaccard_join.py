@@ -73,8 +73,24 @@ def test_similar_sets_share_a_signature():
         a, b = np.unique(a), np.unique(b)
         for common in (np.empty(0, np.uint64), np.sort(items[::3]), np.sort(items)):
             assert np.intersect1d(jaccard_join.signatures(a, common), jaccard_join.signatures(b, common)).size
-        spreads = [x for s in (a, b) for x in (jaccard_join._spread(s).tobytes(), len(s))]
-        assert jaccard_join._may_be_similar(*spreads)
+        bitmaps = [x for s in (a, b) for x in (jaccard_join.odd_buckets(s).tobytes(), len(s))]
+        assert jaccard_join._may_be_similar(*bitmaps)
+
+
+def test_members_apart_within_a_large_group(spark):
+    """Made-up edits of one text: most link, some lie just outside."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(300):
+        words = list(original)
+        for _ in range(rng.choice((0, 1, 1, 2, 2, 3, 4, 5))):
+            words[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    expected = brute_force(texts)
+    assert len({part for _, part in expected.values()}) > 20
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_documents(df).collect()} == expected
 
 
 def test_empty_table(spark):
