@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Members of a bucket that the others are compared with in the first pass,
 #: and how many times as many each further pass takes.
-FIRST_HUBS, MORE_HUBS = 8, 32
+FIRST_HUBS, MORE_HUBS = 128, 32
 #: 64-bit words of the short bitmap by which pairs are ruled out as they are formed.
 SKETCH_WORDS = 8
 SAMPLE_TEXTS, MOST_COMMON = 16_384, 1_000_000
