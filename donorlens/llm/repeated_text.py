@@ -3,8 +3,10 @@
 Positions are ranked by growing prefixes, as in prefix doubling, and leave as
 soon as no other position shares theirs.  The first round ranks only sampled
 positions: the position with the smallest hash in each stretch, so equal
-stretches of LENGTH bytes choose the same one wherever they stand.  A later
-round ranks every position left over by its whole LENGTH bytes.  Each time
+stretches of LENGTH bytes choose the same one wherever they stand.  Of
+positions with equal ranks, those stay that are also equal some way further to
+one side.  A later round ranks every position left over by its whole LENGTH
+bytes.  Each time
 Spark sorts (rank, position) rows, and every position but the first of its
 rank is a repeat.
 """
@@ -27,6 +29,8 @@ from donorlens.sources.storage import checkpoint_root
 LENGTH = 100
 #: Prefix by which sampled positions are ranked first.
 CORE = 24
+#: LENGTH bytes around a core reach at least this far beyond it on one side.
+REACH = (LENGTH - CORE) // 2
 _PLACE_BITS = 24
 _CHUNK = 1 << (_PLACE_BITS - 1)
 
@@ -41,18 +45,19 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def sample_positions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def sample_positions(data: bytes) -> tuple[np.ndarray, ...]:
     """Stretches of neighbouring windows that choose the same position.
 
-    Returns core hash, hash of the whole stretch, its start and its end.
-    Every window of LENGTH bytes lies in exactly one stretch, and equal
-    stretches have equal hashes.
+    Returns core hash, hash of the whole stretch, its start and its end, and a
+    number with 32 bits for the core and REACH bytes to the left, and 32 for
+    those to the right.  Every window of LENGTH bytes lies in exactly one
+    stretch, and equal stretches have equal hashes.
     """
     n = len(data) - LENGTH + 1
     if n < 1:
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2
+        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
     running = RunningHash(data)
-    cores, firsts, lasts = [], [], []
+    cores, places, firsts, lasts = [], [], [], []
     for base in range(0, n, _CHUNK):
         count = min(_CHUNK, n - base)
         core = running.windows(CORE, base, base + count + LENGTH - CORE)
@@ -61,10 +66,15 @@ def sample_positions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         chosen &= np.uint64((1 << _PLACE_BITS) - 1)
         first = np.flatnonzero(np.diff(chosen, prepend=~np.uint64(0)))
         cores.append(core[chosen[first]])
+        places.append(chosen[first].astype(np.int64) + base)
         firsts.append(first + base)
         lasts.append(np.append(first[1:], count) - 1 + base)
     start, end = np.concatenate(firsts), np.concatenate(lasts) + LENGTH
-    return np.concatenate(cores), running.spans(start, end), start, end
+    rank, place = running.spans(start, end), np.concatenate(places)
+    # Where the stretch ends before REACH, no window of it reaches so far: any number of its own serves.
+    left = np.where(place - REACH >= start, running.spans(np.maximum(place - REACH, 0), place + CORE), rank)
+    right = np.where(place + CORE + REACH <= end, running.spans(place, np.minimum(place + CORE + REACH, len(data))), ~rank)
+    return np.concatenate(cores), rank, start, end, left >> np.uint64(32) << np.uint64(32) | right >> np.uint64(32)
 
 
 def merge_spans(start: np.ndarray, end: np.ndarray, owner: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -94,7 +104,7 @@ def _first_of_each(rank: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np
 _RANKED = "core long, rank long, id long, start int, end int"
 
 
-def _ranked(rank, owner, start, end, core=None) -> pa.RecordBatch:
+def _ranked(rank, owner, start, end, core=None, sides=None) -> pa.RecordBatch:
     """Rows to be sorted by Spark.
 
     Rows that repeat an earlier one in the same batch need no sorting; they
@@ -113,7 +123,9 @@ def _ranked(rank, owner, start, end, core=None) -> pa.RecordBatch:
         pa.array(ranks, mask=known), pa.array(np.concatenate((owner[first], o))),
         pa.array(np.concatenate((start[first], s)), pa.int32()), pa.array(np.concatenate((end[first], e)), pa.int32()),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["core", "rank", "id", "start", "end"])
+    if sides is not None:
+        columns.append(pa.array(np.append(sides[first], np.zeros(len(s), np.uint64)).view(np.int64)))
+    return pa.RecordBatch.from_arrays(columns, ["core", "rank", "id", "start", "end", "sides"][: len(columns)])
 
 
 def _span_arrays(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,9 +144,9 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(sample_positions(text.as_py() or b""))
             owners.append(np.full(len(found[-1][0]), key, np.int64))
         if found:
-            core, rank, start, end = (np.concatenate(c) for c in zip(*found, strict=True))
+            core, rank, start, end, sides = (np.concatenate(c) for c in zip(*found, strict=True))
             # Ranks are kept to 40 bits for the core; a chance meeting only costs a comparison.
-            yield _ranked(rank, np.concatenate(owners), start, end, core >> np.uint64(24))
+            yield _ranked(rank, np.concatenate(owners), start, end, core >> np.uint64(24), sides)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,11 +211,16 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     of_core = Window.partitionBy("core")
     in_order = of_core.orderBy("rank", "id", "start")
+    # Windows that several positions share lie in stretches that are alike to the left or the right.
+    left, right = (Window.partitionBy("core", "repeat", side) for side in ("left", "right"))
     ranked = (
-        rows.mapInArrow(_sampled, _RANKED)
+        rows.mapInArrow(_sampled, _RANKED + ", sides long")
         .withColumn("several", F.min("rank").over(of_core) < F.max("rank").over(of_core))
         .withColumn("repeat", F.col("rank").isNull() | F.coalesce(F.lag("rank").over(in_order) == F.col("rank"), F.lit(False)))
-        .where("repeat or several").select("id", "start", "end", "repeat").checkpoint()
+        .where("repeat or several")
+        .withColumn("left", F.shiftrightunsigned("sides", 32)).withColumn("right", F.col("sides").bitwiseAND(0xFFFFFFFF))
+        .withColumn("alike", (F.count("*").over(left) > 1) | (F.count("*").over(right) > 1))
+        .where("repeat or alike").select("id", "start", "end", "repeat").checkpoint()
     )
     unsure = ranked.where("not repeat")
     left_over = join_texts(rows, _by_document(unsure), "id", "inner", unsure.count()).mapInArrow(_windows, _RANKED)

@@ -69,7 +69,7 @@ def test_long_texts_are_handled_in_chunks(monkeypatch):
     whole = repeated_text.sample_positions(data)
     monkeypatch.setattr(repeated_text, "_CHUNK", 700)
     parts = repeated_text.sample_positions(data)
-    for _, _, start, end in (whole, parts):
+    for _, _, start, end, _ in (whole, parts):
         assert start[0] == 0 and end[-1] == 5000 and (start[1:] == end[:-1] - 99).all()
 
 
