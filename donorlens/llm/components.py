@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.pinning import pin
+
 #: Links that one task reads, and the fewest tasks that read them.
 LINKS_PER_TASK, FEWEST_TASKS = 500_000, 8
 
@@ -18,7 +20,7 @@ def connected_components(links: DataFrame, src: str, dst: str) -> DataFrame:
     component's size.  The number of rows never exceeds twice that of the links.
     """
     edges = (
-        links.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).where("hi != lo").distinct().checkpoint()
+        links.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).where("hi != lo").distinct().transform(pin)
     )
     while True:
         ends = edges.select(F.posexplode(F.array("hi", "lo")).alias("is_lo", "id")).groupBy("id").agg(
@@ -34,5 +36,5 @@ def connected_components(links: DataFrame, src: str, dst: str) -> DataFrame:
         smallest = larger.groupBy("hi").agg(F.min("lo").alias("least"))
         edges = (
             larger.join(smallest, "hi").select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("least").alias("lo"))
-            .where("hi != lo").distinct().checkpoint()
+            .where("hi != lo").distinct().transform(pin)
         )

@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 from donorlens.llm.components import connected_components
 from donorlens.llm.hashing import mix, word_shingles
 from donorlens.llm.joins import join_texts
+from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -209,7 +210,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     described = rows.mapInArrow(
         _describe, "id long, n_shingles long, set_key binary, bitmap binary, sketch array<long>"
-    ).checkpoint()
+    ).transform(pin)
     copies = (
         described.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
@@ -219,7 +220,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     common = spark.sparkContext.broadcast(common_shingles(rows, described.count()))
     shared = F.min("id").over(Window.partitionBy("sign")) < F.max("id").over(Window.partitionBy("sign"))
     buckets = (
-        rows.mapInArrow(partial(_sign, common=common), "sign long, id long").withColumn("shared", shared).where("shared").drop("shared").checkpoint()
+        rows.mapInArrow(partial(_sign, common=common), "sign long, id long").withColumn("shared", shared).where("shared").drop("shared").transform(pin)
     )
 
     def with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
@@ -230,10 +231,10 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that link, each compared once."""
-        left = with_both(pairs, described, "bitmap", "n_shingles").mapInArrow(_plausible, "src long, dst long").checkpoint()
-        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().checkpoint()
-        sets = join_texts(rows, ids, "id", "left_semi", ids.count()).mapInArrow(_shingle_column, "id long, shingles binary").checkpoint()
-        return with_both(left, sets, "shingles").mapInArrow(_similar, "src long, dst long").checkpoint()
+        left = with_both(pairs, described, "bitmap", "n_shingles").mapInArrow(_plausible, "src long, dst long").transform(pin)
+        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().transform(pin)
+        sets = join_texts(rows, ids, "id", "left_semi", ids.count()).mapInArrow(_shingle_column, "id long, shingles binary").transform(pin)
+        return with_both(left, sets, "shingles").mapInArrow(_similar, "src long, dst long").transform(pin)
 
     # Most members of a group link with the smallest id that they share a signature with.
     smallest = F.min("id").over(Window.partitionBy("sign"))
@@ -253,7 +254,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             .withColumn("apart", F.min("part").over(Window.partitionBy("sign")) < F.max("part").over(Window.partitionBy("sign")))
             .where("apart").drop("apart")
             .withColumn("place", F.row_number().over(Window.partitionBy("sign").orderBy("id")))
-        ).checkpoint()
+        ).transform(pin)
         if open_.isEmpty():
             break
         members = open_.join(sketches, "id")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.hashing import RunningHash, mix
+from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
 #: Classes: frequent words first (the end of a text among them), then endings.
@@ -159,7 +160,7 @@ def count_words(rows: DataFrame) -> tuple[DataFrame, Counts]:
     """Every word's count, and the figures that all tasks need."""
     table = (
         rows.mapInArrow(_count, "word long, ending int, n long").groupBy("word")
-        .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
+        .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).transform(pin)
     )
     by_ending = table.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas()
     tokens, distinct = int(by_ending["n"].sum()), int(by_ending["words"].sum())

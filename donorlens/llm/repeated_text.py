@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.joins import join_texts
+from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
 LENGTH = 100
@@ -220,13 +221,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
         .where("repeat or several")
         .withColumn("left", F.shiftrightunsigned("sides", 32)).withColumn("right", F.col("sides").bitwiseAND(0xFFFFFFFF))
         .withColumn("alike", (F.count("*").over(left) > 1) | (F.count("*").over(right) > 1))
-        .where("repeat or alike").select("id", "start", "end", "repeat").checkpoint()
+        .where("repeat or alike").select("id", "start", "end", "repeat").transform(pin)
     )
     unsure = ranked.where("not repeat")
     left_over = join_texts(rows, _by_document(unsure), "id", "inner", unsure.count()).mapInArrow(_windows, _RANKED)
     by_rank = Window.partitionBy("core").orderBy("id", "start")
     windows = left_over.withColumn("place", F.row_number().over(by_rank)).where("rank is null or place > 1")
-    repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end")).checkpoint()
+    repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end")).transform(pin)
     return (
         join_texts(rows, _by_document(repeats), "id", "left", repeats.count())
         .mapInArrow(partial(_remove, whole_characters=whole_characters), "id long, kept binary, removed array<struct<start: long, end: long>>")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
 #: The seeded order is cut into two to this power slices, whose sizes are
@@ -75,7 +76,7 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     slim = sized.select(
         F.col(source).alias("source"), "size", "_order",
         F.shiftright("_order", 64 - SLICE_BITS).alias("slice"),
-    ).checkpoint()
+    ).transform(pin)
     slices = slim.groupBy("source", "slice").agg(F.sum("size").alias("n"))
     plan = plan_targets(slices.groupBy("source").agg(F.sum("n").alias("source_size")), cycle, epochs)
     plan = plan.withColumn(
