@@ -4,8 +4,8 @@ Positions are ranked by growing prefixes, as in prefix doubling, and leave as
 soon as no other position shares theirs.  The first round ranks only sampled
 positions: the position with the smallest hash in each stretch, so equal
 stretches of LENGTH bytes choose the same one wherever they stand.  Of
-positions with equal ranks, those stay that are also equal some way further to
-one side.  A later round ranks every position left over by its whole LENGTH
+positions with equal ranks, those stay that are also equal some way further
+around.  A later round ranks every position left over by its whole LENGTH
 bytes.  Each time
 Spark sorts (rank, position) rows, and every position but the first of its
 rank is a repeat.
@@ -14,7 +14,8 @@ rank is a repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.llm.hashing import RunningHash, mix
-from donorlens.llm.joins import join_texts
 from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
 LENGTH = 100
 #: Prefix by which sampled positions are ranked first.
 CORE = 24
-#: LENGTH bytes around a core reach at least this far beyond it on one side.
-REACH = (LENGTH - CORE) // 2
+#: Any LENGTH bytes around a core hold one of the REACHES passages of AROUND
+#: bytes that start 0, STEP, 2 * STEP, ... bytes before it.
+REACHES = 4
+STEP = (LENGTH - CORE) // REACHES
+AROUND = LENGTH - STEP
 _PLACE_BITS = 24
 _CHUNK = 1 << (_PLACE_BITS - 1)
 
@@ -49,14 +52,14 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def sample_positions(data: bytes) -> tuple[np.ndarray, ...]:
     """Stretches of neighbouring windows that choose the same position.
 
-    Returns core hash, hash of the whole stretch, its start and its end, and a
-    number with 32 bits for the core and REACH bytes to the left, and 32 for
-    those to the right.  Every window of LENGTH bytes lies in exactly one
-    stretch, and equal stretches have equal hashes.
+    Returns core hash, hash of the whole stretch, its start, its end, and a row
+    of 32-bit hashes of the REACHES passages around the core.  Every window of
+    LENGTH bytes lies in exactly one stretch, and equal stretches have equal
+    hashes.
     """
     n = len(data) - LENGTH + 1
     if n < 1:
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2 + (np.empty((0, REACHES), np.uint32),)
     running = RunningHash(data)
     cores, places, firsts, lasts = [], [], [], []
     for base in range(0, n, _CHUNK):
@@ -72,10 +75,14 @@ def sample_positions(data: bytes) -> tuple[np.ndarray, ...]:
         lasts.append(np.append(first[1:], count) - 1 + base)
     start, end = np.concatenate(firsts), np.concatenate(lasts) + LENGTH
     rank, place = running.spans(start, end), np.concatenate(places)
-    # Where the stretch ends before REACH, no window of it reaches so far: any number of its own serves.
-    left = np.where(place - REACH >= start, running.spans(np.maximum(place - REACH, 0), place + CORE), rank)
-    right = np.where(place + CORE + REACH <= end, running.spans(place, np.minimum(place + CORE + REACH, len(data))), ~rank)
-    return np.concatenate(cores), rank, start, end, left >> np.uint64(32) << np.uint64(32) | right >> np.uint64(32)
+    around = np.empty((len(rank), REACHES), np.uint32)
+    for i in range(REACHES):
+        first = place - i * STEP
+        inside = (first >= start) & (first + AROUND <= end)
+        # No window of the stretch holds a passage that leaves it: a number of its own serves.
+        around[:, i] = mix(rank + np.uint64(i))
+        around[inside, i] = running.spans(first[inside], first[inside] + AROUND)
+    return np.concatenate(cores), rank, start, end, around
 
 
 def merge_spans(start: np.ndarray, end: np.ndarray, owner: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -105,7 +112,7 @@ def _first_of_each(rank: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np
 _RANKED = "core long, rank long, id long, start int, end int"
 
 
-def _ranked(rank, owner, start, end, core=None, sides=None) -> pa.RecordBatch:
+def _ranked(rank, owner, start, end, core=None, around=None) -> pa.RecordBatch:
     """Rows to be sorted by Spark.
 
     Rows that repeat an earlier one in the same batch need no sorting; they
@@ -124,9 +131,12 @@ def _ranked(rank, owner, start, end, core=None, sides=None) -> pa.RecordBatch:
         pa.array(ranks, mask=known), pa.array(np.concatenate((owner[first], o))),
         pa.array(np.concatenate((start[first], s)), pa.int32()), pa.array(np.concatenate((end[first], e)), pa.int32()),
     ]
-    if sides is not None:
-        columns.append(pa.array(np.append(sides[first], np.zeros(len(s), np.uint64)).view(np.int64)))
-    return pa.RecordBatch.from_arrays(columns, ["core", "rank", "id", "start", "end", "sides"][: len(columns)])
+    names = ["core", "rank", "id", "start", "end"]
+    if around is not None:
+        pairs = np.concatenate((around[first], np.zeros((len(s), REACHES), np.uint32))).view(np.int64)
+        columns += [pa.array(pair) for pair in pairs.T]
+        names += [f"around{i}" for i in range(REACHES // 2)]
+    return pa.RecordBatch.from_arrays(columns, names)
 
 
 def _span_arrays(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -145,9 +155,9 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(sample_positions(text.as_py() or b""))
             owners.append(np.full(len(found[-1][0]), key, np.int64))
         if found:
-            core, rank, start, end, sides = (np.concatenate(c) for c in zip(*found, strict=True))
+            core, rank, start, end, around = (np.concatenate(c) for c in zip(*found, strict=True))
             # Ranks are kept to 40 bits for the core; a chance meeting only costs a comparison.
-            yield _ranked(rank, np.concatenate(owners), start, end, core >> np.uint64(24), sides)
+            yield _ranked(rank, np.concatenate(owners), start, end, core >> np.uint64(24), around)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,24 +222,25 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     of_core = Window.partitionBy("core")
     in_order = of_core.orderBy("rank", "id", "start")
-    # Windows that several positions share lie in stretches that are alike to the left or the right.
-    left, right = (Window.partitionBy("core", "repeat", side) for side in ("left", "right"))
+    # A window that two positions share holds one of the passages around their cores.
+    pairs = [f"around{i}" for i in range(REACHES // 2)]
+    passages = [half for pair in pairs for half in (F.col(pair).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(pair, 32))]
+    alike = [F.count("*").over(Window.partitionBy("core", "repeat", passage)) > 1 for passage in passages]
     ranked = (
-        rows.mapInArrow(_sampled, _RANKED + ", sides long")
+        rows.mapInArrow(_sampled, _RANKED + "".join(f", {pair} long" for pair in pairs))
         .withColumn("several", F.min("rank").over(of_core) < F.max("rank").over(of_core))
         .withColumn("repeat", F.col("rank").isNull() | F.coalesce(F.lag("rank").over(in_order) == F.col("rank"), F.lit(False)))
         .where("repeat or several")
-        .withColumn("left", F.shiftrightunsigned("sides", 32)).withColumn("right", F.col("sides").bitwiseAND(0xFFFFFFFF))
-        .withColumn("alike", (F.count("*").over(left) > 1) | (F.count("*").over(right) > 1))
+        .withColumn("alike", reduce(or_, alike))
         .where("repeat or alike").select("id", "start", "end", "repeat").transform(pin)
     )
     unsure = ranked.where("not repeat")
-    left_over = join_texts(rows, _by_document(unsure), "id", "inner", unsure.count()).mapInArrow(_windows, _RANKED)
+    left_over = rows.join(_by_document(unsure), "id").mapInArrow(_windows, _RANKED)
     by_rank = Window.partitionBy("core").orderBy("id", "start")
     windows = left_over.withColumn("place", F.row_number().over(by_rank)).where("rank is null or place > 1")
     repeats = ranked.where("repeat").select("id", "start", "end").unionByName(windows.select("id", "start", "end")).transform(pin)
     return (
-        join_texts(rows, _by_document(repeats), "id", "left", repeats.count())
+        rows.join(_by_document(repeats), "id", "left")
         .mapInArrow(partial(_remove, whole_characters=whole_characters), "id long, kept binary, removed array<struct<start: long, end: long>>")
         .withColumnRenamed("id", key)
     )

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from donorlens.llm import joins, repeated_text
+from donorlens.llm import repeated_text
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -43,11 +43,14 @@ def texts():
     return found
 
 
-@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
-def test_kept_bytes_equal_brute_force(spark, texts, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_kept_bytes_equal_brute_force(spark, texts, broadcast_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
-    rows = repeated_text.remove_repeats(df).collect()
+    try:
+        rows = repeated_text.remove_repeats(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == brute_force(texts)
     for row in rows:
         size = len((texts[row["doc_id"]] or "").encode())
