@@ -34,8 +34,8 @@ KNOWN_WORDS = 1 << 20
 #: Added to the count of every word, and once for all unknown ones.
 SMOOTHING = 0.1
 PASSES, BATCH, NOISE, RATE = 2, 1024, 64, 0.07
-#: One in so many positions is learnt from in each pass.
-STRIDE = 12
+#: Positions that are shuffled together; only bounds memory.
+CHUNK = 1 << 18
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,6 +145,22 @@ def _contexts(classes: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[: len(classes)]
 
 
+def positions(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts and next words of every position in the texts, about CHUNK at a time."""
+    contexts, targets, size = [], [], 0
+    for batch in batches:
+        for text in batch.column(1):
+            classes = counts.classes(*words_and_endings(text.as_py()))
+            targets.append(classes)
+            contexts.append(_contexts(classes))
+            size += len(classes)
+            if size >= CHUNK:
+                yield np.concatenate(contexts), np.concatenate(targets)
+                contexts, targets, size = [], [], 0
+    if targets:
+        yield np.concatenate(contexts), np.concatenate(targets)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [words_and_endings(text.as_py()) for text in batch.column(1)]
@@ -190,19 +206,11 @@ def train(rows: DataFrame, counts: Counts) -> LogBilinear:
         def learn(batches: Iterator[pa.RecordBatch], number=number, shared=shared) -> Iterator[pa.RecordBatch]:
             known, own = shared.value[0], LogBilinear(shared.value[1].noise, {k: v.copy() for k, v in shared.value[1].parts.items()})
             rng, learnt = np.random.default_rng(number), 0
-            for batch in batches:
-                targets, contexts = [], []
-                for text in batch.column(1):
-                    classes = known.classes(*words_and_endings(text.as_py()))
-                    at = np.arange(rng.integers(STRIDE), len(classes), STRIDE)
-                    targets.append(classes[at])
-                    contexts.append(_contexts(classes)[at])
-                if targets:
-                    target, before = np.concatenate(targets), np.concatenate(contexts)
-                    order = rng.permutation(len(target))
-                    for i in range(0, len(order), BATCH):
-                        own.learn(before[order[i : i + BATCH]], target[order[i : i + BATCH]], rng)
-                    learnt += len(order)
+            for before, target in positions(batches, known):
+                order = rng.permutation(len(target))
+                for i in range(0, len(order), BATCH):
+                    own.learn(before[order[i : i + BATCH]], target[order[i : i + BATCH]], rng)
+                learnt += len(order)
             if learnt:
                 for name, values in own.parts.items():
                     wide = np.zeros((len(values), SIZE))

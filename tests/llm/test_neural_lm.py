@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,14 @@ def test_class_probabilities_sum_to_one():
     contexts = np.zeros((neural_lm.CLASSES, neural_lm.CONTEXT), int)
     logs = model.log_probabilities(np.arange(neural_lm.CLASSES), contexts)
     assert np.exp(logs).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_every_position_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(neural_lm, "CHUNK", 7)
+    texts = ["one", None, "two words", "a b c d e f g h i j k l m n o p", ""]  # made up for the test
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", F.col("text").cast("binary"))
+    _, counts = neural_lm.count_words(rows)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts, pa.binary())], ["id", "text"])
+    contexts, targets = map(np.concatenate, zip(*neural_lm.positions(iter([batch]), counts), strict=True))
+    expected = np.concatenate([counts.classes(*neural_lm.words_and_endings((t or "").encode())) for t in texts])
+    assert targets.tolist() == expected.tolist() and len(contexts) == sum(len(tokens(t)) for t in texts)
