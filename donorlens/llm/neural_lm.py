@@ -1,11 +1,13 @@
 """Scoring texts with a log-bilinear language model.
 
-The model predicts each word's class from the few words before it: frequent
-words are classes of their own, the others fall into classes by their last
-letters.  Its representation of the next word is a weighted sum of those of
-the words before.  It learns by noise-contrastive estimation on every
-partition of the corpus at once; partitions' weights are averaged after each
-pass.  Scores are normalised over all classes, and a word's share of its class
+The model predicts units from the few before them.  Frequent words are units
+of their own, and there are more of them the more words the corpus has; all
+other words fall into CLASSES units by their last letters.  The model's
+representation of the next unit is a weighted sum of those of the units before.
+Units are dealt into groups by how frequent they are: a unit's probability is
+its group's times its own within the group, so it is normalised over all units
+at the cost of few.  The model learns on every partition of the corpus at once;
+partitions' weights are averaged after each pass.  A word's share of its class
 follows its count in the whole corpus.
 
 Words are known by 64-bit hashes.  Counts of the most frequent ones are sent
@@ -26,31 +28,37 @@ from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
 
-#: Classes: frequent words first (the end of a text among them), then endings.
-WORDS, ENDINGS = 128, 128
-CLASSES = WORDS + ENDINGS
+#: Units that words without one of their own share.
+CLASSES = 128
+#: Words with units of their own: this power of the number of distinct words.  It
+#: is below 1 so that the weights of all tasks stay small beside the texts.
+LEAST_WORDS, WORDS_POWER = 128, 2 / 3
 SIZE, CONTEXT = 16, 5
 KNOWN_WORDS = 1 << 20
 #: Added to the count of every word, and once for all unknown ones.
 SMOOTHING = 0.1
-PASSES, BATCH, NOISE, RATE = 2, 1024, 64, 0.07
+#: Damps the first steps of a weight.
+FIRST_SQUARE = 1.0
+PASSES, BATCH, RATE = 2, 4096, 0.07
 #: Positions that are shuffled together; only bounds memory.
 CHUNK = 1 << 18
+#: Rows of weights that are averaged together.
+BLOCK = 512
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_and_endings(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and ending class of each lower-cased word and of the end of the text."""
+    """Hash and class of each lower-cased word and of the end of the text."""
     joined = b" ".join((text or b"").lower().split())
     if not joined:
-        return np.array([END]), np.array([WORDS])
+        return np.array([END]), np.array([0])
     codes = np.frombuffer(joined, np.uint8)
     gaps = np.flatnonzero(codes == 32)
     start, end = np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)]))
     last = codes[end - 1].astype(np.uint64)
     before = np.where(end - start > 1, codes[end - 2], 0).astype(np.uint64)
-    ending = WORDS + (mix(last << np.uint64(8) | before) % np.uint64(ENDINGS)).astype(np.int64)
-    return np.append(RunningHash(joined).spans(start, end), END), np.append(ending, WORDS)
+    ending = (mix(last << np.uint64(8) | before) % np.uint64(CLASSES)).astype(np.int64)
+    return np.append(RunningHash(joined).spans(start, end), END), np.append(ending, 0)
 
 
 @dataclass
@@ -59,17 +67,17 @@ class Counts:
 
     tokens: int
     distinct: int
-    top: np.ndarray  # hashes of the words with classes of their own, sorted
+    top: np.ndarray  # hashes of the words with units of their own, sorted
     words: np.ndarray
     known: np.ndarray  # counts of ``words``
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    unit_tokens: np.ndarray  # first the units of ``top``, then the classes
+    unit_words: np.ndarray
 
-    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    def units(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.top):
             return endings
         at = np.minimum(np.searchsorted(self.top, words), len(self.top) - 1)
-        return np.where(self.top[at] == words, at, endings)
+        return np.where(self.top[at] == words, at, len(self.top) + endings)
 
     def look_up(self, words: np.ndarray) -> np.ndarray:
         """Counts of ``words``, -1 where they are not at hand."""
@@ -79,81 +87,127 @@ class Counts:
         return np.where(self.words[at] == words, self.known[at], -1)
 
 
-def _start(noise: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights that predict every class by its share, whatever the context."""
-    rng = np.random.default_rng(0)
-    small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    return {
-        "before": small(CLASSES + 1, SIZE),  # the last row stands before the text
-        "weights": np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32),
-        "next": small(CLASSES, SIZE),
-        "bias": np.log(noise, dtype=np.float32)[:, None],
-    }
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    np.exp(scores - scores.max(1, keepdims=True), out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
+def _log_softmax_at(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
 
 
 @dataclass
 class LogBilinear:
-    noise: np.ndarray  # each class's share of the corpus, above 0
+    """Units are kept by falling share, so that each group's stand together."""
+
+    shares: np.ndarray  # of each unit in the corpus, above 0
     parts: dict[str, np.ndarray] = field(default_factory=dict)
-    squares: dict[str, np.ndarray] = field(default_factory=dict)  # of past gradients
 
     def __post_init__(self):
-        self.noise = self.noise / self.noise.sum()
-        self.parts = self.parts or _start(self.noise)
-
-    def _predicted(self, contexts: np.ndarray) -> np.ndarray:
-        return np.einsum("ncs,cs->ns", self.parts["before"][contexts], self.parts["weights"])
-
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, rng: np.random.Generator) -> None:
-        """One noise-contrastive step: tell the next words from shared noise words."""
-        p = self.parts
-        noise = rng.choice(CLASSES, NOISE, p=self.noise)
-        log_noise = np.log(NOISE * self.noise, dtype=np.float32)
-        q = self._predicted(contexts)
-        true = (q * p["next"][targets]).sum(1) + p["bias"][targets, 0] - log_noise[targets]
-        false = q @ p["next"][noise].T + p["bias"][noise, 0] - log_noise[noise]
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        to_q = up[:, None] * p["next"][targets] + down @ p["next"][noise]
-        gradients = {name: np.zeros_like(values) for name, values in p.items()}
-        np.add.at(gradients["next"], targets, up[:, None] * q)
-        np.add.at(gradients["next"], noise, down.T @ q)
-        np.add.at(gradients["bias"][:, 0], targets, up)
-        np.add.at(gradients["bias"][:, 0], noise, down.sum(0))
-        np.add.at(gradients["before"], contexts, to_q[:, None] * p["weights"])
-        gradients["weights"] += np.einsum("ncs,ns->cs", p["before"][contexts], to_q)
-        for name, gradient in gradients.items():
-            seen = self.squares[name] = self.squares.get(name, 1e-6) + gradient**2
-            p[name] += RATE * gradient / np.sqrt(seen)
-
-    def log_probabilities(self, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability, normalised over all classes."""
-        out = np.empty(len(classes))
-        for i in range(0, len(classes), 4096):
-            part = classes[i : i + 4096]
-            scores = self._predicted(contexts[i : i + 4096]) @ self.parts["next"].T + self.parts["bias"][:, 0]
-            own = scores[np.arange(len(part)), part]
-            highest = scores.max(1)
-            np.exp(np.subtract(scores, highest[:, None], out=scores), out=scores)
-            out[i : i + 4096] = own - highest - np.log(scores.sum(1))
+        self.shares = self.shares / self.shares.sum()
+        n, order = len(self.shares), np.argsort(-self.shares, kind="stable")
+        self.place = np.empty(n, np.int64)
+        self.place[order] = np.arange(n)
+        # Groups of frequent units are small, which keeps the mean cost low.
+        reach = np.cumsum(np.sqrt(self.shares[order]))
+        number = (reach / reach[-1] * np.ceil(np.sqrt(n) / 2) * (1 - 1e-9)).astype(int)
+        self.first = np.append(np.flatnonzero(np.diff(number, prepend=-1)), n)
+        self.group = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        self.parts = self.parts or self._start(self.shares[order])
+        self.squares = {name: np.full_like(values, FIRST_SQUARE) for name, values in self.parts.items()}
+        #: How many positions each row has learnt from.
+        self.learnt = {name: np.zeros(len(values), np.float32) for name, values in self.parts.items()}
+
+    def _start(self, shares: np.ndarray) -> dict[str, np.ndarray]:
+        """Weights that predict every unit by its share, whatever the context."""
+        rng = np.random.default_rng(0)
+        small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        parts = {
+            "before": small(len(shares) + 1, SIZE),  # the last row stands before the text
+            "weights": np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32),
+            "groups": small(len(self.first) - 1, SIZE + 1),  # the last column is added whatever the context
+            "next": small(len(shares), SIZE + 1),
+        }
+        parts["groups"][:, SIZE] = np.log(np.add.reduceat(shares, self.first[:-1]))
+        parts["next"][:, SIZE] = np.log(shares)
+        return parts
+
+    def _predicted(self, before: np.ndarray) -> np.ndarray:
+        predicted = np.ones((len(before), SIZE + 1), np.float32)
+        np.einsum("ncs,cs->ns", before, self.parts["weights"], out=predicted[:, :SIZE])
+        return predicted
+
+    def _by_group(self, places: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each group among the sorted ``places``: where it is there, and its units."""
+        bounds = np.searchsorted(places, self.first)
+        for g in np.flatnonzero(np.diff(bounds)):
+            yield slice(bounds[g], bounds[g + 1]), slice(self.first[g], self.first[g + 1])
+
+    def _step(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray, times: int | np.ndarray) -> None:
+        seen = self.squares[name][rows] + gradient**2
+        self.squares[name][rows] = seen
+        self.parts[name][rows] -= RATE * gradient / np.sqrt(seen)
+        self.learnt[name][rows] += times
+
+    def _tell_apart(self, name: str, rows: slice, predicted: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Make ``own`` more probable among ``rows``; returns the gradient of ``predicted``."""
+        values = self.parts[name][rows]
+        error = _softmax(predicted @ values.T)
+        error[np.arange(len(own)), own] -= 1
+        back = error @ values
+        self._step(name, rows, error.T @ predicted, len(own))
+        return back
+
+    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        """One step towards a higher probability of ``targets``."""
+        places = self.place[targets]
+        order = np.argsort(places)
+        places, contexts = places[order], contexts[order]
+        before = self.parts["before"].take(contexts, 0)
+        predicted = self._predicted(before)
+        back = self._tell_apart("groups", slice(None), predicted, self.group[places])
+        for at, units in self._by_group(places):
+            back[at] += self._tell_apart("next", units, predicted[at], places[at] - units.start)
+        back = back[:, :SIZE]
+        to_before = (back[:, None] * self.parts["weights"]).reshape(-1, SIZE)
+        self._step("weights", slice(None), np.einsum("ncs,ns->cs", before, back), len(places))
+        flat = contexts.ravel()
+        order = np.argsort(flat)
+        rows, first, times = np.unique(flat[order], return_index=True, return_counts=True)
+        self._step("before", rows, np.add.reduceat(to_before.take(order, 0), first), times)
+
+    def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Natural log of each unit's probability, normalised over all units."""
+        out = np.empty(len(units))
+        for i in range(0, len(units), BATCH):
+            places = self.place[units[i : i + BATCH]]
+            order = np.argsort(places)
+            places = places[order]
+            predicted = self._predicted(self.parts["before"].take(contexts[i : i + BATCH][order], 0))
+            logs = _log_softmax_at(predicted @ self.parts["groups"].T, self.group[places])
+            for at, group in self._by_group(places):
+                logs[at] += _log_softmax_at(predicted[at] @ self.parts["next"][group].T, places[at] - group.start)
+            out[i + order] = logs
         return out
 
 
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """Classes of the CONTEXT words before each position."""
-    padded = np.concatenate((np.full(CONTEXT, CLASSES), classes))
-    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[: len(classes)]
+def _contexts(units: np.ndarray, start: int) -> np.ndarray:
+    """The CONTEXT units before each position; ``start`` stands before the text."""
+    padded = np.concatenate((np.full(CONTEXT, start, np.int32), units.astype(np.int32)))
+    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[: len(units)]
 
 
 def positions(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Contexts and next words of every position in the texts, about CHUNK at a time."""
+    """Contexts and next units of every position in the texts, about CHUNK at a time."""
     contexts, targets, size = [], [], 0
     for batch in batches:
         for text in batch.column(1):
-            classes = counts.classes(*words_and_endings(text.as_py()))
-            targets.append(classes)
-            contexts.append(_contexts(classes))
-            size += len(classes)
+            units = counts.units(*words_and_endings(text.as_py()))
+            targets.append(units)
+            contexts.append(_contexts(units, len(counts.unit_tokens)))
+            size += len(units)
             if size >= CHUNK:
                 yield np.concatenate(contexts), np.concatenate(targets)
                 contexts, targets, size = [], [], 0
@@ -183,50 +237,58 @@ def count_words(rows: DataFrame) -> tuple[DataFrame, Counts]:
     # No more than KNOWN_WORDS words can have this share of all tokens.
     frequent = table.where(F.col("n") * KNOWN_WORDS >= tokens).toPandas()
     frequent["hash"] = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    top = frequent.sort_values(["n", "hash"], ascending=[False, True]).head(WORDS).sort_values("hash")
+    own = max(LEAST_WORDS, round(distinct**WORDS_POWER))
+    top = frequent.sort_values(["n", "hash"], ascending=[False, True]).head(own).sort_values("hash")
     frequent = frequent.sort_values("hash")
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     class_tokens[by_ending["ending"]], class_words[by_ending["ending"]] = by_ending["n"], by_ending["words"]
     np.subtract.at(class_tokens, top["ending"].to_numpy(int), top["n"].to_numpy())
     np.subtract.at(class_words, top["ending"].to_numpy(int), 1)
-    class_tokens[: len(top)], class_words[: len(top)] = top["n"], 1
     return table, Counts(
-        tokens, distinct, top["hash"].to_numpy(), frequent["hash"].to_numpy(), frequent["n"].to_numpy(), class_tokens, class_words
+        tokens, distinct, top["hash"].to_numpy(), frequent["hash"].to_numpy(), frequent["n"].to_numpy(),
+        np.append(top["n"].to_numpy(float), class_tokens), np.append(np.ones(len(top)), class_words),
     )
 
 
+def _add_up(tasks: pa.Table) -> pa.Table:
+    """Add up what tasks have learnt about one block of weights."""
+    learnt, total = 0.0, 0.0
+    for a, b in zip(tasks["learnt"], tasks["total"], strict=True):
+        learnt = learnt + np.frombuffer(a.as_py(), np.float32).astype(float)
+        total = total + np.frombuffer(b.as_py(), np.float32).astype(float)
+    return pa.table({"name": tasks["name"][:1], "first": tasks["first"][:1], "learnt": [learnt.tobytes()], "total": [total.tobytes()]})
+
+
 def train(rows: DataFrame, counts: Counts) -> LogBilinear:
     """Learn from all of ``rows`` (id, text); each pass starts from the average of the last."""
-    model = LogBilinear(counts.class_tokens + 1)
+    model = LogBilinear(counts.unit_tokens + 1)
     context = rows.sparkSession.sparkContext
-    columns = [f"v{i}" for i in range(SIZE)]
+    schema = "name string, first long, learnt binary, total binary"
     for number in range(PASSES):
-        shared = context.broadcast((counts, model))
+        shared = context.broadcast((counts, model.shares, model.parts))
 
         def learn(batches: Iterator[pa.RecordBatch], number=number, shared=shared) -> Iterator[pa.RecordBatch]:
-            known, own = shared.value[0], LogBilinear(shared.value[1].noise, {k: v.copy() for k, v in shared.value[1].parts.items()})
-            rng, learnt = np.random.default_rng(number), 0
-            for before, target in positions(batches, known):
-                order = rng.permutation(len(target))
-                for i in range(0, len(order), BATCH):
-                    own.learn(before[order[i : i + BATCH]], target[order[i : i + BATCH]], rng)
-                learnt += len(order)
-            if learnt:
-                for name, values in own.parts.items():
-                    wide = np.zeros((len(values), SIZE))
-                    wide[:, : values.shape[1]] = values
+            known, shares, parts = shared.value
+            own = LogBilinear(shares, {name: values.copy() for name, values in parts.items()})
+            rng = np.random.default_rng(number)
+            for contexts, targets in positions(batches, known):
+                for at in np.array_split(rng.permutation(len(targets)), -(-len(targets) // BATCH)):
+                    own.learn(contexts[at], targets[at])
+            for name, values in own.parts.items():
+                learnt = own.learnt[name]
+                total = values * learnt[:, None]
+                first = [i for i in range(0, len(values), BLOCK) if learnt[i : i + BLOCK].any()]
+                if first:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(values)), pa.array(np.arange(len(values))), pa.array(np.full(len(values), learnt)),
-                         *map(pa.array, (wide * learnt).T)], ["name", "row", "learnt", *columns])
-
-        schema = "name string, row long, learnt long, " + ", ".join(f"{c} double" for c in columns)
-        mean = (
-            rows.mapInArrow(learn, schema).groupBy("name", "row")
-            .agg(*[(F.sum(c) / F.sum("learnt")).alias(c) for c in columns]).toPandas()
-        )
-        for name, part in mean.groupby("name"):
-            values = model.parts[name]
-            values[part["row"]] = part[columns[: values.shape[1]]].to_numpy(np.float32)
+                        [pa.array([name] * len(first)), pa.array(first),
+                         *(pa.array([x[i : i + BLOCK].tobytes() for i in first], pa.binary()) for x in (learnt, total))],
+                        ["name", "first", "learnt", "total"])
+
+        for row in rows.mapInArrow(learn, schema).groupBy("name", "first").applyInArrow(_add_up, schema).toLocalIterator():
+            learnt = np.frombuffer(row["learnt"])
+            total = np.frombuffer(row["total"]).reshape(len(learnt), -1)
+            seen = np.flatnonzero(learnt)
+            model.parts[row["name"]][row["first"] + seen] = total[seen] / learnt[seen, None]
         shared.unpersist()
     return model
 
@@ -250,22 +312,35 @@ def score(df: DataFrame, is_training: str, key: str = "doc_id", text: str = "tex
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value
         # What a word's count is divided by, for words that share a class.
-        total = np.log10(known.class_tokens + SMOOTHING * (known.class_words + 1))
+        total = np.log10(known.unit_tokens + SMOOTHING * (known.unit_words + 1))
+        waiting, size = [], 0
         for batch in batches:
-            found = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words, endings = words_and_endings(text.as_py())
-                classes, n = known.classes(words, endings), known.look_up(words)
-                here, logs = n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING)
-                own_class = classes < len(known.top)
-                by_model = model.log_probabilities(classes, _contexts(classes)).sum() / np.log(10)
-                by_model -= total[classes[~own_class]].sum() + logs[here & own_class].sum()
-                rare, times = np.unique(words[~here], return_counts=True)
-                # The text's own row has a word that no join finds, and no times.
-                own = mix(np.array([key], np.int64).view(np.uint64))
-                found.append((key, np.append(own, rare).view(np.int64), np.append(0, times),
-                              len(words), here.sum(), logs[here].sum(), by_model))
-            yield _stack(found)
+                waiting.append((key, words, known.units(words, endings)))
+                size += len(words)
+                if size >= CHUNK:
+                    yield _stack(measured(waiting, known, model, total))
+                    waiting, size = [], 0
+        if waiting:
+            yield _stack(measured(waiting, known, model, total))
+
+    def measured(texts: list[tuple], known: Counts, model: LogBilinear, total: np.ndarray) -> list[tuple]:
+        contexts = np.concatenate([_contexts(units, len(total)) for _, _, units in texts])
+        logs = model.log_probabilities(np.concatenate([units for _, _, units in texts]), contexts)
+        first = np.cumsum([0, *(len(units) for _, _, units in texts[:-1])])
+        found = []
+        for (key, words, units), by_model in zip(texts, np.add.reduceat(logs, first) / np.log(10), strict=True):
+            n = known.look_up(words)
+            here, logs = n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING)
+            own_unit = units < len(known.top)
+            by_model -= total[units[~own_unit]].sum() + logs[here & own_unit].sum()
+            rare, times = np.unique(words[~here], return_counts=True)
+            # The text's own row has a word that no join finds, and no times.
+            own = mix(np.array([key], np.int64).view(np.uint64))
+            found.append((key, np.append(own, rare).view(np.int64), np.append(0, times),
+                          len(words), here.sum(), logs[here].sum(), by_model))
+        return found
 
     def _stack(found: list[tuple]) -> pa.RecordBatch:
         lengths = [len(f[1]) for f in found]

@@ -60,5 +60,24 @@ def test_every_position_is_learnt_from(spark, monkeypatch):
     _, counts = neural_lm.count_words(rows)
     batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts, pa.binary())], ["id", "text"])
     contexts, targets = map(np.concatenate, zip(*neural_lm.positions(iter([batch]), counts), strict=True))
-    expected = np.concatenate([counts.classes(*neural_lm.words_and_endings((t or "").encode())) for t in texts])
+    expected = np.concatenate([counts.units(*neural_lm.words_and_endings((t or "").encode())) for t in texts])
     assert targets.tolist() == expected.tolist() and len(contexts) == sum(len(tokens(t)) for t in texts)
+
+
+def test_frequent_words_are_units_of_their_own(spark, sf01):
+    texts = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", F.col("text").cast("binary"))
+    few, all_words = (neural_lm.count_words(rows)[1] for rows in (texts.where("doc_id % 8 = 0"), texts))
+    assert 128 < len(few.top) < len(all_words.top)
+    assert all_words.unit_tokens.sum() == all_words.tokens and all_words.unit_words.sum() == all_words.distinct
+
+
+def test_each_of_many_units_is_learnt():
+    model, rng = neural_lm.LogBilinear(np.ones(1000)), np.random.default_rng(1)
+    following = rng.permutation(1000)
+    for _ in range(300):
+        contexts = rng.integers(1000, size=(2000, neural_lm.CONTEXT))
+        model.learn(contexts, following[contexts[:, -1]])
+    contexts = rng.integers(1000, size=(2000, neural_lm.CONTEXT))
+    assert model.log_probabilities(following[contexts[:, -1]], contexts).mean() > np.log(1 / 1000) + 1
+    every = model.log_probabilities(np.arange(1000), np.repeat(contexts[:1], 1000, 0))
+    assert np.exp(every).sum() == pytest.approx(1, rel=1e-4)
