@@ -2,7 +2,8 @@
 
 Every window of WINDOW bytes has an entropy; how rarely that entropy occurs in
 the collection says how characteristic the window is.  The rarest window of
-each stretch becomes a feature.  Features go into a chain of Bloom filters,
+each stretch becomes a feature.  Windows also reach over both ends of a text,
+so that short texts have as many for their length as long ones.  Features go into a chain of Bloom filters,
 a new one when the last is full.  The more bits two chains share beyond
 chance, the more text they have in common.
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.hashing import RunningHash, mix
 
-WINDOW, STRETCH = 64, 64
+WINDOW, STRETCH = 16, 16
+#: Texts have at least about so many stretches; those of short ones are shorter.
+LEAST_STRETCHES = 4
 FILTER_BITS, FEATURES, HASHES = 2048, 128, 5
 LEVELS = 256
 #: Windows below this entropy (bits a byte), such as rules and padding, say nothing.
@@ -52,11 +55,17 @@ def entropy_levels(data: bytes) -> np.ndarray:
     return (highest - total) * (LEVELS - 1) // highest
 
 
+def _with_margins(data: bytes) -> bytes:
+    """``data`` with room for windows that hold only its first or last bytes."""
+    margin = bytes(WINDOW - 1)
+    return margin + data + margin if data else data
+
+
 def _count_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(LEVELS, np.int64)
     for batch in batches:
         for text in batch.column(0):
-            counts += np.bincount(entropy_levels(text.as_py() or b""), minlength=LEVELS)
+            counts += np.bincount(entropy_levels(_with_margins(text.as_py() or b"")), minlength=LEVELS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(counts)], ["level", "n"])
 
 
@@ -88,13 +97,11 @@ def fingerprint(data: bytes, rarity: np.ndarray) -> np.ndarray:
     """The text's filters, one row of 64-bit words each; none for an empty text."""
     if not data:
         return np.empty((0, FILTER_BITS // 64), np.uint64)
-    running = RunningHash(data)
-    if len(data) < WINDOW:
-        features = running.spans(np.array([0]), np.array([len(data)]))
-    else:
-        rank = rarity[entropy_levels(data)].astype(np.uint64) << np.uint64(56)
-        chosen = _sliding_min(rank | running.windows(WINDOW) >> np.uint64(8), STRETCH)
-        features = mix(chosen[np.flatnonzero(np.diff(chosen, prepend=~chosen[:1]))])
+    stretch = min(STRETCH, 1 + len(data) // LEAST_STRETCHES)
+    data = _with_margins(data)
+    rank = rarity[entropy_levels(data)].astype(np.uint64) << np.uint64(56)
+    chosen = _sliding_min(rank | RunningHash(data).windows(WINDOW) >> np.uint64(8), stretch)
+    features = mix(chosen[np.flatnonzero(np.diff(chosen, prepend=~chosen[:1]))])
     chain = np.arange(len(features)) // FEATURES
     bits = np.zeros((chain[-1] + 1, FILTER_BITS), np.uint8)
     for k in range(HASHES):

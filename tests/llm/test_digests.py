@@ -11,9 +11,9 @@ from donorlens.llm import digests
 def test_entropy_levels_equal_the_definition():
     data = "".join(random.Random(1).choices("aaabbc defgh\n", k=400)).encode() + b"-" * 70
     for i, level in enumerate(digests.entropy_levels(data)):
-        counts = Counter(data[i : i + 64]).values()
-        entropy = sum(n / 64 * math.log2(64 / n) for n in counts)
-        assert level == pytest.approx(entropy / 6 * 255, abs=1.1)
+        window = data[i : i + digests.WINDOW]
+        entropy = sum(n / len(window) * math.log2(len(window) / n) for n in Counter(window).values())
+        assert level == pytest.approx(entropy / math.log2(digests.WINDOW) * 255, abs=1.1)
 
 
 def test_every_document_meets_its_successor(spark, odd_documents, monkeypatch, sha):
@@ -40,6 +40,16 @@ def test_likeness_follows_the_text_in_common(spark, sf01):
     assert (rows["near_edited"] > rows["near_next"]).mean() > 0.97
 
 
+def test_short_texts_are_like_their_edited_copies(spark):
+    words = "".join(random.Random(2).choices("etaoinshrdlu   ", k=40_000))  # made up for the test
+    texts = [(i, words[100 * i : 100 * i + 12 + i % 88]) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = digests.compare_with_edits(documents, digests.fit_rarity(documents)).toPandas()
+    for _, alike in rows.groupby(rows["n_chars"] // 25):
+        assert alike["near_edited"].median() > 0.15 and alike["near_next"].median() < 0.05
+    assert (rows["near_edited"] > rows["near_next"]).mean() > 0.95
+
+
 def test_empty_and_single_row_tables(spark):
     schema = "doc_id long, text string"
     rarity = digests.fit_rarity(spark.createDataFrame([], schema))
