@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from donorlens.llm import (
     byte_bpe,
+    collocations,
     digests,
     importance_sampling,
     jaccard_join,
     language_id,
     neural_lm,
+    packing,
     repeated_text,
     source_mix,
+    token_alignment,
     topk_search,
     warc,
 )
@@ -125,3 +128,31 @@ def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scored = neural_lm.score(documents, "training")
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best phrases of two or three words in each language."""
+    return collocations.mine(_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 1024 tokens."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"), path, end=2)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_alignments(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_texts(
+        _table(spark, base_dir, "documents").select("doc_id", "text"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    path = f"{run_folder(spark, 'document_alignments')}/aligned"
+    rows = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest, "links")
+    rows.write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.drop("links").join(token_alignment.score_links(stored, "row"), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
