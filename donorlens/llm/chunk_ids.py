@@ -56,14 +56,17 @@ def slices(batches: Iterable[pa.RecordBatch], text: int, together: int = TOGETHE
 
 
 class Remembered:
-    """What ``make`` gives for each distinct chunk (a mapping for a set of them)."""
+    """What ``make`` gives for each distinct chunk (a mapping for a set of them).
 
-    def __init__(self, make: Callable[[set[str]], dict]):
-        self.make, self.known, self.size = make, {}, 0
+    It starts afresh after ``most`` characters.
+    """
+
+    def __init__(self, make: Callable[[set[str]], dict], most: int = REMEMBERED):
+        self.make, self.most, self.known, self.size = make, most, {}, 0
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make sure that the chunks of all ``texts`` are in ``known``."""
-        if self.size > REMEMBERED:
+        if self.size > self.most:
             self.known, self.size = {}, 0
         new = set().union(*texts).difference(self.known)
         self.size += sum(map(len, new))

@@ -23,6 +23,9 @@ from donorlens.sources.storage import checkpoint_root
 
 #: Most kinds of links whose counts are sent to every task; the others are joined.
 KNOWN_LINKS = 1 << 20
+#: Characters of the texts that are aligned together, and of the chunks that are remembered.
+TOGETHER, MOST_REMEMBERED = 1_000_000, 4_000_000
+_OF_B = np.uint32(1 << 31)
 
 
 def align_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,23 +88,28 @@ class Aligner:
 
     def __init__(self, a: ChunkIds, b: ChunkIds):
         self.sides = a, b
-        self.chunks = Remembered(self._of_chunks)
+        self.chunks = Remembered(self._of_chunks, MOST_REMEMBERED)
+        self.altered: set[str] = set()
         self.written = _numbers(len(a.entries), "|"), _numbers(len(b.entries), ";")
 
-    def _of_chunks(self, new: set[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """Both sides' ids of each chunk; none where a side changes its bytes."""
+    def _of_chunks(self, new: set[str]) -> dict[str, bytes]:
+        """Both sides' ids of each chunk in a row, those of b with the highest bit set."""
         (a, altered_a), (b, altered_b) = (side.of_chunks(new) for side in self.sides)
-        return {chunk: None if chunk in altered_a or chunk in altered_b else (a[chunk], b[chunk]) for chunk in new}
+        self.altered |= altered_a | altered_b
+        return {chunk: a[chunk] + (np.frombuffer(b[chunk], "<u4") | _OF_B).tobytes() for chunk in new}
 
     def _tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Both sides' ids of all texts in a row, and where each text's end."""
         cuts = [chunks_after_space(text) if text else [] for text in texts]
         self.chunks.learn(cuts)
-        found = [list(map(self.chunks.known.__getitem__, cut)) for cut in cuts]
-        found = [[] if None in pairs else pairs for pairs in found]
-        packed = [[b"".join([pair[side] for pair in pairs]) for pairs in found] for side in (0, 1)]
-        ids = [np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in packed]
-        return ids, [np.cumsum([len(text) // 4 for text in side]) for side in packed]
+        if self.altered:
+            cuts = [cut if self.altered.isdisjoint(cut) else [] for cut in cuts]
+        packed = [b"".join(map(self.chunks.known.__getitem__, cut)) for cut in cuts]
+        ends = np.cumsum([len(text) // 4 for text in packed])
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        of_b = ids >= _OF_B
+        ends_b = np.append(0, np.cumsum(of_b))[ends]
+        return [ids[~of_b].astype(np.int64), (ids[of_b] & ~_OF_B).astype(np.int64)], [ends - ends_b, ends_b]
 
     def __call__(self, texts: list[str]) -> list[pa.Array]:
         """``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` of each text."""
@@ -161,7 +169,7 @@ def align_texts(df: DataFrame, byte_level: str, pieces: str, text: str = "text")
         if name not in _aligners:
             _aligners.clear()
             _aligners[name] = Aligner(byte_level_ids(shared.value[0]), piece_ids(shared.value[1]))
-        for part, texts in slices(batches, 0):
+        for part, texts in slices(batches, 0, TOGETHER):
             yield pa.RecordBatch.from_arrays([*part.columns[1:], *_aligners[name](texts)], schema.names)
 
     return rows.mapInArrow(align, schema)
