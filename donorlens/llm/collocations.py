@@ -27,9 +27,9 @@ from donorlens.sources.storage import checkpoint_root
 
 UNKNOWN = "und"
 #: Characters of the texts that are hashed together.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 #: Word positions that one automaton is built from, and the bits for its distinct words.
-SHARD_WORDS, WORD_BITS = 1 << 21, 21
+SHARD_WORDS, WORD_BITS = 1 << 20, 21
 #: Word positions of all texts in one range, about.
 RANGE_WORDS = 1 << 21
 #: Texts, about, from which the bounds of ranges are taken.
@@ -74,16 +74,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each word, and of all words of each language (with a null text)."""
     for words, langs in _words(batches):
         keys, first, n = np.unique(words.keys, return_index=True, return_counts=True)
-        texts = [words.data[s:e] for s, e in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
+        texts = [words.data[s:e].decode() for s, e in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
         named = [langs[i] for i in words.text[first].tolist()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(named, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n)],
-            ["key", "lang", "word", "n"])
         totals: dict[str, int] = {}
         for lang, size in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist(), strict=True):
             totals[lang] = totals.get(lang, 0) + size
         yield pa.RecordBatch.from_arrays(
-            [pa.array([0] * len(totals)), pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.string()), pa.array(list(totals.values()))],
+            [pa.array([*keys.view(np.int64).tolist(), *[0] * len(totals)]), pa.array([*named, *totals], pa.string()),
+             pa.array([*texts, *[None] * len(totals)], pa.string()), pa.array([*n.tolist(), *totals.values()])],
             ["key", "lang", "word", "n"])
 
 
