@@ -42,6 +42,8 @@ FIRST_HUBS, MORE_HUBS = 128, 32
 #: 64-bit words of the short bitmap by which pairs are ruled out as they are formed.
 SKETCH_WORDS = 8
 SAMPLE_TEXTS, MOST_COMMON = 16_384, 1_000_000
+#: Signatures that a task sends on together, which bounds its memory.
+SIGNATURES_TOGETHER = 100_000
 
 
 def _largest_difference(n: int, most: int) -> int:
@@ -163,8 +165,12 @@ def common_shingles(rows: DataFrame, total: int) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
     """Signatures of each set that the task has not seen before."""
     seen: set[bytes] = set()
+    signs, ids, waiting = [], [], 0
+
+    def gathered() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(ids))], ["sign", "id"])
+
     for batch in batches:
-        signs, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             shingles = word_shingles(text.as_py(), SHINGLE_WORDS)
             name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -172,9 +178,12 @@ def _sign(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.R
                 seen.add(name)
                 signs.append(signatures(shingles, common.value))
                 ids.append(np.full(len(signs[-1]), key, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(ids))], ["sign", "id"]
-        )
+                waiting += len(signs[-1])
+            if waiting >= SIGNATURES_TOGETHER:
+                yield gathered()
+                signs, ids, waiting = [], [], 0
+    if waiting:
+        yield gathered()
 
 
 def _shingle_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
