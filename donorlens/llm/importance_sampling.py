@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.hashing import RunningHash, mix
+from donorlens.llm.pinning import pin
 from donorlens.operators.ordering import global_rank
+from donorlens.sources.storage import checkpoint_root
 
 BUCKETS = 1 << 16
 #: Added to every bucket's count in both models.
 SMOOTHING = 0.5
+#: Most texts that the target model is learnt from.
+MOST_TARGETS = 500_000
 
 #: Letters and digits (and bytes of longer characters) are 1, other visible bytes 2.
 _KINDS = np.array([1 if chr(b).isalnum() or b > 127 else 0 if b <= 32 else 2 for b in range(256)], np.uint8)
@@ -53,14 +57,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (bucket, *counts[:, bucket])], ["bucket", "target", "every"])
 
 
-def fit(df: DataFrame, is_target: str, text: str = "text") -> np.ndarray:
-    """Log ratio of the two models for each bucket, counted over all of ``df``.
+def fit(df: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
+    """Log ratio of the two models for each bucket.
 
-    ``is_target`` names a boolean column; null counts as false.  Without
-    target texts every ratio is that of smoothing alone.
+    All of ``df`` is counted as the raw text.  The target texts are those whose
+    ``key`` is in ``targets``, or MOST_TARGETS of them, chosen by hash, if there are
+    more: so many are enough for BUCKETS counts, and texts need not be moved to
+    find them.  Without target texts every ratio is that of smoothing alone.
     """
+    chosen = targets.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(MOST_TARGETS)
+    df = df.select(key, text).join(F.broadcast(chosen.withColumn("is_target", F.lit(True))), key, "left")
     counts = (
-        df.select(F.col(text).cast("binary"), is_target)
+        df.select(F.col(text).cast("binary"), "is_target")
         .mapInArrow(_count, "bucket long, target long, every long")
         .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas()
     )
@@ -76,6 +84,7 @@ def resample(df: DataFrame, ratios: np.ndarray, share: float, key: str = "doc_id
     ``share`` of all documents, rounded, are selected.  Empty and null texts
     have weight 1 (log 0).  Reruns with the same seed agree.
     """
+    checkpoint_root(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +94,7 @@ def resample(df: DataFrame, ratios: np.ndarray, share: float, key: str = "doc_id
 
     weighed = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary")).mapInArrow(
         weigh, "id long, log_weight double"
-    )
+    ).transform(pin)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = weighed.withColumn("_noisy", F.col("log_weight") - F.log(-F.log(uniform)))
     ranked, total = global_rank(noisy, [F.desc("_noisy"), F.col("id")], "_place")

@@ -101,8 +101,7 @@ def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = labels.toDF("doc_id", "good")
     held_out = _bucket(F.col("doc_id"), 4) == 2
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
-    marked = documents.join(labels.where("good").distinct(), "doc_id", "left").withColumn("target", F.col("good") & ~held_out)
-    ratios = importance_sampling.fit(marked, "target")
+    ratios = importance_sampling.fit(documents, labels.where(F.col("good") & ~held_out))
     share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
     return importance_sampling.resample(documents, ratios, share).withColumn("held_out", held_out)
 
