@@ -24,6 +24,7 @@ LEAST_REVISIT_BYTES = 100
 #: Ranges up to this far apart are read together, in reads of at most READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 FILE_BYTES = 256 << 20
+TASK_BYTES = 16 << 20
 
 INDEX = "file string, offset long, length long, url string, digest string, record_id long"
 RECORDS = (
@@ -167,7 +168,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that the ``selected`` index rows point to, as ``RECORDS``.
 
     Index rows are dealt out by file and stretch of the file, so a large
-    archive is read by many tasks, each from front to back.
+    archive is read by many tasks, each from front to back.  A task reads
+    about TASK_BYTES.
     """
     schema = _arrow_schema(RECORDS)
 
@@ -188,5 +190,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                     )
 
     stretch = F.floor(F.col("offset") / F.lit(READ_BYTES))
-    placed = selected.select("file", "offset", "length").repartition("file", stretch)
+    # Index rows are small, so Spark would give them all to one task.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    placed = selected.select("file", "offset", "length").repartition(size // TASK_BYTES + 1, "file", stretch)
     return placed.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)

@@ -59,3 +59,11 @@ def test_every_page_of_a_table(spark, sf01):
     )
     same = result.join(pages, "page_id").where("payload_bytes = n and payload_digest = d")
     assert same.count() == pages.count() == result.count()
+
+
+def test_archives_are_read_by_several_tasks(spark, pages, folder, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 200)
+    index = warc.write_archives(warc.plan_records(pages).repartition(6, "record_id"), folder)
+    records = warc.read_records(index, folder)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert records.count() == pages.count()
