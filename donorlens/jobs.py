@@ -7,6 +7,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_micros_literal
 from donorlens.operators import sampling, stats
+from donorlens.operators.compare import compare_groups
 from donorlens.operators.encode import dummy_name, one_hot, sorted_categories
 from donorlens.operators.impute import impute_iterative
 from donorlens.operators.ordering import split_first_rest
+from donorlens.operators.profile import column_profile
 from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
-from donorlens.plans import attrition, extract, flags, model, modelling, prospects, receipts
+from donorlens.plans import attrition, extract, flags, leak_free, model, modelling, prospects, receipts
 from donorlens.plans.modelling import NUMERIC_FEATURES
 from donorlens.sources.csv_io import scan_csv, write_csv
 from donorlens.sources.shards import complete_shards, write_missing_shards
@@ -147,6 +150,32 @@ def modelling_table(spark: SparkSession, base: str) -> DataFrame:
     return stored_modelling_table(spark, base)
 
 
+def _giving_days(spark: SparkSession, base: str) -> DataFrame:
+    t = CrmTables(spark, base)
+    return leak_free.giving_days(t.receipts, t.receipt_batches, t.campaign_sources)
+
+
+def leak_free_modelling_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the modelling table with giving features from before each household's first bequest."""
+    rows = leak_free.leak_free_table(build_modelling_table(spark, base), leak_free.usable_giving(_giving_days(spark, base)))
+    return replace_table(rows, f"{run_folder(spark, 'leak_free_modelling_table')}/modelling_table")
+
+
+def cohort_shift(spark: SparkSession, base: str) -> DataFrame:
+    """How far the living households that the model scores differ from the deceased ones it learns from."""
+    table = build_modelling_table(spark, base).checkpoint()
+    return compare_groups(
+        table, list(NUMERIC_FEATURES), F.col("death_flag") == 1, F.col("death_flag") == 0, ("deceased", "living")
+    )
+
+
+def source_column_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and distinct values of every column of the CRM tables and among predicted households."""
+    t = CrmTables(spark, base)
+    predicted = build_modelling_table(spark, base).join(_predicted(spark, base), "family_id", "left_semi")
+    return column_profile({name: t.table(name) for name in CRM_TABLES} | {"predicted_households": predicted})
+
+
 def cohort_counts(spark: SparkSession, base: str) -> DataFrame:
     """Sizes of the deceased (training) and living (scoring) cohorts and their bequestors."""
     return modelling.cohort_counts(build_modelling_table(spark, base))
@@ -566,6 +595,23 @@ def score_living_donors(spark: SparkSession, base: str) -> DataFrame:
     return run_bequest_model(spark, base, cross_validation=False)["living"]
 
 
+#: The date as of which the model is replayed.
+BACKTEST_CUTOFF = dt.date(2019, 7, 1)
+
+
+def bequest_backtest(spark: SparkSession, base: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """Score the households living at ``cutoff`` by a model of that day; mark those that left a bequest since."""
+    t = CrmTables(spark, base)
+    households = leak_free.backtest_cohorts(
+        build_modelling_table(spark, base), _giving_days(spark, base), leak_free.death_dates(t.profiles, t.account_flags), cutoff
+    )
+    stored = replace_table(households, f"{run_folder(spark, 'bequest_backtest')}/households")
+    runs = model.run_bequest_model(
+        stored.drop("later_bequest"), _region_categories(spark, base), strategies=("mean",), cross_validation=False
+    )
+    return runs["mean"].living.select("family_id", "probability").join(stored.select("family_id", "later_bequest"), "family_id")
+
+
 def fit_forest_importances(spark: SparkSession, base: str) -> DataFrame:
     """Impurity importances of the refitted forest, ranked per imputer."""
     return run_bequest_model(spark, base, cross_validation=False)["importances"]

@@ -202,13 +202,17 @@ def gift_rows(receipts: DataFrame) -> DataFrame:
     return receipts.where((F.col("net_amount") > 0) & F.col("transaction_type_code").isin(*GIFT_TYPES))
 
 
-def bequest_rows(receipts: DataFrame, batches: DataFrame, sources: DataFrame) -> DataFrame:
-    """Gift receipts booked through a bequest-ledger source, with their batch date and fiscal year."""
+def bequest_gifts(receipts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Gift receipts booked through a bequest-ledger source."""
     bequest_sources = sources.where(F.col("general_ledger_account").startswith(BEQUEST_LEDGER_PREFIX)).select(
         "source_id"
     )
-    rows = gift_rows(receipts).join(bequest_sources, "source_id", "left_semi")
-    return rows.join(batches.select("batch_id", "batch_date", "fiscal_year"), "batch_id", "inner")
+    return gift_rows(receipts).join(bequest_sources, "source_id", "left_semi")
+
+
+def bequest_rows(receipts: DataFrame, batches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Bequests with their batch date and fiscal year."""
+    return bequest_gifts(receipts, sources).join(batches.select("batch_id", "batch_date", "fiscal_year"), "batch_id", "inner")
 
 
 def _order_key(*value_cols: str) -> F.Column:

@@ -48,11 +48,17 @@ NUMERIC_FEATURES = (
 )
 
 
+#: Which of several equally fresh household summaries counts: the one with the greater first difference.
+SUMMARY_ORDER = (
+    "total_transactions", "first_gift_amount", "first_gift_date", "mrc_amount", "mrc_date", "hpc_amount", "hpc_date",
+)
+
+
 def latest_household_summary(summaries: DataFrame) -> DataFrame:
     """Per family, the household summary with the latest refresh (ties: larger total).
 
-    Rows that still tie prefer a complete summary, then the greater values,
-    so the choice never depends on row order.
+    Rows that still tie prefer a complete summary, then the greater values in
+    SUMMARY_ORDER, so the choice never depends on row order.
     """
     household = summaries.where(F.col("summary_type") == extract.HOUSEHOLD_SUMMARY_TYPE)
     complete = F.lit(True)
@@ -61,7 +67,7 @@ def latest_household_summary(summaries: DataFrame) -> DataFrame:
     chosen = household.groupBy("family_id").agg(
         F.max_by(
             F.struct(*extract.GIFT_SUMMARY_COLUMNS),
-            F.struct("refreshed_ts", "total_amount", complete.alias("complete"), *extract.GIFT_SUMMARY_COLUMNS),
+            F.struct("refreshed_ts", "total_amount", complete.alias("complete"), *SUMMARY_ORDER),
         ).alias("s")
     )
     return chosen.select("family_id", *[F.col(f"s.{c}").alias(c) for c in extract.GIFT_SUMMARY_COLUMNS])
@@ -171,8 +177,8 @@ s AS (
                   total_transactions IS NOT NULL AND total_amount IS NOT NULL AND first_gift_amount IS NOT NULL
                   AND first_gift_date IS NOT NULL AND mrc_date IS NOT NULL AND mrc_amount IS NOT NULL
                   AND hpc_date IS NOT NULL AND hpc_amount IS NOT NULL,
-                  total_transactions, total_amount, first_gift_amount, first_gift_date, mrc_date, mrc_amount,
-                  hpc_date, hpc_amount)) AS s
+                  total_transactions, first_gift_amount, first_gift_date, mrc_amount, mrc_date, hpc_amount,
+                  hpc_date)) AS s
   FROM gift_summaries WHERE summary_type = 'DEV_OVERALL - HOUSEHOLD' GROUP BY family_id
 ),
 beq AS (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_date
-from donorlens.plans.extract import bequest_rows, bequest_state, finish_bequest_state, gift_rows
+from donorlens.plans.extract import bequest_gifts, bequest_rows, bequest_state, finish_bequest_state, gift_rows
 
 LATE_AFTER_DAYS = 30
 
@@ -55,15 +55,21 @@ def _largest_key() -> F.Column:
     )
 
 
+def gift_state_of(counts: F.Column) -> list[F.Column]:
+    """Aggregates over the gifts for which ``counts``: number, total, earliest, latest and largest."""
+    of = lambda value: F.when(counts, value)
+    return [
+        F.count(of(F.lit(1))).alias("gifts"),
+        F.sum(of(F.col("net_amount"))).cast("decimal(38,2)").alias("total"),
+        F.min(of(_row_key())).alias("first_row"),
+        F.max(of(_row_key())).alias("last_row"),
+        F.max(of(_largest_key())).alias("largest_row"),
+    ]
+
+
 def gift_state(gifts: DataFrame, key: str) -> DataFrame:
-    """Giving state per ``key``: count, total, earliest, latest and largest gift."""
-    return gifts.groupBy(key).agg(
-        F.count(F.lit(1)).alias("gifts"),
-        F.sum("net_amount").cast("decimal(38,2)").alias("total"),
-        F.min(_row_key()).alias("first_row"),
-        F.max(_row_key()).alias("last_row"),
-        F.max(_largest_key()).alias("largest_row"),
-    )
+    """Giving state per ``key``."""
+    return gifts.groupBy(key).agg(*gift_state_of(F.lit(True)))
 
 
 def finish_household_summary(state: DataFrame) -> DataFrame:
@@ -110,19 +116,20 @@ def finish_bequest(state: DataFrame) -> DataFrame:
     return finish_bequest_state(state, BEQUEST_KEYS)
 
 
-def _recompute_touched(target, arrived: DataFrame, receipts: DataFrame, keys: list[str], build_state) -> DataFrame:
-    """Replace the stored rows of every key that ``arrived`` mentions.
+def _recompute_touched(target, arrived: DataFrame, receipts: DataFrame, keys: list[str], relevant, build_state) -> DataFrame:
+    """Replace the stored rows of every key that a ``relevant`` arrival has.
 
     They are computed anew from all ``receipts``, so neither late nor repeated
     deliveries can be lost or counted twice, and merging the same rows again
-    changes nothing.
+    changes nothing.  ``relevant`` cuts receipts to those that the stored rows
+    are made from; only these, once each, meet the keys.
     """
     stored = target.read()
     if stored is None:
         return target.commit(build_state(receipts))
-    touched = arrived.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    touched = relevant(arrived).select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-    fresh = build_state(receipts.join(touched, same, "left_semi"))
+    fresh = build_state(dedup_receipts(relevant(receipts)).join(touched, same, "left_semi"))
     return target.commit(stored.join(touched, same, "left_anti").unionByName(fresh))
 
 
@@ -132,7 +139,7 @@ def household_summary_state(batches: DataFrame):
 
 def upsert_household_summary(target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame) -> DataFrame:
     """Merge newly arrived receipts into a stored household summary (``receipts`` has them too)."""
-    return _recompute_touched(target, arrived, receipts, ["family_id"], household_summary_state(batches))
+    return _recompute_touched(target, arrived, receipts, ["family_id"], gift_rows, household_summary_state(batches))
 
 
 def bequest_history_state(batches: DataFrame, sources: DataFrame):
@@ -143,7 +150,8 @@ def upsert_bequest_history(
     target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame, sources: DataFrame
 ) -> DataFrame:
     """Merge newly arrived receipts into a stored bequest history by (account, family), NULL matching NULL."""
-    return _recompute_touched(target, arrived, receipts, BEQUEST_KEYS, bequest_history_state(batches, sources))
+    relevant = lambda rows: bequest_gifts(rows, sources)
+    return _recompute_touched(target, arrived, receipts, BEQUEST_KEYS, relevant, bequest_history_state(batches, sources))
 
 
 def receipt_validation(
