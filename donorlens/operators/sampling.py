@@ -4,15 +4,14 @@ Folds come from a global rank by (label, seeded hash, id), so each label's
 rows are dealt round-robin into the folds without a per-label window.
 
 SMOTE needs each minority row's k nearest minority neighbours.  The exact
-search never materialises all pairs as rows: minority rows are hashed into
-blocks of bounded size, each (query block, candidate block) pair meets in
-one cogrouped task that computes distances with numpy and keeps only the k
-closest candidates per query, and a final per-query window keeps the k best
-over all candidate blocks.  Memory per task is bounded by the block size;
-compute is the inherent n^2 of an exact search, spread over
-(n / block)^2 tasks.
-
-The approximate search replaces the all-blocks pairing with L random
+search orders rows by their distance to one point and cuts them into blocks.
+By the triangle inequality two rows are at least as far apart as these
+distances differ, so the neighbours found in a row's own block bound the other
+blocks that can hold a closer one, and only these are compared with it.  Rows with equal
+features are searched once.  Two blocks meet in one cogrouped task, which keeps
+the k closest candidates per row; memory per task is bounded by the block size.
+
+The approximate search replaces the blocks with L random
 projections: rows are ranked along each projection and only rows in the same
 or an adjacent window of ``window`` ranks are compared.  Ranks are unique,
 so no window grows with duplicate or skewed values.
@@ -24,6 +23,8 @@ partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -59,8 +60,8 @@ def _neighbour_frame(qids, nids, dists, feats) -> pd.DataFrame:
     )
 
 
-def _block_topk(k: int):
-    """Per (query block, candidate block): the k closest other candidates of each query."""
+def _block_topk(k: int, with_self: bool = False):
+    """Per (query block, candidate block): the k closest candidates of each query."""
 
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
@@ -70,22 +71,21 @@ def _block_topk(k: int):
         qid = queries["id"].to_numpy()
         cid = candidates["cid"].to_numpy()
         out_q, out_n, out_d, out_f = [], [], [], []
-        step = max(1, 4_000_000 // max(1, len(c)))
+        most = min(k, len(c)) - 1
+        step = max(1, 4_000_000 // c.size)
         for lo in range(0, len(q), step):
             diff = q[lo : lo + step, None, :] - c[None, :, :]
             dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            dist[qid[lo : lo + step, None] == cid[None, :]] = np.inf
-            for row in range(dist.shape[0]):
-                d = dist[row]
-                finite = np.isfinite(d)
-                if not finite.any():
-                    continue
-                order = np.lexsort((cid[finite], d[finite]))[:k]
-                idx = np.flatnonzero(finite)[order]
+            if not with_self:
+                dist[qid[lo : lo + step, None] == cid[None, :]] = np.inf
+            reach = np.partition(dist, most, axis=1)[:, most]
+            for row, d in enumerate(dist):
+                near = np.flatnonzero((d <= reach[row]) & np.isfinite(d))
+                idx = near[np.lexsort((cid[near], d[near]))[:k]]
                 out_q.extend([qid[lo + row]] * len(idx))
                 out_n.extend(cid[idx].tolist())
                 out_d.extend(d[idx].tolist())
-                out_f.extend([c[j].tolist() for j in idx])
+                out_f.extend(c[idx].tolist())
         return _neighbour_frame(out_q, out_n, out_d, out_f)
 
     return run
@@ -97,27 +97,69 @@ def _keep_k_best(cands: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("j") < k).select("qid", "j", "nid", "dist", "nfeat")
 
 
-def exact_neighbours(points: DataFrame, k: int, block_rows: int = 2048, n: int | None = None) -> DataFrame:
-    """``(qid, j, nid, dist, nfeat)``: the k nearest other points of each point (Euclidean).
+def _other_blocks(bounds: np.ndarray):
+    """Send each query to the blocks whose distances ``bounds`` (lowest, highest) come within its reach."""
 
-    ``points`` has ``id`` (unique) and ``feat`` (array<double>); ``n`` is its
-    row count when already known.  Ties in distance go to the smaller id.
-    """
-    n = points.count() if n is None else n
-    blocks = max(1, -(-n // block_rows))
-    keyed = points.withColumn("_b", F.pmod(F.xxhash64(F.col("id")), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = keyed.select(F.col("_b").alias("qb"), F.explode(all_blocks).alias("cb"), "id", "feat")
-    # Candidate columns get their own names: both sides come from one plan.
-    cands = keyed.select(
-        F.explode(all_blocks).alias("qb"), F.col("_b").alias("cb"), F.col("id").alias("cid"), F.col("feat").alias("cfeat")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for queries in batches:
+            # Distances are rounded, hence a little more reach.
+            reach = queries["reach"].to_numpy() * (1 + 1e-9) + 1e-9 * (1 + queries["d"].to_numpy())
+            first = np.searchsorted(bounds[1], queries["d"].to_numpy() - reach, side="left")
+            last = np.searchsorted(bounds[0], queries["d"].to_numpy() + reach, side="right")
+            queries["cb"] = [[b for b in range(lo, hi) if b != own] for lo, hi, own in zip(first, last, queries["qb"], strict=True)]
+            yield queries[["qb", "cb", "id", "feat"]]
+
+    return run
+
+
+def neighbour_lists(points: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """``id``, ``feat`` and ``near``: each point's k nearest others as ``(dist, nid, nfeat)``, closest first."""
+    # Of equal points only the first k + 1 can be among anyone's k nearest.
+    copy = F.row_number().over(Window.partitionBy("feat").orderBy("id"))
+    distinct = points.select("id", "feat", copy.alias("copy")).where(F.col("copy") <= k + 1)
+    corner = [r["x"] for r in points.select(F.posexplode("feat").alias("i", "x")).groupBy("i").agg(F.min("x").alias("x")).orderBy("i").collect()]
+    from_corner = F.zip_with("feat", F.array(*map(F.lit, corner)), lambda a, b: (a - b) * (a - b))
+    placed = distinct.withColumn("d", F.sqrt(F.aggregate(from_corner, F.lit(0.0), lambda total, x: total + x)))
+    ranked, _ = global_rank(placed, ["d", "id"], "_r")
+    keyed = ranked.withColumn("b", F.floor(F.col("_r") / F.lit(block_rows)).cast("int")).drop("_r").checkpoint()
+    # One pair of numbers for each block.
+    ends = keyed.groupBy("b").agg(F.min("d"), F.max("d")).orderBy("b").collect()
+    bounds = np.array([tuple(r)[1:] for r in ends]).reshape(-1, 2).T
+
+    candidates = keyed.select(F.col("b").alias("cb"), F.col("id").alias("cid"), F.col("feat").alias("cfeat"))
+    queries = keyed.where("copy = 1").select(F.col("b").alias("qb"), "id", "feat", "d")
+    search = _block_topk(k + 1, with_self=True)
+    inside = (
+        queries.select("qb", "id", "feat").groupBy("qb").cogroup(candidates.groupBy("cb"))
+        .applyInPandas(lambda a, b: search(a, b), NEIGHBOUR_SCHEMA).checkpoint()
     )
-    found = (
-        queries.groupBy("qb", "cb")
-        .cogroup(cands.groupBy("qb", "cb"))
-        .applyInPandas(lambda a, b: _block_topk(k)(a, b), NEIGHBOUR_SCHEMA)
+    reach = inside.groupBy("qid").agg(F.when(F.count("*") > k, F.max("dist")).otherwise(float("inf")).alias("reach"))
+    spread = (
+        queries.join(reach, F.col("id") == F.col("qid")).select("qb", "id", "feat", "d", "reach")
+        .mapInPandas(_other_blocks(bounds), "qb int, cb array<int>, id long, feat array<double>")
+        .withColumn("cb", F.explode("cb")).checkpoint()
     )
-    return _keep_k_best(found, k)
+    pairs = spread.select(F.col("qb").alias("for_qb"), F.col("cb").alias("of_cb")).distinct()
+    wanted = candidates.join(pairs, F.col("cb") == F.col("of_cb")).drop("cb")
+    outside = (
+        spread.groupBy("qb", "cb").cogroup(wanted.groupBy("for_qb", "of_cb"))
+        .applyInPandas(lambda a, b: search(a, b), NEIGHBOUR_SCHEMA)
+    )
+    best = _keep_k_best(inside.unionByName(outside), k + 1)
+    lists = best.groupBy("qid").agg(F.array_sort(F.collect_list(F.struct("dist", "nid", "nfeat"))).alias("near"))
+    of_feature = queries.select("id", "feat").join(lists, F.col("id") == F.col("qid")).select("feat", "near")
+    others = F.slice(F.filter("near", lambda other: other["nid"] != F.col("id")), 1, k)
+    return points.select("id", "feat").join(of_feature, "feat").select("id", "feat", others.alias("near"))
+
+
+def exact_neighbours(points: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """``(qid, j, nid, dist, nfeat)``: the k nearest other points of each point (Euclidean).
+
+    ``points`` has ``id`` (unique) and ``feat`` (array<double>).  Ties in
+    distance go to the smaller id.
+    """
+    lists = neighbour_lists(points, k, block_rows)
+    return lists.select(F.col("id").alias("qid"), F.posexplode("near").alias("j", "n")).select("qid", "j", "n.nid", "n.dist", "n.nfeat")
 
 
 def approximate_neighbours(
@@ -205,29 +247,23 @@ def smote(
     k_eff = min(k, m - 1)
     points = base.where(F.col("y") == minority).select("id", "feat").checkpoint(eager=True)
     if method == "exact":
-        neighbours = exact_neighbours(points, k_eff, block_rows, n=m)
+        near = neighbour_lists(points, k_eff, block_rows).drop("feat")
     elif method == "approximate":
-        neighbours = approximate_neighbours(points, k_eff, window=window, seed=seed)
+        near = approximate_neighbours(points, k_eff, window=window, seed=seed).groupBy(F.col("qid").alias("id")).agg(
+            F.array_sort(F.collect_list(F.struct("dist", "nid", "nfeat"))).alias("near")
+        )
     else:
         raise ValueError(f"unknown neighbour method {method!r}")
-    # Read twice below (neighbour counts and the pairing): computed once.
-    neighbours = neighbours.checkpoint(eager=True)
     per_row, extra = divmod(deficit, m)
     order, _ = global_rank(
         points.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id"))), [F.col("_h"), F.col("id")], "_r"
     )
-    copies = order.select(
-        "id",
-        "feat",
-        (F.lit(per_row) + F.when(F.col("_r") < F.lit(extra), 1).otherwise(0)).alias("_copies"),
-    ).where(F.col("_copies") > 0)
-    made = copies.select("id", "feat", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    have = neighbours.groupBy("qid").agg(F.count(F.lit(1)).alias("_kq"))
-    made = made.join(have, made.id == have.qid, "inner").drop("qid")
-    made = made.withColumn(
-        "j", F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("copy"), F.lit("neighbour")), F.col("_kq")).cast("int")
-    ).withColumn("u", row_hash_unit(seed, F.col("id"), F.col("copy"), F.lit("gap")))
-    paired = made.join(neighbours.select("qid", "j", "nfeat"), (made.id == neighbours.qid) & (made.j == neighbours.j))
+    copies = F.lit(per_row) + F.when(F.col("_r") < F.lit(extra), 1).otherwise(0)
+    # Each row meets its neighbours before it is multiplied.
+    made = order.select("id", "feat", copies.alias("_copies")).where("_copies > 0").join(near, "id").where(F.size("near") > 0)
+    made = made.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    chosen = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("copy"), F.lit("neighbour")), F.size("near")).cast("int")
+    paired = made.select("id", "feat", F.col("near")[chosen]["nfeat"].alias("nfeat"), row_hash_unit(seed, F.col("id"), F.col("copy"), F.lit("gap")).alias("u"))
     synthetic = paired.select(
         F.col("id").alias(id_col),
         F.lit(True).alias("synthetic"),

@@ -67,7 +67,7 @@ class ForestSettings:
     ``cache_node_ids`` keeps each row's node between passes (checkpointed
     every ``checkpoint_interval`` passes), which shortens deep-tree fits
     several times over.  ``partitions`` fixes the training layout (rows
-    hash-partitioned and sorted by id), because bootstrap samples depend on
+    hash-partitioned and sorted by id and features), because bootstrap samples depend on
     it; ``None`` uses the session's default parallelism.
     """
 
@@ -100,7 +100,8 @@ def training_frame(df: DataFrame, settings: ForestSettings) -> DataFrame:
     """Training rows in a fixed layout: hash-partitioned and sorted, then pinned."""
     parts = settings.partitions or df.sparkSession.sparkContext.defaultParallelism
     order = [c for c in ("family_id", "synthetic", "features") if c in df.columns]
-    laid_out = df.repartition(parts, "family_id").sortWithinPartitions(*order)
+    # Synthetic rows carry their source's id: features spread the copies of one household.
+    laid_out = df.repartition(parts, *order).sortWithinPartitions(*order)
     return laid_out.select(
         "*", array_to_vector("features").alias("_vec"), F.col(LABEL).cast("double").alias("_label")
     ).checkpoint(eager=True)

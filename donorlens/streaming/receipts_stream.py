@@ -12,14 +12,13 @@ the watermark has passed is dropped as late rather than counted twice.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from donorlens.functions.columns import utc_date
 from donorlens.plans.extract import BEQUEST_LEDGER_PREFIX, GIFT_TYPES
+from donorlens.sources.storage import list_children
 
 DEDUP_DELAY = "1 day"
 LATE_CUTOFF_DAYS = 30
@@ -98,36 +97,35 @@ def compact_household_totals(spark: SparkSession, sink: str, table_root: str) ->
 
 # ---------------------------------------------------------------- first-bequest alerts
 
-ALERT_SCHEMA = "family_id long, txn_id long, account_id long, net_amount decimal(18,2), posted_ts timestamp"
-ALERT_STATE_SCHEMA = "alerted boolean"
-
+def _first_bequests(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each household's earliest (posted, txn) bequest."""
+    bequest_sources = sources.where(F.col("general_ledger_account").startswith(BEQUEST_LEDGER_PREFIX)).select("source_id")
+    bequests = _gifts(rows).where(F.col("family_id").isNotNull()).join(bequest_sources, "source_id", "left_semi")
+    first = bequests.groupBy("family_id").agg(F.min(F.struct("posted_ts", "txn_id", "account_id", "net_amount")).alias("r"))
+    return first.select("family_id", "r.txn_id", "r.account_id", "r.net_amount", "r.posted_ts")
 
-def _first_bequest(key, frames, state):
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values(["posted_ts", "txn_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["family_id", "txn_id", "account_id", "net_amount", "posted_ts"]]
 
+def _alert_writer(sources: DataFrame, sink: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        alerts = _first_bequests(batch, sources)
+        spark = batch.sparkSession
+        # A repeated batch must not take its own alerts for earlier ones.
+        earlier = [name for name in list_children(spark, sink) if name.startswith("epoch=") and int(name[6:]) < epoch_id]
+        if earlier:
+            known = spark.read.schema(alerts.schema).parquet(*(f"{sink}/{name}" for name in earlier))
+            alerts = alerts.join(known.select("family_id"), "family_id", "left_anti")
+        alerts.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
 
-def bequest_alert_stream(stream: DataFrame, sources: DataFrame) -> DataFrame:
-    """One alert per household, for its earliest (posted, txn) bequest; later ones raise nothing."""
-    bequest_sources = sources.where(F.col("general_ledger_account").startswith(BEQUEST_LEDGER_PREFIX)).select(
-        "source_id"
-    )
-    bequests = _gifts(stream).where(F.col("family_id").isNotNull()).join(bequest_sources, "source_id", "left_semi")
-    return bequests.groupBy("family_id").applyInPandasWithState(
-        _first_bequest, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return write
 
 
 def start_bequest_alerts(stream: DataFrame, sources: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    writer = bequest_alert_stream(stream, sources).writeStream.outputMode("append").foreachBatch(_epoch_writer(sink))
+    """Write one alert per household, for the earliest bequest of the batch that brings its first.
+
+    Each batch is cut to one row per household before it meets the alerts that
+    are already written.
+    """
+    writer = stream.writeStream.outputMode("append").foreachBatch(_alert_writer(sources, sink))
     return _run(writer, checkpoint, available_now)
 
 
@@ -191,14 +189,7 @@ def household_totals_at_rest(receipts: DataFrame) -> DataFrame:
 
 
 def bequest_alerts_at_rest(receipts: DataFrame, sources: DataFrame) -> DataFrame:
-    bequest_sources = sources.where(F.col("general_ledger_account").startswith(BEQUEST_LEDGER_PREFIX)).select(
-        "source_id"
-    )
-    rows = _gifts(receipts).where(F.col("family_id").isNotNull()).join(bequest_sources, "source_id", "left_semi")
-    first = rows.groupBy("family_id").agg(
-        F.min(F.struct("posted_ts", "txn_id", "account_id", "net_amount")).alias("r")
-    )
-    return first.select("family_id", "r.txn_id", "r.account_id", "r.net_amount", "r.posted_ts")
+    return _first_bequests(receipts, sources)
 
 
 def daily_totals_at_rest(receipts: DataFrame, cutoff_days: int = LATE_CUTOFF_DAYS) -> DataFrame:

@@ -1,17 +1,21 @@
 """Small cases with expected rows worked out by hand."""
 
+import io
 import tempfile
 import zipfile
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from donorlens import jobs
 from donorlens.operators import sampling, stats
-from donorlens.plans import extract, model, prospects
-from donorlens.sources import storage
+from donorlens.plans import extract, model, modelling, prospects
+from donorlens.sources import storage, zipped
 from donorlens.sources.zipped import scan_zipped_csv
 from donorlens.streaming import receipts_stream
 
@@ -135,3 +139,55 @@ def test_mailing_gain_and_metric_comparison(spark):
     assert {(r["metric"], r["value"]) for r in model.compare_metrics(results).collect()} == {
         ("accuracy", 0.9), ("auc_pr", None), ("1.precision", 0.5), ("1.recall", 0.25), ("1.f1-score", 0.3),
     }
+
+
+def test_neighbours_of_many_equal_points_and_far_groups(spark):
+    """Made-up points: a third are equal, the others lie in groups far apart."""
+    rng = np.random.default_rng(3)
+    points = np.concatenate([np.full((200, 3), 7.0), rng.normal(0, 1, (200, 3)) + 1000.0 * rng.integers(0, 20, (200, 1)), rng.integers(0, 3, (200, 3))])
+    rows = [(int(i), [float(x) for x in points[j]]) for j, i in enumerate(rng.permutation(len(points)))]
+    found: dict[int, list] = {}
+    for r in sampling.exact_neighbours(spark.createDataFrame(rows, "id long, feat array<double>"), 4, block_rows=20).collect():
+        found.setdefault(r["qid"], []).append((r["j"], r["nid"]))
+    ids = np.array([i for i, _ in rows])
+    for i, feat in rows:
+        distance = np.sqrt(((points - feat) ** 2).sum(1))
+        distance[ids == i] = np.inf
+        assert sorted(found[i]) == list(enumerate(ids[np.lexsort((ids, distance))[:4]]))
+
+
+def test_points_are_compared_with_near_blocks_only():
+    bounds = np.array([[0.0, 10.0, 20.0, 30.0], [9.0, 19.0, 29.0, 39.0]])
+    queries = pd.DataFrame({"qb": [1, 1, 1], "id": [1, 2, 3], "feat": [[0.0]] * 3, "d": [15.0, 11.0, 15.0], "reach": [1.0, 2.5, np.inf]})
+    (sent,) = sampling._other_blocks(bounds)([queries])
+    assert sent["cb"].tolist() == [[], [0], [0, 2, 3]]
+
+
+def test_copies_of_few_rows_are_spread_over_all_partitions(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("family_id"), (F.col("id") < 3).cast("int").alias("bequest_received"), F.array(F.col("id") * 1.0, F.rand(1)).alias("features"))
+    balanced = sampling.smote(rows, "features", "bequest_received", "family_id", 5, 42)
+    frame = model.training_frame(balanced, model.ForestSettings(partitions=8))
+    sizes = [r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * (20_000 - 3) and max(sizes) <= 2 * sum(sizes) / 8
+
+
+def test_zip_members_are_parsed_in_parts(monkeypatch):
+    """A made-up archive whose second member is only in its last bytes no UTF-8."""
+    monkeypatch.setattr(zipped, "FRAME_ROWS", 1000)
+    monkeypatch.setattr(zipped, "PIECE_BYTES", 64)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("a.csv", "id,name\n" + "".join(f"{i},é\n" for i in range(2500)))
+        archive.writestr("b.CSV", ("name,id\n" + "x,1\n" * 100 + "é,2\n").encode("latin-1"))
+        archive.writestr("empty.csv", "")
+    schema = T.StructType().add("id", "long").add("name", "string")
+    frames = list(zipped._unpack(buffer.getvalue(), schema, None))
+    assert [len(frame) for frame in frames] == [1000, 1000, 500, 101]
+    assert frames[0]["name"][0] == "é" and frames[-1].iloc[-1].tolist() == [2, "é"]
+
+
+def test_the_greater_latest_gift_decides_between_equal_summaries(spark):
+    columns = "summary_type string, family_id long, refreshed_ts timestamp, total_transactions long, total_amount int, first_gift_amount int, first_gift_date date, mrc_amount int, mrc_date date, hpc_amount int, hpc_date date"
+    row = lambda amount, day: ("DEV_OVERALL - HOUSEHOLD", 1, datetime(2024, 1, 1), 1, 5, 5, date(2020, 1, 1), amount, date(2020, 1, day), 5, date(2020, 1, 1))
+    found = modelling.latest_household_summary(spark.createDataFrame([row(3, 9), row(9, 3)], columns)).first()
+    assert found["mrc_amount"] == 9
