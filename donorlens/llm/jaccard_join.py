@@ -31,6 +31,7 @@ from donorlens.llm.components import connected_components
 from donorlens.llm.hashing import mix, word_shingles
 from donorlens.llm.joins import join_texts
 from donorlens.llm.pinning import pin
+from donorlens.llm.row_numbers import for_each_row
 from donorlens.sources.storage import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -206,13 +207,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([left.filter(mask), right.filter(mask)], ["src", "dst"])
 
 
+@for_each_row
 def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest key reachable over links, the document's
     own included.  White space separates words and A-Z count as a-z; a text
     with fewer than five words is one shingle, and one without words links
-    with nothing.  Keys are distinct integers.
+    with nothing.  Keys are integers; rows with equal keys stay apart.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.pinning import pin
+from donorlens.llm.row_numbers import for_each_row
 from donorlens.sources.storage import checkpoint_root
 
 #: Units that words without one of their own share.
@@ -293,6 +294,7 @@ def train(rows: DataFrame, counts: Counts) -> LogBilinear:
     return model
 
 
+@for_each_row
 def score(df: DataFrame, is_training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text with a model learnt from the ``is_training`` rows.
 
@@ -300,7 +302,7 @@ def score(df: DataFrame, is_training: str, key: str = "doc_id", text: str = "tex
     the training rows have), ``train_tokens``, ``base_score`` (log10
     probability by smoothed word counts alone) and ``score`` (by the model).  A
     null text counts as empty.  Without training rows every word is unknown.
-    Keys are distinct integers.
+    Keys are integers; rows with equal keys stay apart.
     """
     checkpoint_root(df.sparkSession)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary"), is_training)

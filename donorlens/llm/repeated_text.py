@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.pinning import pin
+from donorlens.llm.row_numbers import for_each_row
 from donorlens.sources.storage import checkpoint_root
 
 LENGTH = 100
@@ -206,6 +207,7 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+@for_each_row
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
                    whole_characters: bool = False) -> DataFrame:
     """``key``, ``kept`` (binary) and ``removed`` (spans of bytes) for every document.
@@ -214,7 +216,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
     document with a smaller key, or further ahead in the same one.  Texts are
     compared as UTF-8 as they stand in the input, so a first occurrence always
     stays.  A null text counts as empty; texts shorter than LENGTH stay whole.
-    Keys are distinct integers.  With ``whole_characters`` a character that a
+    Keys are integers; rows with equal keys stay apart.  With ``whole_characters`` a character that a
     cut goes through is removed too, so that ``kept`` is text again.
     """
     checkpoint_root(df.sparkSession)

@@ -108,11 +108,11 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
                 F.coalesce("end", F.shiftleft("last_slice", 64 - SLICE_BITS) - 1).alias("end"))
     )
     decided = plan.join(ends, F.col("source").eqNullSafe(F.col("end_source")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "whole", "end"
+        F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"), F.col("end").alias("_end")
     )
     return (
         sized.join(F.broadcast(decided), F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("repeats", (F.col("whole") + F.coalesce(F.col("_order") <= F.col("end"), F.lit(False)).cast("int")).cast("int"))
+        .withColumn("repeats", (F.col("_whole") + F.coalesce(F.col("_order") <= F.col("_end"), F.lit(False)).cast("int")).cast("int"))
         .select(*work.columns, "size", "source_size", "target", "repeats")
     )
 
