@@ -6,7 +6,9 @@ other words fall into CLASSES units by their last letters.  The model's
 representation of the next unit is a weighted sum of those of the units before.
 Units are dealt into groups by how frequent they are: a unit's probability is
 its group's times its own within the group, so it is normalised over all units
-at the cost of few.  The model learns on every partition of the corpus at once;
+at the cost of few.  Both probabilities are learnt by noise-contrastive
+estimation: telling what follows from noise drawn by share, which needs no sums
+over all units.  The model learns on every partition of the corpus at once;
 partitions' weights are averaged after each pass.  A word's share of its class
 follows its count in the whole corpus.
 
@@ -40,7 +42,9 @@ KNOWN_WORDS = 1 << 20
 SMOOTHING = 0.1
 #: Damps the first steps of a weight.
 FIRST_SQUARE = 1.0
-PASSES, BATCH, RATE = 2, 4096, 0.07
+PASSES, BATCH, RATE = 1, 4096, 0.14
+#: Noise units and groups that each position is told from.
+NOISE = 4
 #: Positions that are shuffled together; only bounds memory.
 CHUNK = 1 << 18
 #: Rows of weights that are averaged together.
@@ -88,12 +92,6 @@ class Counts:
         return np.where(self.words[at] == words, self.known[at], -1)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    np.exp(scores - scores.max(1, keepdims=True), out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
-
-
 def _log_softmax_at(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     scores -= scores.max(1, keepdims=True)
     return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
@@ -116,23 +114,28 @@ class LogBilinear:
         number = (reach / reach[-1] * np.ceil(np.sqrt(n) / 2) * (1 - 1e-9)).astype(int)
         self.first = np.append(np.flatnonzero(np.diff(number, prepend=-1)), n)
         self.group = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        self.parts = self.parts or self._start(self.shares[order])
+        self.sorted_shares = self.shares[order]
+        of_groups = np.add.reduceat(self.sorted_shares, self.first[:-1])
+        within = self.sorted_shares / of_groups[self.group]
+        #: Log of how much noise there is of each group, and of each unit in its group.
+        self.noise = {"groups": np.log(NOISE * of_groups), "next": np.log(NOISE * within)}
+        self.parts = self.parts or self._start()
         self.squares = {name: np.full_like(values, FIRST_SQUARE) for name, values in self.parts.items()}
         #: How many positions each row has learnt from.
         self.learnt = {name: np.zeros(len(values), np.float32) for name, values in self.parts.items()}
 
-    def _start(self, shares: np.ndarray) -> dict[str, np.ndarray]:
+    def _start(self) -> dict[str, np.ndarray]:
         """Weights that predict every unit by its share, whatever the context."""
         rng = np.random.default_rng(0)
         small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         parts = {
-            "before": small(len(shares) + 1, SIZE),  # the last row stands before the text
+            "before": small(len(self.shares) + 1, SIZE),  # the last row stands before the text
             "weights": np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32),
             "groups": small(len(self.first) - 1, SIZE + 1),  # the last column is added whatever the context
-            "next": small(len(shares), SIZE + 1),
+            "next": small(len(self.shares), SIZE + 1),
         }
-        parts["groups"][:, SIZE] = np.log(np.add.reduceat(shares, self.first[:-1]))
-        parts["next"][:, SIZE] = np.log(shares)
+        for name, noise in self.noise.items():
+            parts[name][:, SIZE] = noise - np.log(NOISE)
         return parts
 
     def _predicted(self, before: np.ndarray) -> np.ndarray:
@@ -152,25 +155,39 @@ class LogBilinear:
         self.parts[name][rows] -= RATE * gradient / np.sqrt(seen)
         self.learnt[name][rows] += times
 
-    def _tell_apart(self, name: str, rows: slice, predicted: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Make ``own`` more probable among ``rows``; returns the gradient of ``predicted``."""
-        values = self.parts[name][rows]
-        error = _softmax(predicted @ values.T)
-        error[np.arange(len(own)), own] -= 1
-        back = error @ values
-        self._step(name, rows, error.T @ predicted, len(own))
-        return back
-
-    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        """One step towards a higher probability of ``targets``."""
+    def _contrast(self, name: str, predicted: np.ndarray, rows: np.ndarray, is_noise: bool, back: np.ndarray) -> None:
+        """Tell each position's unit or group (sorted ``rows``) from noise, or noise from it."""
+        values = self.parts[name].take(rows, 0)
+        surplus = np.einsum("ns,ns->n", predicted, values) - self.noise[name][rows]
+        # The share of noise among what looks like this, or of data if it is noise.
+        error = 1 / (1 + np.exp(-surplus)) - (not is_noise)
+        error = error.astype(np.float32)[:, None]
+        back += error * values
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        self._step(name, rows[first], np.add.reduceat(error * predicted, first), np.diff(first, append=len(rows)))
+
+    def learn(self, contexts: np.ndarray, targets: np.ndarray, rng: np.random.Generator) -> None:
+        """One step of telling ``targets`` from noise, drawn by share and shared by the batch.
+
+        Groups are told from NOISE other ones, and units from NOISE of their group.
+        """
         places = self.place[targets]
         order = np.argsort(places)
         places, contexts = places[order], contexts[order]
+        groups = self.group[places]
         before = self.parts["before"].take(contexts, 0)
         predicted = self._predicted(before)
-        back = self._tell_apart("groups", slice(None), predicted, self.group[places])
-        for at, units in self._by_group(places):
-            back[at] += self._tell_apart("next", units, predicted[at], places[at] - units.start)
+        back = np.zeros_like(predicted)
+        self._contrast("next", predicted, places, False, back)
+        self._contrast("groups", predicted, groups, False, back)
+        through = np.append(0, np.cumsum(self.sorted_shares))
+        for _ in range(NOISE):
+            start, end = through[self.first[:-1]], through[self.first[1:]]
+            drawn = np.searchsorted(through, start + rng.random(len(start)) * (end - start), side="right") - 1
+            drawn = np.clip(drawn, self.first[:-1], self.first[1:] - 1)
+            self._contrast("next", predicted, drawn[groups], True, back)
+            group = self.group[min(np.searchsorted(through, rng.random() * through[-1], side="right") - 1, len(self.group) - 1)]
+            self._contrast("groups", predicted, np.full(len(places), group), True, back)
         back = back[:, :SIZE]
         to_before = (back[:, None] * self.parts["weights"]).reshape(-1, SIZE)
         self._step("weights", slice(None), np.einsum("ncs,ns->cs", before, back), len(places))
@@ -274,7 +291,7 @@ def train(rows: DataFrame, counts: Counts) -> LogBilinear:
             rng = np.random.default_rng(number)
             for contexts, targets in positions(batches, known):
                 for at in np.array_split(rng.permutation(len(targets)), -(-len(targets) // BATCH)):
-                    own.learn(contexts[at], targets[at])
+                    own.learn(contexts[at], targets[at], rng)
             for name, values in own.parts.items():
                 learnt = own.learnt[name]
                 total = values * learnt[:, None]

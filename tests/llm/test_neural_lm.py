@@ -76,7 +76,7 @@ def test_each_of_many_units_is_learnt():
     following = rng.permutation(1000)
     for _ in range(300):
         contexts = rng.integers(1000, size=(2000, neural_lm.CONTEXT))
-        model.learn(contexts, following[contexts[:, -1]])
+        model.learn(contexts, following[contexts[:, -1]], rng)
     contexts = rng.integers(1000, size=(2000, neural_lm.CONTEXT))
     assert model.log_probabilities(following[contexts[:, -1]], contexts).mean() > np.log(1 / 1000) + 1
     every = model.log_probabilities(np.arange(1000), np.repeat(contexts[:1], 1000, 0))
