@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from donorlens.llm.batches import in_parts
 from donorlens.llm.components import connected_components
 from donorlens.llm.hashing import mix, word_shingles
 from donorlens.llm.joins import join_texts
@@ -122,7 +123,7 @@ def _may_be_similar(a: bytes, size_a: int, b: bytes, size_b: int) -> bool:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         sizes, keys, bitmaps, sketches = [], [], [], []
         for text in batch.column(1):
             shingles = word_shingles(text.as_py(), SHINGLE_WORDS)
@@ -139,14 +140,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         keep = [_may_be_similar(*pair) for pair in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
         mask = pa.array(keep, pa.bool_())
         yield pa.RecordBatch.from_arrays([c.filter(mask) for c in batch.columns[:2]], ["src", "dst"])
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         sets = [word_shingles(text.as_py(), SHINGLE_WORDS) for text in batch.column(1)]
         found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
@@ -171,7 +172,7 @@ def _sign(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.R
     def gathered() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(ids))], ["sign", "id"])
 
-    for batch in batches:
+    for batch in in_parts(batches):
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             shingles = word_shingles(text.as_py(), SHINGLE_WORDS)
             name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -188,14 +189,14 @@ def _sign(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.R
 
 
 def _shingle_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         sets = [word_shingles(text.as_py(), SHINGLE_WORDS).tobytes() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets are similar enough."""
-    for batch in batches:
+    for batch in in_parts(batches):
         left, right, sets_l, sets_r = batch.columns
         keep = []
         for a, b in zip(sets_l, sets_r, strict=True):

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from donorlens.llm.batches import in_parts
 from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.pinning import pin
 from donorlens.llm.row_numbers import for_each_row
@@ -150,7 +151,7 @@ def _span_arrays(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         found, owners = [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             found.append(sample_positions(text.as_py() or b""))
@@ -162,7 +163,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         ranks, owners, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for key, text, (start, end) in zip(batch.column(0).to_pylist(), batch.column(1), _span_arrays(batch.column(2)), strict=True):
             counts = end - start - LENGTH + 1
@@ -184,7 +185,7 @@ def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         kept, removed = [], []
         for text, (start, end) in zip(batch.column(1), _span_arrays(batch.column(2)), strict=True):
             data, at, parts = text.as_py() or b"", 0, []

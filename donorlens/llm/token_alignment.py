@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.batches import in_parts
 from donorlens.llm.chunk_ids import ChunkIds, Remembered, byte_level_ids, chunks_after_space, piece_ids, slices
 from donorlens.llm.pinning import pin
 from donorlens.sources.storage import checkpoint_root
@@ -180,7 +181,7 @@ def _links(column: pa.Array) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(_links(batch.column(0)), return_counts=True))), ["link", "n"])
 
 
@@ -207,7 +208,7 @@ def score_links(aligned: DataFrame, key: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, n, is_best = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, links = batch.column(0).to_numpy(), _links(batch.column(1))
             sizes = np.array([len(value) // 8 for value in batch.column(1).to_pylist()])
             at = np.minimum(np.searchsorted(kinds, links), max(0, len(kinds) - 1))
