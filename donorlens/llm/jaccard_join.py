@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from donorlens.llm.batches import in_parts
+from donorlens.llm.batches import bound_batches, in_parts
 from donorlens.llm.components import connected_components
 from donorlens.llm.hashing import mix, word_shingles
 from donorlens.llm.joins import join_texts
@@ -219,6 +219,7 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    bound_batches(spark)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     described = rows.mapInArrow(
         _describe, "id long, n_shingles long, set_key binary, bitmap binary, sketch array<long>"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from donorlens.llm.batches import in_parts
+from donorlens.llm.batches import bound_batches, in_parts
 from donorlens.llm.hashing import RunningHash, mix
 from donorlens.llm.pinning import pin
 from donorlens.llm.row_numbers import for_each_row
@@ -221,6 +221,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
     cut goes through is removed too, so that ``kept`` is text again.
     """
     checkpoint_root(df.sparkSession)
+    bound_batches(df.sparkSession)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
     of_core = Window.partitionBy("core")
