@@ -162,23 +162,22 @@ def search(data: DataFrame, is_query: Column, k: int, key: str = "vec_id", vecto
         F.max("distance").alias("radius"), F.count("*").alias("n"), F.min("floor").alias("floor")
     ).collect()
 
-    def blocks(cell, rows_each: int) -> list[int]:
-        return [cell["cell"] << 20 | i for i in range(-(-cell["n"] // rows_each))]
-
-    # Pairs of a query block and a data block that may hold a good enough score.
+    # Pairs of a query cell and a data cell that may hold a good enough score: at most PIVOTS squared.
     pairs = []
     for g in asking:
         for c in cells:
             a, b = pivots[g["cell"]], pivots[c["cell"]]
             bound = a @ b + g["radius"] * np.linalg.norm(b) + c["radius"] * np.linalg.norm(a) + g["radius"] * c["radius"]
             if bound + 1e-9 * (abs(bound) + 1) >= g["floor"]:
-                pairs += [(x, y) for x in blocks(g, GROUP_ROWS) for y in blocks(c, BLOCK_ROWS)]
-    plan = spark.createDataFrame(pairs, "query_block long, data_block long")
+                pairs.append((g["cell"], -(-g["n"] // GROUP_ROWS), c["cell"], -(-c["n"] // BLOCK_ROWS)))
+    plan = spark.createDataFrame(pairs, "query_cell int, query_blocks long, data_cell int, data_blocks long")
 
-    def in_blocks(df: DataFrame, counted: list, rows_each: int, name: str) -> DataFrame:
-        parts = F.create_map(*[F.lit(x) for c in counted for x in (c["cell"], len(blocks(c, rows_each)))])
-        number = F.pmod(F.xxhash64("id"), F.element_at(parts, F.col("cell")).cast("long"))
-        return df.withColumn(name, F.shiftleft(F.col("cell").cast("long"), 20) + number).drop("cell", "distance").join(plan, name)
+    def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side that it has to meet."""
+        met = df.withColumnRenamed("cell", f"{own}_cell").drop("distance").join(F.broadcast(plan), f"{own}_cell")
+        return met.withColumn(f"{own}_block", F.pmod(F.xxhash64("id"), f"{own}_blocks")).withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
+        ).drop("query_blocks", "data_blocks")
 
     def best_of_blocks(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         found = DualTreeSearch(
@@ -192,10 +191,10 @@ def search(data: DataFrame, is_query: Column, k: int, key: str = "vec_id", vecto
             "score": found.scores[keep].astype(np.int64),
         })
 
-    names = ["query_block", "data_block"]
+    names = ["query_cell", "query_block", "data_cell", "data_block"]
     found = (
-        in_blocks(asked, asking, GROUP_ROWS, "query_block").groupBy(*names)
-        .cogroup(in_blocks(placed, cells, BLOCK_ROWS, "data_block").groupBy(*names))
+        in_blocks(asked, "query", "data").groupBy(*names)
+        .cogroup(in_blocks(placed, "data", "query").groupBy(*names))
         .applyInPandas(best_of_blocks, "query_id long, id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
