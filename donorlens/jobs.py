@@ -21,7 +21,19 @@ from donorlens.operators.impute import impute_iterative
 from donorlens.operators.ordering import split_first_rest
 from donorlens.operators.profile import column_profile
 from donorlens.operators.reshape import flatten_json, normalize_columns, report_schema
-from donorlens.plans import attrition, extract, flags, leak_free, model, modelling, prospects, receipts
+from donorlens.plans import (
+    attrition,
+    extract,
+    flags,
+    indicators,
+    leak_free,
+    mailing,
+    model,
+    modelling,
+    mortality,
+    prospects,
+    receipts,
+)
 from donorlens.plans.modelling import NUMERIC_FEATURES
 from donorlens.sources.csv_io import scan_csv, write_csv
 from donorlens.sources.shards import complete_shards, write_missing_shards
@@ -115,6 +127,20 @@ def household_death_marks(spark: SparkSession, base: str) -> DataFrame:
     return attrition.household_death_marks(t.profiles, t.account_flags)
 
 
+def mortality_by_age(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly death rate of individual donors at each age."""
+    t = CrmTables(spark, base)
+    return mortality.mortality_by_age(t.profiles, t.account_flags)
+
+
+def death_mark_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Households whose death mark in the modelling table conflicts with other records."""
+    t = CrmTables(spark, base)
+    return mortality.death_mark_audit(
+        build_modelling_table(spark, base), t.profiles, t.account_flags, t.receipts, t.receipt_batches, t.campaign_sources
+    )
+
+
 # ---------------------------------------------------------------- modelling table and prospects
 
 
@@ -161,6 +187,11 @@ def leak_free_modelling_table(spark: SparkSession, base: str) -> DataFrame:
     return replace_table(rows, f"{run_folder(spark, 'leak_free_modelling_table')}/modelling_table")
 
 
+def giving_rhythm(spark: SparkSession, base: str) -> DataFrame:
+    """Time between gifts of each household of the leak-free modelling table."""
+    return leak_free.giving_rhythm(build_modelling_table(spark, base), _giving_days(spark, base))
+
+
 def cohort_shift(spark: SparkSession, base: str) -> DataFrame:
     """How far the living households that the model scores differ from the deceased ones it learns from."""
     table = build_modelling_table(spark, base).checkpoint()
@@ -224,6 +255,27 @@ def prospect_list(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def prospect_mailing_list(spark: SparkSession, base: str) -> DataFrame:
+    """One addressed piece per prospect that may be mailed, exported as CSV; the others are stored with the reason."""
+    t = CrmTables(spark, base)
+    folder = run_folder(spark, "prospect_mailing_list")
+    rows = mailing.addressed_prospects(
+        _prospects(spark, base), t.profiles, t.postal_addresses, t.region_lookup, t.account_flags, t.published_names
+    )
+    stored = replace_table(rows, f"{folder}/prospects")
+    replace_table(stored.where("reason is not null").select("family_id", "reason"), f"{folder}/left_out")
+    listed = stored.where("reason is null").drop("reason")
+    write_csv(listed, f"{folder}/export")
+    return listed
+
+
+def indicator_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted against other living households on flags and wealth ratings that the model never saw."""
+    return indicators.indicator_lift(
+        build_modelling_table(spark, base), _predicted(spark, base), open_flag_rollup(spark, base), wealth_rating_pivot(spark, base)
+    )
+
+
 def _prospects(spark: SparkSession, base: str) -> DataFrame:
     return prospects.prospect_list(build_modelling_table(spark, base), _predicted(spark, base))
 
@@ -407,6 +459,12 @@ def bequest_totals_by_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
     return receipts.bequest_totals_by_fiscal_year(t.receipts, t.receipt_batches, t.campaign_sources)
 
 
+def bequest_yield_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Households that each source first recruited, and the bequests they left later."""
+    t = CrmTables(spark, base)
+    return receipts.bequest_yield_by_source(t.receipts, t.receipt_batches, t.campaign_sources)
+
+
 def ledger_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Receipt counts and totals per ledger account and transaction type."""
     t = CrmTables(spark, base)
@@ -612,6 +670,24 @@ def bequest_backtest(spark: SparkSession, base: str, cutoff: dt.date = BACKTEST_
     return runs["mean"].living.select("family_id", "probability").join(stored.select("family_id", "later_bequest"), "family_id")
 
 
+def label_leak_check(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the model's quality comes from bequests booked into its giving features.
+
+    Cross-validates twice on the same households and folds: with giving
+    features from all gifts, then from those before the first bequest.
+    """
+    everything = stored_modelling_table(spark, base, "label_leak_check")
+    clean = leak_free.leak_free_table(everything, leak_free.usable_giving(_giving_days(spark, base)))
+    clean = replace_table(clean, f"{run_folder(spark, 'label_leak_check')}/leak_free")
+    same = everything.join(clean.select("family_id"), "family_id", "left_semi")
+    held_out = [
+        model.union_all([r.held_out for r in model.run_bequest_model(table, _region_categories(spark, base), refit=False).values()])
+        for table in (same, clean)
+    ]
+    areas = model.compare_precision(*held_out, ("auc_pr_all_gifts", "auc_pr_leak_free"))
+    return areas.withColumn("leak", F.col("auc_pr_all_gifts") - F.col("auc_pr_leak_free"))
+
+
 def fit_forest_importances(spark: SparkSession, base: str) -> DataFrame:
     """Impurity importances of the refitted forest, ranked per imputer."""
     return run_bequest_model(spark, base, cross_validation=False)["importances"]

@@ -41,18 +41,23 @@ def giving_days(receipts: DataFrame, batches: DataFrame, sources: DataFrame) ->
     return rows.groupBy("family_id", "batch_date").agg(*gift_state_of(F.col("gift")), F.max("bequest").alias("bequest"))
 
 
-def usable_giving(days: DataFrame, before: dt.date | None = None) -> DataFrame:
-    """Giving state of each household from gifts made before its first bequest (and ``before``).
+def usable_days(days: DataFrame) -> DataFrame:
+    """The ``giving_days`` with gifts before the household's first bequest.
 
     A household with an undated bequest has none, and undated gifts don't count.
     """
     household = Window.partitionBy("family_id")
     first = F.min(F.when(F.col("bequest"), F.col("batch_date"))).over(household)
     undated = F.max(F.col("bequest") & F.col("batch_date").isNull()).over(household)
-    usable = days.select("*", first.alias("first_bequest"), undated.alias("undated")).where(
+    return days.select("*", first.alias("first_bequest"), undated.alias("undated")).where(
         ~F.col("undated") & F.col("batch_date").isNotNull() & (F.col("gifts") > 0)
         & F.coalesce(F.col("batch_date") < F.col("first_bequest"), F.lit(True))
     )
+
+
+def usable_giving(days: DataFrame, before: dt.date | None = None) -> DataFrame:
+    """Giving state of each household from its usable days (up to ``before``)."""
+    usable = usable_days(days)
     if before:
         usable = usable.where(F.col("batch_date") < F.lit(before))
     merge = {"gifts": F.sum, "total": F.sum, "first_row": F.min, "last_row": F.max, "largest_row": F.max}
@@ -72,6 +77,27 @@ def leak_free_table(table: DataFrame, giving: DataFrame, as_of_year: int = AS_OF
     return kept.join(features, "family_id").select(*MODELLING_COLUMNS)
 
 
+def giving_rhythm(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Time between the usable gifts of each household in ``table``.
+
+    Gifts of one day are one occasion.  ``longest_streak_years`` is the most
+    calendar years in a row that each hold one.
+    """
+    occasions = usable_days(days).join(table.select("family_id"), "family_id", "left_semi")
+    before = F.lag("batch_date").over(Window.partitionBy("family_id").orderBy("batch_date"))
+    per_household = occasions.select("family_id", "batch_date", F.date_diff("batch_date", before).alias("gap")).groupBy("family_id").agg(
+        F.count(F.lit(1)).alias("occasions"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.median("gap").alias("median_gap_days"),
+        F.max("gap").alias("longest_gap_days"),
+        F.array_sort(F.collect_set(F.year("batch_date"))).alias("years"),
+    )
+    # Years in a row have the same distance to their place in the list.
+    runs = per_household.withColumn("runs", F.transform("years", lambda year, place: year - place))
+    length = F.transform("runs", lambda run: F.size(F.filter("runs", lambda other: other == run)))
+    return runs.withColumn("longest_streak_years", F.array_max(length)).drop("years", "runs")
+
+
 def death_dates(profiles: DataFrame, flags: DataFrame) -> DataFrame:
     """``family_id`` and ``died`` of households with a deceased flag (NULL: unknown)."""
     flagged = flags.where(F.col("flagstd_code") == DECEASED_CODE).groupBy("family_id").agg(
@@ -104,7 +130,7 @@ def backtest_cohorts(table: DataFrame, days: DataFrame, deaths: DataFrame, cutof
     )
 
 
-LEAK_FREE_MODELLING_TABLE_SQL = f"""
+_USABLE_GIFTS_CTE = """
 WITH gifts AS (
   SELECT DISTINCT r.txn_id, r.account_id, r.family_id, r.net_amount, b.batch_date,
          coalesce(starts_with(ltrim(c.general_ledger_account), '43600'), false) AS bequest
@@ -122,7 +148,10 @@ usable AS (
   SELECT g.* FROM gifts g LEFT JOIN bequests q ON q.family_id = g.family_id
   WHERE g.batch_date IS NOT NULL AND NOT coalesce(q.undated, false)
     AND (q.first_date IS NULL OR g.batch_date < q.first_date)
-),
+)
+"""
+
+LEAK_FREE_MODELLING_TABLE_SQL = f"""{_USABLE_GIFTS_CTE},
 s AS (
   SELECT family_id, count(*) AS total_transactions, sum(net_amount) AS total_amount,
          arg_min((net_amount, batch_date), (batch_date, txn_id)) AS first_gift,
@@ -141,3 +170,22 @@ SELECT m.family_id, CAST(s.total_transactions AS BIGINT) AS total_transactions,
        m.birth_year, m.region_code, m.death_flag, m.bequest_received
 FROM ({MODELLING_TABLE_SQL}) m JOIN s ON s.family_id = m.family_id
 """
+
+GIVING_RHYTHM_SQL = f"""{_USABLE_GIFTS_CTE},
+occasions AS (
+  SELECT DISTINCT family_id, batch_date FROM usable WHERE family_id IN (SELECT family_id FROM ({MODELLING_TABLE_SQL}))
+),
+gaps AS (
+  SELECT *, batch_date - lag(batch_date) OVER (PARTITION BY family_id ORDER BY batch_date) AS gap FROM occasions
+),
+streaks AS (
+  SELECT family_id, count(*) AS n FROM (
+    SELECT family_id, y - row_number() OVER (PARTITION BY family_id ORDER BY y) AS run
+    FROM (SELECT DISTINCT family_id, year(batch_date) AS y FROM occasions)
+  ) GROUP BY family_id, run
+)
+SELECT family_id, count(*) AS occasions, avg(gap) AS mean_gap_days, median(gap) AS median_gap_days,
+       CAST(max(gap) AS INTEGER) AS longest_gap_days,
+       (SELECT CAST(max(n) AS INTEGER) FROM streaks s WHERE s.family_id = gaps.family_id) AS longest_streak_years
+FROM gaps GROUP BY family_id
+"""

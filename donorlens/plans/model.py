@@ -205,6 +205,19 @@ def refit_and_score(
     return importances_frame(vectors.sparkSession, model, names, imputer), scored
 
 
+def compare_precision(first: DataFrame, second: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Per imputer, the precision-recall areas of two sets of held-out rows on the same households."""
+    rows = []
+    for imputer, in sorted(first.select("imputer").distinct().collect()):
+        parts = [held.where(F.col("imputer") == imputer) for held in (first, second)]
+        sizes = parts[0].agg(F.count(F.lit(1)), F.count_if(F.col("y_true") == 1)).first()
+        areas = [metrics.pr_auc(part, "y_true", "probability").first()["auc_pr"] for part in parts]
+        rows.append((imputer, *sizes, *areas))
+    return first.sparkSession.createDataFrame(
+        rows, f"imputer string, households long, bequestors long, {names[0]} double, {names[1]} double"
+    )
+
+
 def importance_json(importances: DataFrame) -> DataFrame:
     """Per imputer, the importances as JSON lists 'Feature' and 'Importance', largest first."""
     ordered = importances.groupBy("imputer").agg(

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import utc_date
-from donorlens.plans.extract import bequest_gifts, bequest_rows, bequest_state, finish_bequest_state, gift_rows
+from donorlens.plans.extract import (
+    BEQUEST_LEDGER_PREFIX,
+    bequest_gifts,
+    bequest_rows,
+    bequest_state,
+    finish_bequest_state,
+    gift_rows,
+)
 
 LATE_AFTER_DAYS = 30
 
@@ -312,6 +319,32 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column
     return missing.agg(F.lit(name).alias("reference"), F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"))
 
 
+def bequest_yield_by_source(receipts: DataFrame, batches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Households first recruited by each source, and the bequests they left later.
+
+    A bequest that is a household's first gift recruits it but doesn't count
+    as a later one.  One aggregation per household finds both.
+    """
+    marked = sources.select("source_id", F.col("general_ledger_account").startswith(BEQUEST_LEDGER_PREFIX).alias("bequest"))
+    gifts = household_gifts(receipts, batches).join(marked, "source_id", "left")
+    bequest = F.when(F.col("bequest"), F.col("net_amount"))
+    first = F.min(F.struct(F.col("batch_date").isNull(), "batch_date", "txn_id", "source_id", bequest.alias("amount")))
+    households = gifts.groupBy("family_id").agg(first.alias("first"), F.count(bequest).alias("n"), F.sum(bequest).alias("total"))
+    own = F.col("first.amount")
+    later = households.select(
+        "first.source_id",
+        (F.col("n") - own.isNotNull().cast("int") > 0).alias("bequestor"),
+        (F.coalesce("total", F.lit(0)) - F.coalesce(own, F.lit(0))).alias("amount"),
+    )
+    recruited = later.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("households"), F.count_if("bequestor").alias("bequestors"),
+        F.sum("amount").cast("decimal(38,2)").alias("bequest_amount"),
+    )
+    return recruited.join(sources.select("source_id", "campaign_name", "channel"), "source_id", "left").select(
+        "source_id", "campaign_name", "channel", "households", "bequestors", "bequest_amount"
+    )
+
+
 RECEIPT_DEDUP_SQL = "SELECT DISTINCT * FROM receipts"
 
 _GIFTS_CTE = """
@@ -443,3 +476,23 @@ def _table_shapes_sql() -> str:
 TABLE_SHAPES_SQL = _table_shapes_sql()
 
 CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM postal_addresses"
+
+BEQUEST_YIELD_BY_SOURCE_SQL = """
+WITH gifts AS (
+  SELECT DISTINCT r.txn_id, r.family_id, r.source_id, r.net_amount, b.batch_date
+  FROM receipts r JOIN receipt_batches b ON b.batch_id = r.batch_id
+  WHERE r.net_amount > 0 AND r.transaction_type_code IN ('PAYMENT', 'SOFT_PAYMENT') AND r.family_id IS NOT NULL
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY family_id ORDER BY batch_date NULLS LAST, txn_id) AS place FROM gifts
+),
+later AS (
+  SELECT p.family_id, sum(p.net_amount) AS amount
+  FROM placed p JOIN campaign_sources s ON s.source_id = p.source_id AND starts_with(s.general_ledger_account, '43600')
+  WHERE p.place > 1 GROUP BY p.family_id
+)
+SELECT f.source_id, any_value(s.campaign_name) AS campaign_name, any_value(s.channel) AS channel,
+       count(*) AS households, count(l.family_id) AS bequestors, coalesce(sum(l.amount), 0) AS bequest_amount
+FROM placed f LEFT JOIN later l ON l.family_id = f.family_id LEFT JOIN campaign_sources s ON s.source_id = f.source_id
+WHERE f.place = 1 GROUP BY f.source_id
+"""
