@@ -118,7 +118,8 @@ class LogBilinear:
         of_groups = np.add.reduceat(self.sorted_shares, self.first[:-1])
         within = self.sorted_shares / of_groups[self.group]
         #: Log of how much noise there is of each group, and of each unit in its group.
-        self.noise = {"groups": np.log(NOISE * of_groups), "next": np.log(NOISE * within)}
+        self.noise = {name: np.log(NOISE * x).astype(np.float32) for name, x in (("groups", of_groups), ("next", within))}
+        self.through = np.append(0, np.cumsum(self.sorted_shares))
         self.parts = self.parts or self._start()
         self.squares = {name: np.full_like(values, FIRST_SQUARE) for name, values in self.parts.items()}
         #: How many positions each row has learnt from.
@@ -155,16 +156,20 @@ class LogBilinear:
         self.parts[name][rows] -= RATE * gradient / np.sqrt(seen)
         self.learnt[name][rows] += times
 
-    def _contrast(self, name: str, predicted: np.ndarray, rows: np.ndarray, is_noise: bool, back: np.ndarray) -> None:
-        """Tell each position's unit or group (sorted ``rows``) from noise, or noise from it."""
-        values = self.parts[name].take(rows, 0)
-        surplus = np.einsum("ns,ns->n", predicted, values) - self.noise[name][rows]
-        # The share of noise among what looks like this, or of data if it is noise.
-        error = 1 / (1 + np.exp(-surplus)) - (not is_noise)
-        error = error.astype(np.float32)[:, None]
-        back += error * values
+    def _step_each(self, name: str, rows: np.ndarray, gradients: np.ndarray, times: np.ndarray) -> None:
+        """One step of each of ``rows``, which may repeat."""
+        order = np.argsort(rows)
+        rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        self._step(name, rows[first], np.add.reduceat(error * predicted, first), np.diff(first, append=len(rows)))
+        self._step(name, rows[first], np.add.reduceat(gradients.take(order, 0), first), np.add.reduceat(times[order], first))
+
+    def _draw(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """NOISE units of every group, and NOISE groups, by share."""
+        start, end = self.through[self.first[:-1], None], self.through[self.first[1:], None]
+        units = np.searchsorted(self.through, start + rng.random((len(start), NOISE)) * (end - start), side="right") - 1
+        units = np.clip(units, self.first[:-1, None], self.first[1:, None] - 1)
+        any_units = np.searchsorted(self.through, rng.random(NOISE) * self.through[-1], side="right") - 1
+        return units, self.group[np.minimum(any_units, len(self.group) - 1)]
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, rng: np.random.Generator) -> None:
         """One step of telling ``targets`` from noise, drawn by share and shared by the batch.
@@ -174,27 +179,45 @@ class LogBilinear:
         places = self.place[targets]
         order = np.argsort(places)
         places, contexts = places[order], contexts[order]
-        groups = self.group[places]
         before = self.parts["before"].take(contexts, 0)
         predicted = self._predicted(before)
-        back = np.zeros_like(predicted)
-        self._contrast("next", predicted, places, False, back)
-        self._contrast("groups", predicted, groups, False, back)
-        through = np.append(0, np.cumsum(self.sorted_shares))
-        for _ in range(NOISE):
-            start, end = through[self.first[:-1]], through[self.first[1:]]
-            drawn = np.searchsorted(through, start + rng.random(len(start)) * (end - start), side="right") - 1
-            drawn = np.clip(drawn, self.first[:-1], self.first[1:] - 1)
-            self._contrast("next", predicted, drawn[groups], True, back)
-            group = self.group[min(np.searchsorted(through, rng.random() * through[-1], side="right") - 1, len(self.group) - 1)]
-            self._contrast("groups", predicted, np.full(len(places), group), True, back)
+
+        # The share of noise among what looks like this, less 1 for what is data.
+        noise_share = lambda surplus: (0.5 + 0.5 * np.tanh(surplus / 2)).astype(np.float32)
+        values = self.parts["next"].take(places, 0)
+        error = noise_share(np.einsum("ns,ns->n", predicted, values) - self.noise["next"][places])[:, None] - 1
+        back = error * values
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        own_units = places[first], np.add.reduceat(error * predicted, first), np.diff(first, append=len(places))
+
+        # Positions of one group stand together and meet the same rows: their group's and its noise.
+        units, others = self._draw(rng)
+        bounds = np.searchsorted(places, self.first)
+        sizes = np.diff(bounds)
+        here = np.flatnonzero(sizes)
+        rows = np.concatenate((self.parts["groups"][:, None], self.parts["next"][units]), 1)
+        offsets = np.concatenate((self.noise["groups"][:, None], self.noise["next"][units]), 1)
+        gradients = np.empty_like(rows)
+        for g in here:
+            at = slice(bounds[g], bounds[g + 1])
+            error = noise_share(predicted[at] @ rows[g].T - offsets[g])
+            error[:, 0] -= 1
+            back[at] += error @ rows[g]
+            gradients[g] = error.T @ predicted[at]
+        values = self.parts["groups"][others]
+        error = noise_share(predicted @ values.T - self.noise["groups"][others])
+        back += error @ values
+
+        self._step("next", *own_units)
+        self._step_each("next", units[here].ravel(), gradients[here, 1:].reshape(-1, SIZE + 1), np.repeat(sizes[here], NOISE))
+        self._step_each(
+            "groups", np.append(here, others), np.concatenate((gradients[here, 0], error.T @ predicted)),
+            np.append(sizes[here], np.full(NOISE, len(places))),
+        )
         back = back[:, :SIZE]
         to_before = (back[:, None] * self.parts["weights"]).reshape(-1, SIZE)
         self._step("weights", slice(None), np.einsum("ncs,ns->cs", before, back), len(places))
-        flat = contexts.ravel()
-        order = np.argsort(flat)
-        rows, first, times = np.unique(flat[order], return_index=True, return_counts=True)
-        self._step("before", rows, np.add.reduceat(to_before.take(order, 0), first), times)
+        self._step_each("before", contexts.ravel(), to_before, np.ones(contexts.size, np.float32))
 
     def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Natural log of each unit's probability, normalised over all units."""
@@ -211,26 +234,27 @@ class LogBilinear:
         return out
 
 
-def _contexts(units: np.ndarray, start: int) -> np.ndarray:
-    """The CONTEXT units before each position; ``start`` stands before the text."""
-    padded = np.concatenate((np.full(CONTEXT, start, np.int32), units.astype(np.int32)))
-    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[: len(units)]
+def _contexts(texts: list[np.ndarray], start: int) -> np.ndarray:
+    """The CONTEXT units before each position of all ``texts``; ``start`` stands before each text."""
+    before = np.full(CONTEXT, start, np.int32)
+    padded = np.concatenate([part for units in texts for part in (before, units)], dtype=np.int32, casting="same_kind")
+    lengths = np.array([len(units) for units in texts])
+    at = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * CONTEXT, lengths)
+    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[at]
 
 
 def positions(batches: Iterator[pa.RecordBatch], counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Contexts and next units of every position in the texts, about CHUNK at a time."""
-    contexts, targets, size = [], [], 0
+    targets, size = [], 0
     for batch in batches:
         for text in batch.column(1):
-            units = counts.units(*words_and_endings(text.as_py()))
-            targets.append(units)
-            contexts.append(_contexts(units, len(counts.unit_tokens)))
-            size += len(units)
+            targets.append(counts.units(*words_and_endings(text.as_py())))
+            size += len(targets[-1])
             if size >= CHUNK:
-                yield np.concatenate(contexts), np.concatenate(targets)
-                contexts, targets, size = [], [], 0
+                yield _contexts(targets, len(counts.unit_tokens)), np.concatenate(targets)
+                targets, size = [], 0
     if targets:
-        yield np.concatenate(contexts), np.concatenate(targets)
+        yield _contexts(targets, len(counts.unit_tokens)), np.concatenate(targets)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,7 +369,7 @@ def score(df: DataFrame, is_training: str, key: str = "doc_id", text: str = "tex
             yield _stack(measured(waiting, known, model, total))
 
     def measured(texts: list[tuple], known: Counts, model: LogBilinear, total: np.ndarray) -> list[tuple]:
-        contexts = np.concatenate([_contexts(units, len(total)) for _, _, units in texts])
+        contexts = _contexts([units for _, _, units in texts], len(total))
         logs = model.log_probabilities(np.concatenate([units for _, _, units in texts]), contexts)
         first = np.cumsum([0, *(len(units) for _, _, units in texts[:-1])])
         found = []
