@@ -101,3 +101,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r["id"]: r["part"] for r in connected_components(links, "a", "b").collect()}
     assert found == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_the_choice_of_common_shingles_does_not_change_the_links(spark, texts, monkeypatch, share):
+    every = np.unique(np.concatenate([jaccard_join.word_shingles((t or "").encode(), 5) for t in texts.values()]))
+    common = np.sort(np.random.default_rng(1).permutation(every)[: int(share * len(every))])
+    monkeypatch.setattr(jaccard_join, "common_shingles", lambda rows, total: common)
+    found = jaccard_join.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force(texts)
