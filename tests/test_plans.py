@@ -90,3 +90,9 @@ def test_the_plan_check_flags_a_single_partition_window(spark):
 
     df = spark.range(100).withColumn("n", F.ntile(4).over(Window.orderBy("id")))
     assert _single_partition_exchanges_carry_rows(_plan(df))
+
+
+def test_household_tables_are_never_broadcast(spark, sf001):
+    """Spark may send small dimensions to all executors, but no table with a row for each household."""
+    plan = jobs.build_modelling_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [family_id#" not in plan and "SortMergeJoin [family_id#" in plan
