@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from donorlens import jobs
 from donorlens.operators import sampling, stats
-from donorlens.plans import extract, model, modelling, prospects
+from donorlens.plans import attrition, extract, model, modelling, prospects
 from donorlens.sources import storage, zipped
 from donorlens.sources.zipped import scan_zipped_csv
 from donorlens.streaming import receipts_stream
@@ -191,3 +191,11 @@ def test_the_greater_latest_gift_decides_between_equal_summaries(spark):
     row = lambda amount, day: ("DEV_OVERALL - HOUSEHOLD", 1, datetime(2024, 1, 1), 1, 5, 5, date(2020, 1, 1), amount, date(2020, 1, day), 5, date(2020, 1, 1))
     found = modelling.latest_household_summary(spark.createDataFrame([row(3, 9), row(9, 3)], columns)).first()
     assert found["mrc_amount"] == 9
+
+
+def test_death_marks_are_joined_without_a_broadcast(spark):
+    profiles = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "account_id long, family_id long")
+    flags = spark.createDataFrame([(3, attrition.DECEASED_CODE), (1, "OTHER")], "family_id long, flagstd_code string")
+    marks = attrition.household_death_marks(profiles, flags)
+    assert "BroadcastHashJoin" not in marks._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, marks.collect())) == [(1, 0), (3, 1)]
