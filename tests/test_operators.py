@@ -251,6 +251,15 @@ def test_exact_neighbours_match_brute_force_across_blocks(spark):
     assert got["qid"].nunique() == 120
 
 
+def test_few_points_are_searched_in_one_step(spark):
+    """No search in blocks; the neighbours are the same, also of equal points."""
+    pts = spark.range(120).select("id", F.array(*(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(7)).cast("double") for i in (1, 2))).alias("feat"))
+    few, blocks = exact_neighbours(pts, 5), exact_neighbours(pts, 5, block_rows=10)
+    assert few._jdf.queryExecution().executedPlan().toString().count("CoGroup") == 1
+    rows = few.orderBy("qid", "j").collect()
+    assert len(rows) == 600 and rows == blocks.orderBy("qid", "j").collect()
+
+
 def test_approximate_neighbours_are_exact_when_windows_cover_everything(spark):
     pts, data = _points(spark, 60)
     got = approximate_neighbours(pts, 4, projections=2, window=64).toPandas()
