@@ -74,7 +74,7 @@ def leak_free_table(table: DataFrame, giving: DataFrame, as_of_year: int = AS_OF
         *((F.lit(as_of_year) - F.year(date)).cast("double").alias(name) for name, date in since.items()),
     )
     kept = table.select("family_id", "birth_year", "region_code", "death_flag", "bequest_received")
-    return kept.join(features, "family_id").select(*MODELLING_COLUMNS)
+    return kept.join(features.hint("merge"), "family_id").select(*MODELLING_COLUMNS)
 
 
 def giving_rhythm(table: DataFrame, days: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def death_dates(profiles: DataFrame, flags: DataFrame) -> DataFrame:
         F.min("effective_date").alias("effective"), F.min("last_change_date").alias("changed")
     )
     heads = profiles.where("account_id = family_id").select("family_id", "deceased_date")
-    return flagged.join(heads, "family_id", "left").select("family_id", F.coalesce("deceased_date", "effective", "changed").alias("died"))
+    return flagged.join(heads.hint("merge"), "family_id", "left").select("family_id", F.coalesce("deceased_date", "effective", "changed").alias("died"))
 
 
 def backtest_cohorts(table: DataFrame, days: DataFrame, deaths: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -120,7 +120,7 @@ def backtest_cohorts(table: DataFrame, days: DataFrame, deaths: DataFrame, cutof
     early = F.col("bequest") & (F.col("batch_date") < F.lit(cutoff))
     late = F.col("bequest") & (F.col("batch_date") >= F.lit(cutoff))
     bequests = days.where("bequest").groupBy("family_id").agg(F.max(early).alias("early"), F.max(late).alias("late"))
-    joined = rows.drop("bequest_received").join(bequests, "family_id", "left").join(deaths, "family_id", "left")
+    joined = rows.drop("bequest_received").join(bequests.hint("merge"), "family_id", "left").join(deaths.hint("merge"), "family_id", "left")
     left = F.coalesce("early", F.lit(False))
     died = (F.col("death_flag") == 1) & (F.col("died") < F.lit(cutoff))
     return joined.where("death_flag = 0 or died is not null").select(

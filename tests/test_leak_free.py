@@ -111,3 +111,15 @@ def test_column_profile_equals_counting_each_column(spark, data_root):
     assert {name for name, _ in found} == {"predicted_households"} and len(found) == 13
     empty = column_profile({"t": spark.createDataFrame([], "b int, a string")}).collect()
     assert sorted(map(tuple, empty)) == [("t", "a", 1, 0, 0, None, 0), ("t", "b", 2, 0, 0, None, 0)]
+
+
+def test_households_of_the_replay_are_never_broadcast(spark, giving):
+    table = spark.range(3).select(
+        F.col("id").alias("family_id"), F.lit(1950.0).alias("birth_year"), F.lit("R1").alias("region_code"), F.lit(1).alias("death_flag"), F.lit(0).alias("bequest_received")
+    )
+    died = dt.date(2019, 1, 1)
+    profiles = spark.createDataFrame([(1, 1, died)], "account_id long, family_id long, deceased_date date")
+    flags = spark.createDataFrame([(1, "DECEASED", died, died)], "family_id long, flagstd_code string, effective_date date, last_change_date date")
+    rows = leak_free.backtest_cohorts(table, giving, leak_free.death_dates(profiles, flags), dt.date(2020, 1, 1))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [family_id#") == 4 and "BroadcastHashJoin [family_id#" not in plan
