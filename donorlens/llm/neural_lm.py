@@ -47,9 +47,15 @@ PASSES, BATCH, RATE = 1, 4096, 0.14
 NOISE = 4
 #: Positions that are shuffled together; only bounds memory.
 CHUNK = 1 << 18
+#: Positions that are scored together; only bounds memory.
+SCORED = 1 << 14
+#: Runs of up to so many rows are added up row by row for all of them at once.
+SHORT_RUN = 4
 #: Rows of weights that are averaged together.
 BLOCK = 512
 END = np.uint64(0x9E3779B97F4A7C15)
+#: The class of a word by its last two bytes.
+CLASS_OF = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(CLASSES)).astype(np.uint8)
 
 
 def words_and_endings(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +66,8 @@ def words_and_endings(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(joined, np.uint8)
     gaps = np.flatnonzero(codes == 32)
     start, end = np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(codes)]))
-    last = codes[end - 1].astype(np.uint64)
-    before = np.where(end - start > 1, codes[end - 2], 0).astype(np.uint64)
-    ending = (mix(last << np.uint64(8) | before) % np.uint64(CLASSES)).astype(np.int64)
+    last = codes[end - 1].astype(np.int64)
+    ending = CLASS_OF[last << 8 | np.where(end - start > 1, codes[end - 2], 0)].astype(np.int64)
     return np.append(RunningHash(joined).spans(start, end), END), np.append(ending, 0)
 
 
@@ -93,8 +98,36 @@ class Counts:
 
 
 def _log_softmax_at(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
+    """Log of the share of line ``own`` in each column."""
+    scores -= scores.max(0)
+    at = scores[own, np.arange(len(own))]
+    return at - np.log(np.exp(scores, out=scores).sum(0))
+
+
+def _noise_share(surplus: np.ndarray) -> np.ndarray:
+    """The share of noise among what looks like this."""
+    surplus = np.tanh(np.multiply(surplus, 0.5, dtype=np.float32))
+    surplus *= 0.5
+    surplus += 0.5
+    return surplus
+
+
+def _add_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``values[order]`` from each place in ``first`` to the next.
+
+    Most runs are short, and numpy's reduceat takes as long for them as for long ones.
+    """
+    sizes = np.diff(first, append=len(order))
+    sums = values.take(order[first], 0)
+    short = np.flatnonzero((sizes > 1) & (sizes <= SHORT_RUN))
+    for i in range(1, SHORT_RUN):
+        short = short[sizes[short] > i]
+        sums[short] += values.take(order[first[short] + i], 0)
+    long = sizes > SHORT_RUN
+    if long.any():
+        starts = np.cumsum(sizes[long]) - sizes[long]
+        sums[long] = np.add.reduceat(values.take(order[np.repeat(long, sizes)], 0), starts)
+    return sums
 
 
 @dataclass
@@ -151,17 +184,22 @@ class LogBilinear:
             yield slice(bounds[g], bounds[g + 1]), slice(self.first[g], self.first[g + 1])
 
     def _step(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray, times: int | np.ndarray) -> None:
-        seen = self.squares[name][rows] + gradient**2
+        seen = gradient * gradient
+        seen += self.squares[name][rows]
         self.squares[name][rows] = seen
-        self.parts[name][rows] -= RATE * gradient / np.sqrt(seen)
+        np.sqrt(seen, out=seen)
+        np.divide(gradient, seen, out=seen)
+        seen *= RATE
+        self.parts[name][rows] -= seen
         self.learnt[name][rows] += times
 
-    def _step_each(self, name: str, rows: np.ndarray, gradients: np.ndarray, times: np.ndarray) -> None:
-        """One step of each of ``rows``, which may repeat."""
+    def _step_each(self, name: str, rows: np.ndarray, gradients: np.ndarray, times: np.ndarray | None = None) -> None:
+        """One step of each of ``rows``, which may repeat; each stands for one position, or for ``times``."""
         order = np.argsort(rows)
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        self._step(name, rows[first], np.add.reduceat(gradients.take(order, 0), first), np.add.reduceat(times[order], first))
+        positions = np.diff(first, append=len(rows)) if times is None else np.add.reduceat(times[order], first)
+        self._step(name, rows[first], _add_runs(gradients, order, first), positions)
 
     def _draw(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """NOISE units of every group, and NOISE groups, by share."""
@@ -182,13 +220,12 @@ class LogBilinear:
         before = self.parts["before"].take(contexts, 0)
         predicted = self._predicted(before)
 
-        # The share of noise among what looks like this, less 1 for what is data.
-        noise_share = lambda surplus: (0.5 + 0.5 * np.tanh(surplus / 2)).astype(np.float32)
+        # Errors are shares of noise, less 1 for what is data.
         values = self.parts["next"].take(places, 0)
-        error = noise_share(np.einsum("ns,ns->n", predicted, values) - self.noise["next"][places])[:, None] - 1
+        error = _noise_share(np.einsum("ns,ns->n", predicted, values) - self.noise["next"][places])[:, None] - 1
         back = error * values
         first = np.flatnonzero(np.diff(places, prepend=-1))
-        own_units = places[first], np.add.reduceat(error * predicted, first), np.diff(first, append=len(places))
+        own_units = places[first], _add_runs(error * predicted, np.arange(len(places)), first), np.diff(first, append=len(places))
 
         # Positions of one group stand together and meet the same rows: their group's and its noise.
         units, others = self._draw(rng)
@@ -198,14 +235,19 @@ class LogBilinear:
         rows = np.concatenate((self.parts["groups"][:, None], self.parts["next"][units]), 1)
         offsets = np.concatenate((self.noise["groups"][:, None], self.noise["next"][units]), 1)
         gradients = np.empty_like(rows)
-        for g in here:
-            at = slice(bounds[g], bounds[g + 1])
-            error = noise_share(predicted[at] @ rows[g].T - offsets[g])
-            error[:, 0] -= 1
-            back[at] += error @ rows[g]
-            gradients[g] = error.T @ predicted[at]
+        parts = [(g, slice(bounds[g], bounds[g + 1])) for g in here.tolist()]
+        error = np.empty((len(places), 1 + NOISE), np.float32)
+        for g, at in parts:
+            np.matmul(predicted[at], rows[g].T, out=error[at])
+        error = _noise_share(error - np.repeat(offsets, sizes, 0))
+        error[:, 0] -= 1
+        to_predicted = np.empty_like(back)
+        for g, at in parts:
+            np.matmul(error[at], rows[g], out=to_predicted[at])
+            np.matmul(error[at].T, predicted[at], out=gradients[g])
+        back += to_predicted
         values = self.parts["groups"][others]
-        error = noise_share(predicted @ values.T - self.noise["groups"][others])
+        error = _noise_share(predicted @ values.T - self.noise["groups"][others])
         back += error @ values
 
         self._step("next", *own_units)
@@ -215,21 +257,23 @@ class LogBilinear:
             np.append(sizes[here], np.full(NOISE, len(places))),
         )
         back = back[:, :SIZE]
-        to_before = (back[:, None] * self.parts["weights"]).reshape(-1, SIZE)
+        # Each context's weights stand on a diagonal: one product instead of many short ones.
+        spread = (np.eye(SIZE, dtype=np.float32)[:, None] * self.parts["weights"]).reshape(SIZE, -1)
+        to_before = (back @ spread).reshape(-1, SIZE)
         self._step("weights", slice(None), np.einsum("ncs,ns->cs", before, back), len(places))
-        self._step_each("before", contexts.ravel(), to_before, np.ones(contexts.size, np.float32))
+        self._step_each("before", contexts.ravel(), to_before)
 
     def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Natural log of each unit's probability, normalised over all units."""
         out = np.empty(len(units))
-        for i in range(0, len(units), BATCH):
-            places = self.place[units[i : i + BATCH]]
+        for i in range(0, len(units), SCORED):
+            places = self.place[units[i : i + SCORED]]
             order = np.argsort(places)
             places = places[order]
-            predicted = self._predicted(self.parts["before"].take(contexts[i : i + BATCH][order], 0))
-            logs = _log_softmax_at(predicted @ self.parts["groups"].T, self.group[places])
+            predicted = self._predicted(self.parts["before"].take(contexts[i : i + SCORED][order], 0))
+            logs = _log_softmax_at(self.parts["groups"] @ predicted.T, self.group[places])
             for at, group in self._by_group(places):
-                logs[at] += _log_softmax_at(predicted[at] @ self.parts["next"][group].T, places[at] - group.start)
+                logs[at] += _log_softmax_at(self.parts["next"][group] @ predicted[at].T, places[at] - group.start)
             out[i + order] = logs
         return out
 
@@ -374,9 +418,10 @@ def score(df: DataFrame, is_training: str, key: str = "doc_id", text: str = "tex
         first = np.cumsum([0, *(len(units) for _, _, units in texts[:-1])])
         found = []
         for (key, words, units), by_model in zip(texts, np.add.reduceat(logs, first) / np.log(10), strict=True):
-            n = known.look_up(words)
-            here, logs = n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING)
             own_unit = units < len(known.top)
+            n = known.unit_tokens[units]
+            n[~own_unit] = known.look_up(words[~own_unit])
+            here, logs = n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING)
             by_model -= total[units[~own_unit]].sum() + logs[here & own_unit].sum()
             rare, times = np.unique(words[~here], return_counts=True)
             # The text's own row has a word that no join finds, and no times.

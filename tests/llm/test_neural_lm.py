@@ -81,3 +81,13 @@ def test_each_of_many_units_is_learnt():
     assert model.log_probabilities(following[contexts[:, -1]], contexts).mean() > np.log(1 / 1000) + 1
     every = model.log_probabilities(np.arange(1000), np.repeat(contexts[:1], 1000, 0))
     assert np.exp(every).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_runs_of_any_length_are_added_up():
+    rng = np.random.default_rng(2)
+    rows = np.sort(np.repeat(np.arange(40), rng.integers(1, 12, 40)))
+    values, order = rng.normal(size=(len(rows), 3)), rng.permutation(len(rows))
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    sums = neural_lm._add_runs(values, order, first)
+    assert np.allclose(sums, [values[order[rows == i]].sum(0) for i in range(40)])
+    assert np.allclose(neural_lm._add_runs(values[:2], np.array([1, 0]), np.array([0, 1])), values[[1, 0]])
