@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 LONGEST_VALUE = 64
 
 
-def _values(df: DataFrame, name: str) -> DataFrame:
-    """``table_name``, ``column_name`` and the value as text, for every column of every row."""
+def _values(df: DataFrame, first: int) -> DataFrame:
+    """``column_no``, counted from ``first``, and the value as text, for every column of every row."""
 
-    def entry(column: str):
-        value = F.col(f"`{column}`").cast("string")
-        short = F.when(F.length(value) > LONGEST_VALUE, F.concat(F.lit("sha256:"), F.sha2(value, 256))).otherwise(value)
-        return F.struct(F.lit(column).alias("column_name"), short.alias("value"))
+    def entry(number: int, column: str, kind: str):
+        value = F.col(f"`{column}`")
+        # Microseconds tell times apart in half the length of their usual text.
+        text = (F.unix_micros(value) if kind == "timestamp" else value).cast("string")
+        short = F.when(F.length(text) > LONGEST_VALUE, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
+        return F.struct(F.lit(number).alias("column_no"), short.alias("value"))
 
-    return df.select(F.explode(F.array(*map(entry, df.columns))).alias("e")).select(F.lit(name).alias("table_name"), "e.*")
+    entries = [entry(number, *column) for number, column in enumerate(df.dtypes, first)]
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -27,18 +30,21 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``position`` ranks a table's columns, emptiest first.  Every table is read
     once: all its columns' values are counted together, and each task counts its
-    own before they are moved, so that common values cost nothing.  A table
+    own before they are moved, so that common values cost nothing.  Tasks hold each
+    different value once, so columns go by number there, not by name.  A table
     without rows keeps its columns, with counts 0 and no share.
     """
     spark = next(iter(tables.values())).sparkSession
-    counted = reduce(DataFrame.unionAll, [_values(df, name) for name, df in tables.items()]).groupBy("table_name", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    found = counted.groupBy("table_name", "column_name").agg(
+    columns, values = [], []
+    for name, df in tables.items():
+        values.append(_values(df, len(columns)))
+        columns += [(len(columns) + i, name, column) for i, column in enumerate(df.columns)]
+    counted = reduce(DataFrame.unionAll, values).groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("column_no").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"), F.count("value").alias("distinct_values")
     )
-    every = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string")
-    rows = every.join(found, ["table_name", "column_name"], "left").fillna(0).withColumn(
+    every = spark.createDataFrame(columns, "column_no int, table_name string, column_name string")
+    rows = every.join(found, "column_no", "left").fillna(0).withColumn(
         "null_fraction", F.try_divide(F.col("nulls").cast("double"), F.col("rows"))
     )
     # One row for each column of the tables.

@@ -113,6 +113,27 @@ def test_column_profile_equals_counting_each_column(spark, data_root):
     assert sorted(map(tuple, empty)) == [("t", "a", 1, 0, 0, None, 0), ("t", "b", 2, 0, 0, None, 0)]
 
 
+def test_column_profile_of_odd_values(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The first two times read 01:30 on New York's clocks, an hour apart.
+        rows = [(1, 1636263000, "", float("nan")), (1, 1636266600, "A", 0.5), (1, 1636266600, "a ", 0.5), (None, None, None, None), (None, None, "a", None)]
+        df = spark.createDataFrame(rows, "n int, s long, `a.b` string, x double").withColumn("t", F.timestamp_seconds("s"))
+        profile = column_profile({"t": df, "u": df.select("n").limit(1)})
+        found = {tuple(r)[:2]: tuple(r)[3:5] + (r["distinct_values"],) for r in profile.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == {
+        ("t", "n"): (5, 2, 1), ("t", "s"): (5, 2, 2), ("t", "a.b"): (5, 1, 4), ("t", "x"): (5, 2, 2), ("t", "t"): (5, 2, 2), ("u", "n"): (1, 0, 1)
+    }
+
+
+def test_column_profile_moves_no_names_with_the_values(spark):
+    plan = column_profile({"t": spark.range(3)})._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "value#" in line]
+    assert moved and not any("_name#" in line for line in moved)
+
+
 def test_households_of_the_replay_are_never_broadcast(spark, giving):
     table = spark.range(3).select(
         F.col("id").alias("family_id"), F.lit(1950.0).alias("birth_year"), F.lit("R1").alias("region_code"), F.lit(1).alias("death_flag"), F.lit(0).alias("bequest_received")
