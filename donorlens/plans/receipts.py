gift_summary_upsert: add up gifts where they meet the changed households

Symptom: Merging receipts into the stored household summary shuffled about eight times the size of its input.
Evidence: After gifts were matched with the changed households, repeated receipts were removed a second time and batches were joined. Both shuffled all matched gifts again and scattered each household's gifts, so that they could hardly be added up before the last shuffle.
Fix: Repeats are removed once and batches are joined before the match. Gifts without a household, which no summary counts, are left out from the start. The bequest history shares the merge; its results are the same, its cost was not measured.
Effect: at 1 GB of input CPU 821 -> 593 s, shuffle 5.97 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.38 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 705 -> 504 MB; at 6 GB of input CPU 3353 -> 2488 s, shuffle 40.08 -> 24.22 GB, spill 0.97 -> 0.66 GB, read 8.29 -> 8.25 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 1659 -> 1478 MB; with hot keys, at 1 GB of input CPU 711 -> 500 s, shuffle 5.51 -> 3.61 GB, spill 0.00 -> 0.01 GB, read 1.34 -> 1.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 1040 -> 839 MB.

@@ -123,20 +123,22 @@ def finish_bequest(state: DataFrame) -> DataFrame:
     return finish_bequest_state(state, BEQUEST_KEYS)
 
 
-def _recompute_touched(target, arrived: DataFrame, receipts: DataFrame, keys: list[str], relevant, build_state) -> DataFrame:
-    """Replace the stored rows of every key that a ``relevant`` arrival has.
+def _recompute_touched(target, arrived: DataFrame, rows: DataFrame, keys: list[str], build_state) -> DataFrame:
+    """Replace the stored rows of every key that has an arrival.
 
-    They are computed anew from all ``receipts``, so neither late nor repeated
+    They are computed anew from all ``rows``, so neither late nor repeated
     deliveries can be lost or counted twice, and merging the same rows again
-    changes nothing.  ``relevant`` cuts receipts to those that the stored rows
-    are made from; only these, once each, meet the keys.
+    changes nothing.  ``arrived`` and ``rows`` hold only receipts that the stored
+    rows are made from, ``rows`` each of them once.
     """
     stored = target.read()
     if stored is None:
-        return target.commit(build_state(receipts))
-    touched = relevant(arrived).select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+        return target.commit(build_state(rows))
+    touched = arrived.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-    fresh = build_state(dedup_receipts(relevant(receipts)).join(touched, same, "left_semi"))
+    # Not a semi join: Spark would do that before any join in ``rows``, which would scatter
+    # each key's rows again before they are added up.
+    fresh = build_state(rows.join(touched, same))
     return target.commit(stored.join(touched, same, "left_anti").unionByName(fresh))
 
 
@@ -146,7 +148,8 @@ def household_summary_state(batches: DataFrame):
 
 def upsert_household_summary(target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame) -> DataFrame:
     """Merge newly arrived receipts into a stored household summary (``receipts`` has them too)."""
-    return _recompute_touched(target, arrived, receipts, ["family_id"], gift_rows, household_summary_state(batches))
+    gifts = household_gifts(receipts.where(F.col("family_id").isNotNull()), batches)
+    return _recompute_touched(target, gift_rows(arrived), gifts, ["family_id"], lambda rows: gift_state(rows, "family_id"))
 
 
 def bequest_history_state(batches: DataFrame, sources: DataFrame):
@@ -157,8 +160,10 @@ def upsert_bequest_history(
     target, arrived: DataFrame, receipts: DataFrame, batches: DataFrame, sources: DataFrame
 ) -> DataFrame:
     """Merge newly arrived receipts into a stored bequest history by (account, family), NULL matching NULL."""
-    relevant = lambda rows: bequest_gifts(rows, sources)
-    return _recompute_touched(target, arrived, receipts, BEQUEST_KEYS, relevant, bequest_history_state(batches, sources))
+    bequests = dedup_receipts(bequest_gifts(receipts, sources))
+    return _recompute_touched(
+        target, bequest_gifts(arrived, sources), bequests, BEQUEST_KEYS, bequest_history_state(batches, sources)
+    )
 
 
 def receipt_validation(

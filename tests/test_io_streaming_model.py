@@ -124,6 +124,36 @@ def test_household_summary_upsert_is_exact_and_idempotent(spark):
     assert full.where("family_id = 8").first()["mrc_date"] is None
 
 
+class _StoredOnce:
+    """A stored table that gives back what is committed, without writing it."""
+
+    def __init__(self, stored):
+        self.read = lambda: stored
+        self.commit = lambda df: df
+
+
+def test_household_summary_merge_of_odd_receipts_removes_copies_once(spark):
+    batches = spark.createDataFrame([(10, date(2019, 5, 1), 2019)], "batch_id long, batch_date date, fiscal_year int")
+    old, new = datetime(2019, 6, 1, tzinfo=UTC), datetime(2021, 6, 1, tzinfo=UTC)
+    rows = [
+        _receipt(1, 7, "10.00", old),
+        _receipt(2, 8, "20.00", old),
+        # Each comes twice: a gift, one without a household, one of an unknown batch and two that are no gifts.
+        *2 * [_receipt(3, 7, "30.00", new), _receipt(4, None, "40.00", new), _receipt(5, 9, "50.00", new, batch=99)],
+        *2 * [_receipt(6, 8, "60.00", new, kind=None), _receipt(7, 8, "-1.00", new)],
+    ]
+    receipts_now = spark.createDataFrame(rows, RECEIPT_SCHEMA)
+    arrived = receipts_now.where("txn_id > 2")
+    stored = receipts.household_summary_state(batches)(receipts_now.where("txn_id <= 2"))
+    full = sorted(receipts.household_summary_from_receipts(receipts_now, batches).collect())
+    assert [r["total_transactions"] for r in full] == [2, 1]
+    for before in (stored.localCheckpoint(), None):
+        merged = receipts.upsert_household_summary(_StoredOnce(before), arrived, receipts_now, batches)
+        assert sorted(receipts.finish_household_summary(merged).collect()) == full
+        plan = merged._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+        assert plan.count("Exchange hashpartitioning(txn_id#") == 1
+
+
 def test_clean_label_goldens(spark):
     df = spark.createDataFrame(
         [("Superfund Tier 8 Prospect FY24",), ("Superfund Planned Gift Only FY23",)], "superfund string"
